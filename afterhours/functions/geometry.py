@@ -167,40 +167,27 @@ def polygon_centroid(geom) -> Column:
     g = _col(geom)
     ox, oy = _origin(g)
 
-    def ring_moments(ring):
-        # (|A|, |A| * cx, |A| * cy) of one ring, relative to the origin.
-        def cross(a, b):
-            return (a["x"] - ox) * (b["y"] - oy) - (b["x"] - ox) * (a["y"] - oy)
-
-        a2 = _ring_sum(ring, cross)
-        mx = _ring_sum(ring, lambda a, b: ((a["x"] - ox) + (b["x"] - ox)) * cross(a, b))
-        my = _ring_sum(ring, lambda a, b: ((a["y"] - oy) + (b["y"] - oy)) * cross(a, b))
-        sign = F.signum(a2)
-        # area = a2 / 2; centroid = m / (3 * a2); weighted by |area|: m * sign / 6
-        return F.struct((F.abs(a2) / 2).alias("w"), (mx * sign / 6).alias("mx"), (my * sign / 6).alias("my"))
-
-    zero = F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-
-    def add(acc, m, sign):
-        return F.struct(
-            (acc["w"] + sign * m["w"]).alias("w"),
-            (acc["mx"] + sign * m["mx"]).alias("mx"),
-            (acc["my"] + sign * m["my"]).alias("my"),
-        )
-
-    def part_moments(acc, part):
-        with_shell = add(acc, ring_moments(F.element_at(part, 1)), 1.0)
-        return F.aggregate(
-            F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0))),
-            with_shell,
-            lambda a, r: add(a, ring_moments(r), -1.0),
-        )
-
-    tot = F.aggregate(g["parts"], zero, part_moments)
-    return F.when(
-        tot["w"] != 0,
-        F.struct((tot["mx"] / tot["w"] + ox).alias("x"), (tot["my"] / tot["w"] + oy).alias("y")),
-    )
+    def cross(a, b):
+        return (a["x"] - ox) * (b["y"] - oy) - (b["x"] - ox) * (a["y"] - oy)
+
+    # Every ring once, with weight +1 for a shell and -1 for a hole.
+    rings = F.flatten(F.transform(
+        g["parts"],
+        lambda part: F.transform(part, lambda ring, i: F.struct(
+            F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("sign"), ring.alias("ring"))),
+    ))
+    # Per ring: twice the signed area and the first moments (each computed once).
+    moments = F.transform(rings, lambda r: F.struct(
+        r["sign"].alias("sign"),
+        _ring_sum(r["ring"], cross).alias("a2"),
+        _ring_sum(r["ring"], lambda a, b: ((a["x"] - ox) + (b["x"] - ox)) * cross(a, b)).alias("mx"),
+        _ring_sum(r["ring"], lambda a, b: ((a["y"] - oy) + (b["y"] - oy)) * cross(a, b)).alias("my"),
+    ))
+    # Weighted by |area|: area = |a2| / 2 and area * centroid = m * sign(a2) / 6.
+    w = F.aggregate(moments, F.lit(0.0), lambda acc, m: acc + m["sign"] * F.abs(m["a2"]) / 2)
+    mx = F.aggregate(moments, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["mx"] * F.signum(m["a2"]) / 6)
+    my = F.aggregate(moments, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["my"] * F.signum(m["a2"]) / 6)
+    return F.when(w != 0, F.struct((mx / w + ox).alias("x"), (my / w + oy).alias("y")))
 
 
 def polygon_bbox(geom) -> Column:
