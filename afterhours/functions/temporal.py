@@ -52,7 +52,9 @@ def week_of_year(c) -> Column:
 def weekday_label(c) -> Column:
     """``Sun`` .. ``Sat`` of a date or timestamp."""
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
-    return F.element_at(labels, F.dayofweek(_col(c)))
+    day = F.dayofweek(_col(c))
+    # Guarded: a NULL index into a literal array must give NULL, not an element.
+    return F.when(day.isNotNull(), F.element_at(labels, day))
 
 
 def month_start(c) -> Column:
