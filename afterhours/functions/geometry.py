@@ -21,6 +21,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Column expressions are trees, so using a sub-expression several times
+    copies it; binding it through a one-element ``transform`` keeps nested
+    geometry expressions small to plan and evaluates each part once per row.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 # ---------------------------------------------------------------------------
 # Projection: Lambert conformal conic with two standard parallels (ellipsoid)
 # ---------------------------------------------------------------------------
@@ -106,10 +116,13 @@ def project_polygon(geom, proj: LambertConic = PA_SOUTH_FEET) -> Column:
         x, y = proj.forward(p["x"], p["y"])
         return F.struct(x.alias("x"), y.alias("y"))
 
-    parts = F.transform(
-        g["parts"], lambda part: F.transform(part, lambda ring: F.transform(ring, vertex))
-    )
-    return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), parts.alias("parts")))
+    def body(v):
+        parts = F.transform(
+            v["parts"], lambda part: F.transform(part, lambda ring: F.transform(ring, vertex))
+        )
+        return F.when(v.isNotNull(), F.struct(v["kind"].alias("kind"), parts.alias("parts")))
+
+    return let(g, body)
 
 
 # ---------------------------------------------------------------------------
@@ -146,9 +159,14 @@ def polygon_area(geom) -> Column:
     Coordinates are taken relative to the first vertex so large projected
     coordinates do not lose precision in the shoelace sums.
     """
-    g = _col(geom)
-    ox, oy = _origin(g)
+    def body(g):
+        return let(F.struct(*[c.alias(n) for n, c in zip(("x", "y"), _origin(g))]),
+                   lambda o: _area(g, o["x"], o["y"]))
+
+    return F.coalesce(let(_col(geom), body), F.lit(0.0))
+
 
+def _area(g: Column, ox: Column, oy: Column) -> Column:
     def part_area(part):
         shell = F.abs(ring_signed_area(F.element_at(part, 1), ox, oy))
         holes = F.aggregate(
@@ -159,14 +177,19 @@ def polygon_area(geom) -> Column:
         return shell - holes
 
     total = F.aggregate(g["parts"], F.lit(0.0), lambda acc, p: acc + part_area(p))
-    return F.coalesce(F.when(F.size(g["parts"]) > 0, total), F.lit(0.0))
+    return F.when(F.size(g["parts"]) > 0, total)
 
 
 def polygon_centroid(geom) -> Column:
     """Area-weighted centroid ``struct<x, y>`` with holes subtracted and parts weighted by area."""
-    g = _col(geom)
-    ox, oy = _origin(g)
+    def body(g):
+        return let(F.struct(*[c.alias(n) for n, c in zip(("x", "y"), _origin(g))]),
+                   lambda o: _centroid(g, o["x"], o["y"]))
+
+    return let(_col(geom), body)
+
 
+def _centroid(g: Column, ox: Column, oy: Column) -> Column:
     def cross(a, b):
         return (a["x"] - ox) * (b["y"] - oy) - (b["x"] - ox) * (a["y"] - oy)
 
@@ -184,25 +207,30 @@ def polygon_centroid(geom) -> Column:
         _ring_sum(r["ring"], lambda a, b: ((a["y"] - oy) + (b["y"] - oy)) * cross(a, b)).alias("my"),
     ))
     # Weighted by |area|: area = |a2| / 2 and area * centroid = m * sign(a2) / 6.
-    w = F.aggregate(moments, F.lit(0.0), lambda acc, m: acc + m["sign"] * F.abs(m["a2"]) / 2)
-    mx = F.aggregate(moments, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["mx"] * F.signum(m["a2"]) / 6)
-    my = F.aggregate(moments, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["my"] * F.signum(m["a2"]) / 6)
-    return F.when(w != 0, F.struct((mx / w + ox).alias("x"), (my / w + oy).alias("y")))
+    def weighted(ms):
+        w = F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + m["sign"] * F.abs(m["a2"]) / 2)
+        mx = F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["mx"] * F.signum(m["a2"]) / 6)
+        my = F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["my"] * F.signum(m["a2"]) / 6)
+        return F.struct(w.alias("w"), mx.alias("mx"), my.alias("my"))
+
+    return let(let(moments, weighted), lambda t: F.when(
+        t["w"] != 0, F.struct((t["mx"] / t["w"] + ox).alias("x"), (t["my"] / t["w"] + oy).alias("y"))))
 
 
 def polygon_bbox(geom) -> Column:
     """``struct<xmin, ymin, xmax, ymax>`` over all vertices; NULL for NULL or empty geometry."""
-    g = _col(geom)
-    verts = F.flatten(F.flatten(g["parts"]))
-    xs = F.transform(verts, lambda p: p["x"])
-    ys = F.transform(verts, lambda p: p["y"])
-    return F.when(
-        F.size(verts) > 0,
-        F.struct(
-            F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
-            F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"),
-        ),
-    )
+    def body(verts):
+        xs = F.transform(verts, lambda p: p["x"])
+        ys = F.transform(verts, lambda p: p["y"])
+        return F.when(
+            F.size(verts) > 0,
+            F.struct(
+                F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
+                F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"),
+            ),
+        )
+
+    return let(F.flatten(F.flatten(_col(geom)["parts"])), body)
 
 
 # ---------------------------------------------------------------------------
@@ -266,11 +294,15 @@ def covers_point(geom, point) -> Column:
 def _repair_ring(ring: Column) -> Column:
     """Drop consecutive repeated vertices, then close the ring."""
     deduped = F.filter(ring, lambda p, i: (i == 0) | (p != F.element_at(ring, i)))
-    first, last = F.element_at(deduped, 1), F.element_at(deduped, -1)
-    return F.when(
-        F.size(deduped) > 0,
-        F.when(last != first, F.concat(deduped, F.array(first))).otherwise(deduped),
-    ).otherwise(deduped)
+
+    def close(d):
+        first, last = F.element_at(d, 1), F.element_at(d, -1)
+        return F.when(
+            F.size(d) > 0,
+            F.when(last != first, F.concat(d, F.array(first))).otherwise(d),
+        ).otherwise(d)
+
+    return let(deduped, close)
 
 
 def _ring_ok(ring: Column) -> Column:
@@ -283,18 +315,20 @@ def repair_polygon(geom) -> Column:
     A part whose shell is dropped is dropped.  Self-crossing rings are kept and
     read by the even-odd rule.  NULL stays NULL.
     """
-    g = _col(geom)
-    fixed = F.transform(g["parts"], lambda part: F.transform(part, _repair_ring))
-    kept = F.filter(
-        F.transform(
-            fixed,
-            lambda part: F.when(
-                (F.size(part) > 0) & _ring_ok(F.element_at(part, 1)), F.filter(part, _ring_ok)
+    def body(g):
+        fixed = F.transform(g["parts"], lambda part: F.transform(part, _repair_ring))
+        kept = F.filter(
+            F.transform(
+                fixed,
+                lambda part: F.when(
+                    (F.size(part) > 0) & _ring_ok(F.element_at(part, 1)), F.filter(part, _ring_ok)
+                ),
             ),
-        ),
-        lambda part: part.isNotNull(),
-    )
-    return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), kept.alias("parts")))
+            lambda part: part.isNotNull(),
+        )
+        return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), kept.alias("parts")))
+
+    return let(_col(geom), body)
 
 
 def repaired_flag(geom, repaired) -> Column:

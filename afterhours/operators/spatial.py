@@ -46,24 +46,42 @@ def _broadcast_limit(spark, limit: int | None) -> int:
     return int(value)
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Measure a (small-side) table: total JSON text length as a size estimate."""
-    row = df.agg(F.coalesce(F.sum(F.length(F.to_json(F.struct(*df.columns))) + 16), F.lit(0)).alias("b")).first()
+ROW_OVERHEAD_BYTES = 64
+
+
+def _row_bytes(df: DataFrame, polygon: str | None = None) -> Column:
+    """Approximate in-memory size of a row: fixed overhead, string lengths and polygon vertices."""
+    size = F.lit(ROW_OVERHEAD_BYTES)
+    for f in df.schema.fields:
+        if f.dataType.simpleString() == "string":
+            size = size + F.coalesce(F.length(F.col(f.name)), F.lit(0))
+        else:
+            size = size + F.lit(8)
+    if polygon is not None:
+        size = size + F.coalesce(F.size(F.flatten(F.flatten(F.col(polygon)["parts"]))), F.lit(0)) * 16
+    return size
+
+
+def _measured_bytes(df: DataFrame, copies: Column, polygon: str | None = None) -> int:
+    """One aggregate over the (small) cell side before it is exploded: total bytes after exploding."""
+    row = df.agg(F.coalesce(F.sum(_row_bytes(df, polygon) * copies), F.lit(0)).alias("b")).first()
     return int(row["b"])
 
 
 def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
-              broadcast_limit_bytes: int | None = None,
+              right_bytes: int, broadcast_limit_bytes: int | None = None,
               hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
     """Join ``left`` (cell columns ``__cell_x/y``) to ``right`` (``__site_cell_x/y``) on the cell.
 
     ``residual`` is the exact predicate.  ``how`` is any of inner, left,
-    left_semi or left_anti.  The cell columns are dropped from the result.
+    left_semi or left_anti.  ``right_bytes`` is the measured size of the
+    right side; it is broadcast only when that is within the limit.  The cell
+    columns are dropped from the result.
     """
     spark = left.sparkSession
     limit = _broadcast_limit(spark, broadcast_limit_bytes)
     on = (F.col(_LX) == F.col(_RX)) & (F.col(_LY) == F.col(_RY)) & residual
-    if limit > 0 and _estimated_bytes(right) <= limit:
+    if limit > 0 and right_bytes <= limit:
         out = left.join(F.broadcast(right), on, how)
     else:
         out = _salted_cell_join(left, right, residual, how, hot_cell_rows)
@@ -131,12 +149,16 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
     r = float(radius)
     site_columns = site_columns if site_columns is not None else [c for c in sites.columns]
     sx, sy = "__site_x", "__site_y"
-    right = (
+    placed_sites = (
         sites.where(F.col(site_x).isNotNull() & F.col(site_y).isNotNull())
         .select(
             *[F.col(c).alias(site_prefix + c) for c in site_columns],
             F.col(site_x).alias(sx), F.col(site_y).alias(sy),
         )
+    )
+    right_bytes = _measured_bytes(placed_sites, F.lit(9))
+    right = (
+        placed_sites
         .withColumn(_RX, F.explode(F.sequence(_cell(F.col(sx), r) - 1, _cell(F.col(sx), r) + 1)))
         .withColumn(_RY, F.explode(F.sequence(_cell(F.col(sy), r) - 1, _cell(F.col(sy), r) + 1)))
     )
@@ -146,7 +168,7 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
     residual = (dx * dx + dy * dy) <= F.lit(r * r)
     if condition is not None:
         residual = residual & condition
-    out = cell_join(left, right, residual, how, broadcast_limit_bytes, hot_cell_rows)
+    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes, hot_cell_rows)
     if how in ("left_semi", "left_anti"):
         return out
     if distance_col:
@@ -171,13 +193,25 @@ def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str
     return near.withColumn(flag, F.lit(True)).unionByName(far.withColumn(flag, F.lit(False)))
 
 
+def _with_bbox(polygons: DataFrame, geom: str) -> DataFrame:
+    bb = "__bbox"
+    return polygons.withColumn(bb, polygon_bbox(F.col(geom))).where(F.col(bb).isNotNull())
+
+
+def _cell_count(c: float) -> Column:
+    bb = F.col("__bbox")
+    nx = _cell(bb["xmax"], c) - _cell(bb["xmin"], c) + 1
+    ny = _cell(bb["ymax"], c) - _cell(bb["ymin"], c) + 1
+    return nx * ny
+
+
 def polygon_cells(polygons: DataFrame, geom: str, cell_size: float) -> DataFrame:
     """Copy each polygon into every grid cell its bounding box covers (``__site_cell_x/y``)."""
     c = float(cell_size)
     bb = "__bbox"
+    boxed = polygons if bb in polygons.columns else _with_bbox(polygons, geom)
     return (
-        polygons.withColumn(bb, polygon_bbox(F.col(geom)))
-        .where(F.col(bb).isNotNull())
+        boxed
         .withColumn(_RX, F.explode(F.sequence(_cell(F.col(bb)["xmin"], c), _cell(F.col(bb)["xmax"], c))))
         .withColumn(_RY, F.explode(F.sequence(_cell(F.col(bb)["ymin"], c), _cell(F.col(bb)["ymax"], c))))
     )
@@ -210,10 +244,10 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
     if cell_size is None:
         cell_size = default_cell_size(polygons, geom)
     g = "__poly_geom"
-    right = polygon_cells(
-        polygons.select(*[F.col(c).alias(polygon_prefix + c) for c in polygon_columns], F.col(geom).alias(g)),
-        g, cell_size,
-    )
+    boxed = _with_bbox(
+        polygons.select(*[F.col(c).alias(polygon_prefix + c) for c in polygon_columns], F.col(geom).alias(g)), g)
+    right_bytes = _measured_bytes(boxed, _cell_count(float(cell_size)), polygon=g)
+    right = polygon_cells(boxed, g, cell_size)
     left = (
         points.withColumn(_LX, _cell(F.col(point)["x"], cell_size))
         .withColumn(_LY, _cell(F.col(point)["y"], cell_size))
@@ -224,5 +258,5 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
         (p["x"] >= bb["xmin"]) & (p["x"] <= bb["xmax"]) & (p["y"] >= bb["ymin"]) & (p["y"] <= bb["ymax"])
         & covers_point(F.col(g), p)
     )
-    out = cell_join(left, right, residual, how, broadcast_limit_bytes, hot_cell_rows)
+    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes, hot_cell_rows)
     return out.drop(g, "__bbox")

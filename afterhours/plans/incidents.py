@@ -1,10 +1,11 @@
 """Police incident analyses: time profiles, nearness to night venues and commercial corridors.
 
-Incident extracts overlap, so exact repeated rows are counted once.  Repeats
-share their ``objectid`` (the table's record id), so deduplication groups on
-that id: a hash aggregate whose map-side partial step collapses copies before
-the shuffle, leaving the table partitioned by ``objectid``.  Later per-incident
-steps (picking one venue and corridor per incident) reuse that partitioning.
+Incident extracts overlap, so exact repeated rows are counted once.  Rows
+with the same ``objectid`` (the record id) are copies, so deduplicating the
+columns an analysis needs (always including ``objectid``) is the same as
+deduplicating whole rows, and it keeps the scan and the shuffle narrow.  It
+runs as a hash aggregate whose map-side step collapses copies before the
+shuffle, so even one huge group of copies never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -72,7 +73,11 @@ def prepare_incidents(incidents: DataFrame, keep: Sequence[str] | None = None, n
     rows = incidents.where(F.col("text_general_code").isin(_raw_labels(keep, offences, merges)))
     if night_only:
         rows = rows.where(tm.is_night_hour(hour))
-    rows = rows.dropDuplicates(["objectid"])
+    rows = rows.select(
+        "objectid", "dc_key", "text_general_code", "dispatch_date", "dispatch_time",
+        "point_x", "point_y", "lng", "lat",
+    ).distinct()
+    hour = tm.clock_hour(F.col("dispatch_time"))
     d = tm.parse_date(F.col("dispatch_date"))
     return rows.select(
         "objectid", "dc_key",
@@ -154,7 +159,7 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
     dispatch date) x (corridor containing the incident), the pair with the lowest
     licence id, then lowest corridor id, is chosen; the incident is near when that
     licence has a legal name.  Every prepared incident is returned once, with
-    ``near`` (boolean) and ``corridor_name`` of the chosen pair.
+    ``near`` (boolean) and ``corridor_objectid`` of the chosen pair.
     """
     prepared = prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=night_only)
     placed = usable_coordinates(prepared)
@@ -176,18 +181,16 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
         site_columns=["objectid", "legalname", "initialissuedate", "expirationdate"],
         site_prefix="license_", distance_col=None, condition=F.coalesce(valid, F.lit(False)),
     )
-    chosen = F.min(F.when(
-        F.col("license_objectid").isNotNull() & F.col("corridor_objectid").isNotNull(),
-        F.struct(
-            F.col("license_objectid").alias("lic"), F.col("corridor_objectid").alias("cor"),
-            F.col("license_legalname").isNotNull().alias("named"), F.col("corridor_name").alias("name"),
-        ),
-    )).alias("__chosen")
-    per_incident = pairs.groupBy("objectid", "year", "dotw", "hour").agg(chosen)
+    # Fixed-width aggregates (hash aggregation, no sort): the chosen licence is
+    # the lowest valid licence id, the chosen corridor the lowest corridor id.
+    pair = F.col("license_objectid").isNotNull() & F.col("corridor_objectid").isNotNull()
+    per_incident = pairs.groupBy("objectid", "year", "dotw", "hour").agg(
+        F.min_by(F.col("license_legalname").isNotNull(), F.when(pair, F.col("license_objectid"))).alias("__named"),
+        F.min(F.when(pair, F.col("corridor_objectid"))).alias("corridor_objectid"),
+    )
     return per_incident.select(
         "objectid", "year", "dotw", "hour",
-        F.coalesce(F.col("__chosen")["named"], F.lit(False)).alias("near"),
-        F.col("__chosen")["name"].alias("corridor_name"),
+        F.coalesce(F.col("__named"), F.lit(False)).alias("near"), "corridor_objectid",
     )
 
 
@@ -356,7 +359,9 @@ def near_venue_by_corridor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly night firearm incidents in a corridor and within 200 ft of a licence valid that day."""
     t = Tables(spark, data_dir)
     near = resolve_near_venues(t.incidents, t.licenses, t.corridors).where(F.col("near"))
-    return near.groupBy(F.col("corridor_name").alias("name"), "year").agg(F.count(F.lit(1)).alias("buffer_200ft"))
+    counts = near.groupBy("corridor_objectid", "year").agg(F.count(F.lit(1)).alias("n"))
+    named = counts.join(t.corridors.select(F.col("objectid").alias("corridor_objectid"), "name"), "corridor_objectid")
+    return named.groupBy("name", "year").agg(F.sum("n").cast("long").alias("buffer_200ft"))
 
 
 def near_venue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
