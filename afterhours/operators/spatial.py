@@ -125,29 +125,10 @@ def _cell(c: Column, size: float) -> Column:
     return F.floor(c / F.lit(float(size))).cast("long")
 
 
-def _prefixed(df: DataFrame, prefix: str, keep: list[str] | None = None) -> DataFrame:
-    cols = keep if keep is not None else df.columns
-    return df.select(*[F.col(c).alias(prefix + c) for c in cols])
-
-
-def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how: str = "left",
-                         point_x: str = "x_ft", point_y: str = "y_ft",
-                         site_x: str = "x_ft", site_y: str = "y_ft",
-                         site_columns: list[str] | None = None, site_prefix: str = "site_",
-                         distance_col: str | None = "distance_ft",
-                         condition: Column | None = None,
-                         broadcast_limit_bytes: int | None = None,
-                         hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
-    """Pair each point with every site at planar distance <= ``radius`` (inclusive).
-
-    Site columns are carried with ``site_prefix``.  For ``how='left'`` a point
-    with no site keeps one row with NULL site fields; points with a NULL
-    coordinate never match.  ``left_semi`` / ``left_anti`` return point rows only.
-    ``condition`` is an extra pair predicate (it may use point columns and the
-    prefixed site columns); pairs failing it are not pairs.
-    """
+def _distance_sides(points: DataFrame, sites: DataFrame, radius: float, point_x: str, point_y: str,
+                    site_x: str, site_y: str, site_columns: list[str], site_prefix: str):
+    """Cell-keyed point and site sides of a distance join, the exact residual and the site-side size."""
     r = float(radius)
-    site_columns = site_columns if site_columns is not None else [c for c in sites.columns]
     sx, sy = "__site_x", "__site_y"
     placed_sites = (
         sites.where(F.col(site_x).isNotNull() & F.col(site_y).isNotNull())
@@ -166,11 +147,34 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
     dx = F.col(point_x) - F.col(sx)
     dy = F.col(point_y) - F.col(sy)
     residual = (dx * dx + dy * dy) <= F.lit(r * r)
+    return left, right, residual, right_bytes
+
+
+def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how: str = "left",
+                         point_x: str = "x_ft", point_y: str = "y_ft",
+                         site_x: str = "x_ft", site_y: str = "y_ft",
+                         site_columns: list[str] | None = None, site_prefix: str = "site_",
+                         distance_col: str | None = "distance_ft",
+                         condition: Column | None = None,
+                         broadcast_limit_bytes: int | None = None,
+                         hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+    """Pair each point with every site at planar distance <= ``radius`` (inclusive).
+
+    Site columns are carried with ``site_prefix``.  For ``how='left'`` a point
+    with no site keeps one row with NULL site fields; points with a NULL
+    coordinate never match.  ``left_semi`` / ``left_anti`` return point rows only.
+    ``condition`` is an extra pair predicate (it may use point columns and the
+    prefixed site columns); pairs failing it are not pairs.
+    """
+    site_columns = site_columns if site_columns is not None else list(sites.columns)
+    left, right, residual, right_bytes = _distance_sides(
+        points, sites, radius, point_x, point_y, site_x, site_y, site_columns, site_prefix)
     if condition is not None:
         residual = residual & condition
     out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes, hot_cell_rows)
     if how in ("left_semi", "left_anti"):
         return out
+    sx, sy = "__site_x", "__site_y"
     if distance_col:
         out = out.withColumn(
             distance_col,
@@ -181,15 +185,20 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
 
 
 def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str = "near",
-                   **kwargs) -> DataFrame:
+                   point_x: str = "x_ft", point_y: str = "y_ft", site_x: str = "x_ft", site_y: str = "y_ft",
+                   broadcast_limit_bytes: int | None = None,
+                   hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
     """Each point once, with ``flag`` true when any site lies within ``radius``.
 
     Points with a NULL coordinate are never near.  Implemented as the union of
-    a semi join and an anti join, so no group-by or deduplication is needed and
-    the point table keeps its partitioning when the sites are broadcast.
+    a semi join and an anti join over one measured site side, so no group-by or
+    deduplication is needed and the point table is never shuffled when the
+    sites are broadcast.
     """
-    near = within_distance_join(points, sites, radius, how="left_semi", site_columns=[], **kwargs)
-    far = within_distance_join(points, sites, radius, how="left_anti", site_columns=[], **kwargs)
+    left, right, residual, right_bytes = _distance_sides(
+        points, sites, radius, point_x, point_y, site_x, site_y, [], "site_")
+    near = cell_join(left, right, residual, "left_semi", right_bytes, broadcast_limit_bytes, hot_cell_rows)
+    far = cell_join(left, right, residual, "left_anti", right_bytes, broadcast_limit_bytes, hot_cell_rows)
     return near.withColumn(flag, F.lit(True)).unionByName(far.withColumn(flag, F.lit(False)))
 
 
