@@ -6,10 +6,18 @@ and vertices, where ring 0 of a part is its shell and later rings are holes.
 Every function here returns a native Spark expression (arithmetic and array
 higher-order functions), so geometry work stays inside the JVM and is
 distributed with the rows that carry it.
+
+Polygon functions take a SQL expression naming the geometry (a column name
+such as ``"geometry"``, or the text returned by another ``*_sql`` builder) and
+are written as Spark SQL text: one parse instead of hundreds of small
+expression-building calls, and lambda variables bind each intermediate value
+once.  The ``*_sql`` builders nest, e.g.
+``polygon_area(project_polygon_sql(repair_polygon_sql("geometry")))``.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -21,16 +29,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Column expressions are trees, so using a sub-expression several times
-    copies it; binding it through a one-element ``transform`` keeps nested
-    geometry expressions small to plan and evaluates each part once per row.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 # ---------------------------------------------------------------------------
 # Projection: Lambert conformal conic with two standard parallels (ellipsoid)
 # ---------------------------------------------------------------------------
@@ -74,6 +72,17 @@ class LambertConic:
         a_f = semi_major * big_f
         return cls(e, n, a_f, a_f * t(p0) ** n, math.radians(lon0), false_easting, false_northing)
 
+    def forward_sql(self, lon: str, lat: str) -> tuple[str, str]:
+        """The projection as Spark SQL text over two SQL expressions (degrees)."""
+        phi = f"radians({lat})"
+        es = f"({self.e!r}D * sin({phi}))"
+        t = f"(tan({math.pi / 4!r}D - {phi} / 2) / pow((1D - {es}) / (1D + {es}), {self.e / 2!r}D))"
+        rho = f"({self.a_f!r}D * pow({t}, {self.n!r}D))"
+        theta = f"({self.n!r}D * (radians({lon}) - ({self.lon0!r}D)))"
+        x = f"({self.false_easting!r}D + {rho} * sin({theta}))"
+        y = f"({self.false_northing + self.rho0!r}D - {rho} * cos({theta}))"
+        return x, y
+
     def forward(self, lon, lat) -> tuple[Column, Column]:
         """Project longitude and latitude columns (degrees) to (x, y) columns."""
         phi = F.radians(_col(lat))
@@ -108,230 +117,224 @@ def project_point(lon, lat, proj: LambertConic = PA_SOUTH_FEET) -> Column:
     return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
 
 
-def project_polygon(geom, proj: LambertConic = PA_SOUTH_FEET) -> Column:
-    """Project every vertex of a polygon struct; keeps ``kind``."""
-    g = _col(geom)
+_names = itertools.count()
+
 
-    def vertex(p):
-        x, y = proj.forward(p["x"], p["y"])
-        return F.struct(x.alias("x"), y.alias("y"))
+def _fresh(stem: str) -> str:
+    """A lambda variable name no other expression uses, so nested texts never capture each other."""
+    return f"{stem}_{next(_names)}"
 
-    def body(v):
-        parts = F.transform(
-            v["parts"], lambda part: F.transform(part, lambda ring: F.transform(ring, vertex))
-        )
-        return F.when(v.isNotNull(), F.struct(v["kind"].alias("kind"), parts.alias("parts")))
 
-    return let(g, body)
+def _let(value: str, body) -> str:
+    """Bind ``value`` to a fresh lambda variable and evaluate ``body(variable)`` once per row."""
+    v = _fresh("v")
+    return f"try_element_at(transform(array({value}), {v} -> {body(v)}), 1)"
+
+
+def _edges(ring: str, body) -> str:
+    """``zip_with`` over the edges (vertex i, vertex i+1) of a ring: ``body(a, b)`` per edge."""
+    a, b = _fresh("a"), _fresh("b")
+    n = f"greatest(size({ring}) - 1, 0)"
+    return f"zip_with(slice({ring}, 1, {n}), slice({ring}, 2, {n}), ({a}, {b}) -> {body(a, b)})"
+
+
+def _sum(array_text: str, zero: str = "0D") -> str:
+    acc, v = _fresh("acc"), _fresh("x")
+    return f"aggregate({array_text}, {zero}, ({acc}, {v}) -> {acc} + {v})"
 
 
 # ---------------------------------------------------------------------------
-# Rings, edges and measures
+# Builders of SQL text
 # ---------------------------------------------------------------------------
 
 
-def _edges(ring: Column, fn):
-    """Apply ``fn(a, b)`` to each edge (vertex i, vertex i+1) of a closed ring."""
-    n = F.size(ring)
-    return F.zip_with(F.slice(ring, 1, n - 1), F.slice(ring, 2, n - 1), fn)
+def project_polygon_sql(geom: str, proj: LambertConic = PA_SOUTH_FEET) -> str:
+    def body(g):
+        part, ring, p = _fresh("part"), _fresh("ring"), _fresh("p")
+        x, y = proj.forward_sql(f"{p}.x", f"{p}.y")
+        parts = (f"transform({g}.parts, {part} -> transform({part}, {ring} -> "
+                 f"transform({ring}, {p} -> named_struct('x', {x}, 'y', {y}))))")
+        return f"CASE WHEN {g} IS NULL THEN NULL ELSE named_struct('kind', {g}.kind, 'parts', {parts}) END"
 
+    return _let(geom, body)
 
-def _ring_sum(ring: Column, fn, zero=0.0) -> Column:
-    return F.aggregate(_edges(ring, fn), F.lit(zero), lambda acc, v: acc + v)
 
+def _ring_ok(ring: str) -> str:
+    return f"size(array_distinct({ring})) >= 3"
 
-def ring_signed_area(ring: Column, ox: Column, oy: Column) -> Column:
-    """Shoelace signed area of a closed ring, computed relative to origin (ox, oy)."""
-    return _ring_sum(
-        ring,
-        lambda a, b: ((a["x"] - ox) * (b["y"] - oy) - (b["x"] - ox) * (a["y"] - oy)) / 2.0,
-    )
 
+def _repair_ring(ring: str) -> str:
+    p, i = _fresh("p"), _fresh("i")
+    deduped = f"filter({ring}, ({p}, {i}) -> {i} = 0 OR {p} != try_element_at({ring}, {i}))"
 
-def _origin(geom: Column) -> tuple[Column, Column]:
-    first = F.element_at(F.element_at(F.element_at(geom["parts"], 1), 1), 1)
-    return first["x"], first["y"]
+    def close(d):
+        return (f"CASE WHEN size({d}) > 0 AND try_element_at({d}, -1) != try_element_at({d}, 1) "
+                f"THEN concat({d}, array(try_element_at({d}, 1))) ELSE {d} END")
 
+    return _let(deduped, close)
 
-def polygon_area(geom) -> Column:
-    """Planar area: per part, |shell| minus |holes|; parts added.  NULL or empty gives 0.
 
-    Coordinates are taken relative to the first vertex so large projected
-    coordinates do not lose precision in the shoelace sums.
-    """
+def repair_polygon_sql(geom: str) -> str:
     def body(g):
-        return let(F.struct(*[c.alias(n) for n, c in zip(("x", "y"), _origin(g))]),
-                   lambda o: _area(g, o["x"], o["y"]))
+        part, ring, r, q = _fresh("part"), _fresh("ring"), _fresh("r"), _fresh("q")
+        fixed = f"transform({g}.parts, {part} -> transform({part}, {ring} -> {_repair_ring(ring)}))"
+        kept = (f"filter(transform({fixed}, {q} -> CASE WHEN size({q}) > 0 AND "
+                f"{_ring_ok(f'try_element_at({q}, 1)')} THEN filter({q}, {r} -> {_ring_ok(r)}) END), "
+                f"{q} -> {q} IS NOT NULL)")
+        return f"CASE WHEN {g} IS NULL THEN NULL ELSE named_struct('kind', {g}.kind, 'parts', {kept}) END"
 
-    return F.coalesce(let(_col(geom), body), F.lit(0.0))
+    return _let(geom, body)
 
 
-def _area(g: Column, ox: Column, oy: Column) -> Column:
-    def part_area(part):
-        shell = F.abs(ring_signed_area(F.element_at(part, 1), ox, oy))
-        holes = F.aggregate(
-            F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0))),
-            F.lit(0.0),
-            lambda acc, r: acc + F.abs(ring_signed_area(r, ox, oy)),
-        )
-        return shell - holes
+def _origin_struct(g: str) -> str:
+    first = f"try_element_at(try_element_at(try_element_at({g}.parts, 1), 1), 1)"
+    return f"named_struct('x', {first}.x, 'y', {first}.y)"
 
-    total = F.aggregate(g["parts"], F.lit(0.0), lambda acc, p: acc + part_area(p))
-    return F.when(F.size(g["parts"]) > 0, total)
 
+def _signed_area2(ring: str, o: str) -> str:
+    """Twice the shoelace signed area of a closed ring, relative to origin ``o``."""
+    return _sum(_edges(ring, lambda a, b: (
+        f"(({a}.x - {o}.x) * ({b}.y - {o}.y) - ({b}.x - {o}.x) * ({a}.y - {o}.y))")))
 
-def polygon_centroid(geom) -> Column:
-    """Area-weighted centroid ``struct<x, y>`` with holes subtracted and parts weighted by area."""
+
+def polygon_area_sql(geom: str) -> str:
     def body(g):
-        return let(F.struct(*[c.alias(n) for n, c in zip(("x", "y"), _origin(g))]),
-                   lambda o: _centroid(g, o["x"], o["y"]))
-
-    return let(_col(geom), body)
-
-
-def _centroid(g: Column, ox: Column, oy: Column) -> Column:
-    def cross(a, b):
-        return (a["x"] - ox) * (b["y"] - oy) - (b["x"] - ox) * (a["y"] - oy)
-
-    # Every ring once, with weight +1 for a shell and -1 for a hole.
-    rings = F.flatten(F.transform(
-        g["parts"],
-        lambda part: F.transform(part, lambda ring, i: F.struct(
-            F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("sign"), ring.alias("ring"))),
-    ))
-    # Per ring: twice the signed area and the first moments (each computed once).
-    moments = F.transform(rings, lambda r: F.struct(
-        r["sign"].alias("sign"),
-        _ring_sum(r["ring"], cross).alias("a2"),
-        _ring_sum(r["ring"], lambda a, b: ((a["x"] - ox) + (b["x"] - ox)) * cross(a, b)).alias("mx"),
-        _ring_sum(r["ring"], lambda a, b: ((a["y"] - oy) + (b["y"] - oy)) * cross(a, b)).alias("my"),
-    ))
-    # Weighted by |area|: area = |a2| / 2 and area * centroid = m * sign(a2) / 6.
-    def weighted(ms):
-        w = F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + m["sign"] * F.abs(m["a2"]) / 2)
-        mx = F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["mx"] * F.signum(m["a2"]) / 6)
-        my = F.aggregate(ms, F.lit(0.0), lambda acc, m: acc + m["sign"] * m["my"] * F.signum(m["a2"]) / 6)
-        return F.struct(w.alias("w"), mx.alias("mx"), my.alias("my"))
-
-    return let(let(moments, weighted), lambda t: F.when(
-        t["w"] != 0, F.struct((t["mx"] / t["w"] + ox).alias("x"), (t["my"] / t["w"] + oy).alias("y"))))
-
-
-def polygon_bbox(geom) -> Column:
-    """``struct<xmin, ymin, xmax, ymax>`` over all vertices; NULL for NULL or empty geometry."""
-    def body(verts):
-        xs = F.transform(verts, lambda p: p["x"])
-        ys = F.transform(verts, lambda p: p["y"])
-        return F.when(
-            F.size(verts) > 0,
-            F.struct(
-                F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
-                F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"),
-            ),
-        )
+        def with_origin(o):
+            part, acc, h, r = _fresh("part"), _fresh("acc"), _fresh("h"), _fresh("r")
+            holes = (f"aggregate(slice({part}, 2, greatest(size({part}) - 1, 0)), 0D, "
+                     f"({h}, {r}) -> {h} + abs({_signed_area2(r, o)}) / 2)")
+            shell = f"abs({_signed_area2(f'try_element_at({part}, 1)', o)}) / 2"
+            return (f"CASE WHEN size({g}.parts) > 0 THEN aggregate({g}.parts, 0D, "
+                    f"({acc}, {part}) -> {acc} + {shell} - {holes}) END")
 
-    return let(F.flatten(F.flatten(_col(geom)["parts"])), body)
+        return _let(_origin_struct(g), with_origin)
 
+    return f"coalesce({_let(geom, body)}, 0D)"
 
-# ---------------------------------------------------------------------------
-# Point in polygon (contains or touches), planar edges
-# ---------------------------------------------------------------------------
 
+def polygon_centroid_sql(geom: str) -> str:
+    def body(g):
+        def with_origin(o):
+            part, ring, i, m, acc = _fresh("part"), _fresh("ring"), _fresh("i"), _fresh("m"), _fresh("acc")
 
-def _on_segment(px: Column, py: Column, a: Column, b: Column) -> Column:
-    cross = (b["x"] - a["x"]) * (py - a["y"]) - (px - a["x"]) * (b["y"] - a["y"])
-    return (
-        (cross == 0)
-        & (px >= F.least(a["x"], b["x"])) & (px <= F.greatest(a["x"], b["x"]))
-        & (py >= F.least(a["y"], b["y"])) & (py <= F.greatest(a["y"], b["y"]))
-    )
+            def cross(a, b):
+                return f"(({a}.x - {o}.x) * ({b}.y - {o}.y) - ({b}.x - {o}.x) * ({a}.y - {o}.y))"
 
+            rings = (f"flatten(transform({g}.parts, {part} -> transform({part}, ({ring}, {i}) -> "
+                     f"named_struct('sign', CASE WHEN {i} = 0 THEN 1D ELSE -1D END, 'ring', {ring}))))")
+            r = _fresh("r")
+            moments = (
+                f"transform({rings}, {r} -> named_struct('sign', {r}.sign, "
+                f"'a2', {_sum(_edges(f'{r}.ring', cross))}, "
+                f"'mx', {_sum(_edges(f'{r}.ring', lambda a, b: f'(({a}.x - {o}.x) + ({b}.x - {o}.x)) * {cross(a, b)}'))}, "
+                f"'my', {_sum(_edges(f'{r}.ring', lambda a, b: f'(({a}.y - {o}.y) + ({b}.y - {o}.y)) * {cross(a, b)}'))}))"
+            )
 
-def _crosses(px: Column, py: Column, a: Column, b: Column) -> Column:
-    """Even-odd ray test: does a ray from (px, py) towards +x cross edge a-b?
+            def totals(ms):
+                def agg(expr):
+                    return f"aggregate({ms}, 0D, ({acc}, {m}) -> {acc} + {expr})"
 
-    Written without division: the crossing lies right of the point exactly when
-    the cross product has the sign of the edge's vertical direction.
-    """
-    straddles = (a["y"] > py) != (b["y"] > py)
-    cross = (b["x"] - a["x"]) * (py - a["y"]) - (px - a["x"]) * (b["y"] - a["y"])
-    right = F.when(b["y"] > a["y"], cross > 0).otherwise(cross < 0)
-    return straddles & right
+                return (f"named_struct('w', {agg(f'{m}.sign * abs({m}.a2) / 2')}, "
+                        f"'mx', {agg(f'{m}.sign * {m}.mx * signum({m}.a2) / 6')}, "
+                        f"'my', {agg(f'{m}.sign * {m}.my * signum({m}.a2) / 6')})")
 
+            def result(t):
+                return (f"CASE WHEN {t}.w != 0 THEN named_struct('x', {t}.mx / {t}.w + {o}.x, "
+                        f"'y', {t}.my / {t}.w + {o}.y) END")
 
-def covers_point(geom, point) -> Column:
-    """True when the polygon contains or touches the point (boundaries match, holes do not).
+            return _let(_let(moments, totals), result)
 
-    A part holds the point when the ray crosses its rings (shell and holes
-    together) an odd number of times; a point on any ring edge always matches.
-    NULL geometry or point gives false.
-    """
-    g, p = _col(geom), _col(point)
-    px, py = p["x"], p["y"]
+        return _let(_origin_struct(g), with_origin)
 
-    def ring_crossings(ring):
-        return F.aggregate(
-            _edges(ring, lambda a, b: F.when(_crosses(px, py, a, b), 1).otherwise(0)),
-            F.lit(0),
-            lambda acc, v: acc + v,
-        )
+    return _let(geom, body)
 
-    def ring_touches(ring):
-        return F.exists(_edges(ring, lambda a, b: _on_segment(px, py, a, b)), lambda v: v)
 
-    def part_holds(part):
-        crossings = F.aggregate(part, F.lit(0), lambda acc, r: acc + ring_crossings(r))
-        return (F.pmod(crossings, F.lit(2)) == 1) | F.exists(part, ring_touches)
+def polygon_bbox_sql(geom: str) -> str:
+    def body(vs):
+        p = _fresh("p")
+        xs, ys = f"transform({vs}, {p} -> {p}.x)", f"transform({vs}, {p} -> {p}.y)"
+        return (f"CASE WHEN size({vs}) > 0 THEN named_struct('xmin', array_min({xs}), 'ymin', array_min({ys}), "
+                f"'xmax', array_max({xs}), 'ymax', array_max({ys})) END")
 
-    return F.coalesce(F.exists(g["parts"], part_holds), F.lit(False))
+    return _let(f"flatten(flatten(({geom}).parts))", body)
 
 
-# ---------------------------------------------------------------------------
-# Ring repair
-# ---------------------------------------------------------------------------
+def covers_point_sql(geom: str, point: str) -> str:
+    """Contains-or-touches test as SQL text (see :func:`covers_point`)."""
+    def body(g):
+        def with_point(pt):
+            part, ring, acc, e = _fresh("part"), _fresh("ring"), _fresh("acc"), _fresh("e")
 
+            def cross(a, b):
+                return f"(({b}.x - {a}.x) * ({pt}.y - {a}.y) - ({pt}.x - {a}.x) * ({b}.y - {a}.y))"
 
-def _repair_ring(ring: Column) -> Column:
-    """Drop consecutive repeated vertices, then close the ring."""
-    deduped = F.filter(ring, lambda p, i: (i == 0) | (p != F.element_at(ring, i)))
+            def crossing(a, b):
+                straddles = f"(({a}.y > {pt}.y) != ({b}.y > {pt}.y))"
+                right = f"(CASE WHEN {b}.y > {a}.y THEN {cross(a, b)} > 0 ELSE {cross(a, b)} < 0 END)"
+                return f"CASE WHEN {straddles} AND {right} THEN 1 ELSE 0 END"
 
-    def close(d):
-        first, last = F.element_at(d, 1), F.element_at(d, -1)
-        return F.when(
-            F.size(d) > 0,
-            F.when(last != first, F.concat(d, F.array(first))).otherwise(d),
-        ).otherwise(d)
+            def on_segment(a, b):
+                return (f"({cross(a, b)} = 0 AND {pt}.x >= least({a}.x, {b}.x) AND {pt}.x <= greatest({a}.x, {b}.x)"
+                        f" AND {pt}.y >= least({a}.y, {b}.y) AND {pt}.y <= greatest({a}.y, {b}.y))")
+
+            crossings = f"aggregate({part}, 0, ({acc}, {ring}) -> {acc} + {_sum(_edges(ring, crossing), '0')})"
+            touches = f"exists({part}, {ring} -> exists({_edges(ring, on_segment)}, {e} -> {e}))"
+            return f"exists({g}.parts, {part} -> pmod({crossings}, 2) = 1 OR {touches})"
+
+        return _let(point, with_point)
 
-    return let(deduped, close)
+    return f"coalesce({_let(geom, body)}, false)"
+
+
+# ---------------------------------------------------------------------------
+# Column functions
+# ---------------------------------------------------------------------------
 
 
-def _ring_ok(ring: Column) -> Column:
-    return F.size(F.array_distinct(ring)) >= 3
+def project_polygon(geom: str, proj: LambertConic = PA_SOUTH_FEET) -> Column:
+    """Project every vertex of a polygon; keeps ``kind``.  NULL stays NULL."""
+    return F.expr(project_polygon_sql(geom, proj))
 
 
-def repair_polygon(geom) -> Column:
-    """Close rings, drop repeated vertices and rings with under three distinct vertices.
+def repair_polygon(geom: str) -> Column:
+    """Close rings, drop consecutive repeated vertices and rings with under three distinct vertices.
 
     A part whose shell is dropped is dropped.  Self-crossing rings are kept and
     read by the even-odd rule.  NULL stays NULL.
     """
-    def body(g):
-        fixed = F.transform(g["parts"], lambda part: F.transform(part, _repair_ring))
-        kept = F.filter(
-            F.transform(
-                fixed,
-                lambda part: F.when(
-                    (F.size(part) > 0) & _ring_ok(F.element_at(part, 1)), F.filter(part, _ring_ok)
-                ),
-            ),
-            lambda part: part.isNotNull(),
-        )
-        return F.when(g.isNotNull(), F.struct(g["kind"].alias("kind"), kept.alias("parts")))
-
-    return let(_col(geom), body)
-
-
-def repaired_flag(geom, repaired) -> Column:
-    """True when repair changed a non-NULL geometry."""
-    g, r = _col(geom), _col(repaired)
+    return F.expr(repair_polygon_sql(geom))
+
+
+def polygon_area(geom: str) -> Column:
+    """Planar area: per part, |shell| minus |holes|; parts added.  NULL or empty gives 0.
+
+    Coordinates are taken relative to the first vertex so large projected
+    coordinates do not lose precision in the shoelace sums.
+    """
+    return F.expr(polygon_area_sql(geom))
+
+
+def polygon_centroid(geom: str) -> Column:
+    """Area-weighted centroid ``struct<x, y>`` with holes subtracted and parts weighted by area."""
+    return F.expr(polygon_centroid_sql(geom))
+
+
+def polygon_bbox(geom: str) -> Column:
+    """``struct<xmin, ymin, xmax, ymax>`` over all vertices; NULL for NULL or empty geometry."""
+    return F.expr(polygon_bbox_sql(geom))
+
+
+def covers_point(geom: str, point: str) -> Column:
+    """True when the polygon contains or touches the point (boundaries match, holes do not).
+
+    A part holds the point when a ray from it crosses the part's rings (shell
+    and holes together) an odd number of times, tested without division; a
+    point on any ring edge always matches.  NULL geometry or point gives false.
+    """
+    return F.expr(covers_point_sql(geom, point))
+
+
+def repaired_flag(geom: str, repaired: str) -> Column:
+    """True when repair changed a non-NULL geometry (both arguments are column names)."""
+    g, r = F.col(geom), F.col(repaired)
     return F.when(g.isNull(), F.lit(False)).otherwise(~(g["parts"] == r["parts"]))

@@ -204,7 +204,7 @@ def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str
 
 def _with_bbox(polygons: DataFrame, geom: str) -> DataFrame:
     bb = "__bbox"
-    return polygons.withColumn(bb, polygon_bbox(F.col(geom))).where(F.col(bb).isNotNull())
+    return polygons.withColumn(bb, polygon_bbox(f"`{geom}`")).where(F.col(bb).isNotNull())
 
 
 def _cell_count(c: float) -> Column:
@@ -228,7 +228,7 @@ def polygon_cells(polygons: DataFrame, geom: str, cell_size: float) -> DataFrame
 
 def default_cell_size(polygons: DataFrame, geom: str) -> float:
     """A grid cell about the size of a typical polygon: the approximate median bounding-box side."""
-    bb = polygon_bbox(F.col(geom))
+    bb = polygon_bbox(f"`{geom}`")
     side = F.greatest(bb["xmax"] - bb["xmin"], bb["ymax"] - bb["ymin"])
     row = polygons.agg(F.percentile_approx(side, 0.5, 1000).alias("s")).first()
     size = row["s"] if row is not None else None
@@ -265,7 +265,7 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
     bb = F.col("__bbox")
     residual = (
         (p["x"] >= bb["xmin"]) & (p["x"] <= bb["xmax"]) & (p["y"] >= bb["ymin"]) & (p["y"] <= bb["ymax"])
-        & covers_point(F.col(g), p)
+        & covers_point(f"`{g}`", f"`{point}`")
     )
     out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes, hot_cell_rows)
     return out.drop(g, "__bbox")

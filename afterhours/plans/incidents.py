@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from afterhours import presets
 from afterhours.functions import temporal as tm
-from afterhours.functions.geometry import project_point, project_polygon, repair_polygon
+from afterhours.functions.geometry import project_point, project_polygon, repair_polygon_sql
 from afterhours.functions.missing import if_else
 from afterhours.operators.spatial import point_in_polygon_join, proximity_flag, within_distance_join
 from afterhours.sources.tables import Tables
@@ -120,7 +120,7 @@ def select_night_licenses(licenses: DataFrame, types: Sequence[str] = presets.NI
 
 def corridors_in_feet(corridors: DataFrame) -> DataFrame:
     """Corridor polygons with closed rings, projected to state-plane feet."""
-    return corridors.select("objectid", "name", project_polygon(repair_polygon(F.col("geometry"))).alias("geometry"))
+    return corridors.select("objectid", "name", project_polygon(repair_polygon_sql("geometry")).alias("geometry"))
 
 
 def valid_on(date_col: Column, issued: Column, expires: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from afterhours import presets
 from afterhours.functions.geometry import (polygon_area, polygon_bbox, polygon_centroid, project_point,
-                                           project_polygon, repair_polygon, repaired_flag)
+                                           project_polygon_sql, repair_polygon, repair_polygon_sql, repaired_flag)
 from afterhours.operators.relational import null_safe_join, running_sum, share_of_total
 from afterhours.operators.spatial import point_in_polygon_join
 from afterhours.sources.tables import Tables
@@ -39,10 +39,10 @@ def classify_zones(zones: DataFrame) -> DataFrame:
 
 def repair_zones(zones: DataFrame) -> DataFrame:
     """Zones with repaired rings and a ``repaired`` flag."""
-    fixed = repair_polygon(F.col("geometry"))
-    return zones.select(
-        "objectid", "long_code", "zoninggroup", fixed.alias("geometry"),
-        repaired_flag(F.col("geometry"), fixed).alias("repaired"),
+    fixed = zones.withColumn("__fixed", repair_polygon("geometry"))
+    return fixed.select(
+        "objectid", "long_code", "zoninggroup", F.col("__fixed").alias("geometry"),
+        repaired_flag("geometry", "__fixed").alias("repaired"),
     )
 
 
@@ -101,7 +101,7 @@ def zone_parcel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_area_share(spark: SparkSession, data_dir: str, group_word: str = "Commercial") -> DataFrame:
     """Commercial zoning area (state-plane square feet) per class and its share of the total."""
     z = classify_zones(Tables(spark, data_dir).zones).where(F.col("zoninggroup").contains(group_word))
-    area = polygon_area(project_polygon(repair_polygon(F.col("geometry"))))
+    area = polygon_area(project_polygon_sql(repair_polygon_sql("geometry")))
     sums = z.groupBy("assembly_allowed").agg(F.sum(area).alias("sum_area"))
     return share_of_total(sums, "sum_area", "pct", digits=2)
 
@@ -120,7 +120,7 @@ def zone_eligible_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_polygon_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planar area of each repaired zoning polygon in state-plane square feet."""
     z = Tables(spark, data_dir).zones
-    area = polygon_area(project_polygon(repair_polygon(F.col("geometry"))))
+    area = polygon_area(project_polygon_sql(repair_polygon_sql("geometry")))
     return z.select("objectid", "long_code", area.alias("area_sqft"))
 
 
@@ -129,7 +129,7 @@ def district_centroids(spark: SparkSession, data_dir: str, districts: Sequence[i
     d = Tables(spark, data_dir).districts
     if districts is not None:
         d = d.where(F.col("district").isin(list(districts)))
-    c = polygon_centroid(repair_polygon(F.col("geometry")))
+    c = polygon_centroid(repair_polygon_sql("geometry"))
     return d.select("district", "name", c["x"].alias("cx"), c["y"].alias("cy"))
 
 
@@ -139,7 +139,7 @@ METRES_PER_DEGREE = 111320.0
 def layer_extent(spark: SparkSession, data_dir: str, layer: str = "districts", margin_m: float = 0.0) -> DataFrame:
     """Bounding box of a polygon layer, grown on each side by ``margin_m`` metres."""
     df = getattr(Tables(spark, data_dir), layer)
-    bb = polygon_bbox(F.col("geometry"))
+    bb = polygon_bbox("geometry")
     box = df.select(bb.alias("b")).agg(
         F.min("b.xmin").alias("xmin"), F.min("b.ymin").alias("ymin"),
         F.max("b.xmax").alias("xmax"), F.max("b.ymax").alias("ymax"))
@@ -210,7 +210,7 @@ def license_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active assembly licences per council district polygon they fall in (NULL for none)."""
     t = Tables(spark, data_dir)
     lic = active_assembly(t.licenses).where(F.col("geometry").isNotNull())
-    d = t.districts.select("district", repair_polygon(F.col("geometry")).alias("geometry"))
+    d = t.districts.select("district", repair_polygon("geometry").alias("geometry"))
     m = point_in_polygon_join(_points(lic), d, how="left", point="__pt", polygon_columns=["district"],
                               polygon_prefix="d_")
     return m.groupBy(F.col("d_district").alias("district")).agg(F.count(F.lit(1)).alias("n"))

@@ -106,8 +106,8 @@ def test_ring_repair_closes_drops_and_flags(spark):
         ({"kind": "MultiPolygon", "parts": [[degenerate], [clean]]},),
         (None,),
     ], POLY)
-    fixed = G.repair_polygon("g")
-    rows = df.select(fixed.alias("r"), G.repaired_flag("g", fixed).alias("f")).collect()
+    fixed = df.withColumn("r", G.repair_polygon("g"))
+    rows = fixed.select("r", G.repaired_flag("g", "r").alias("f")).collect()
     shell = [(p.x, p.y) for p in rows[0].r.parts[0][0]]
     assert shell == [(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)]
     assert len(rows[0].r.parts[0]) == 1 and rows[0].f is True
