@@ -82,9 +82,10 @@ def _since_march_2020(year: Column, month: Column) -> Column:
     return ((year == 2020) & (month >= 3)) | (year > 2020)
 
 
-def wage_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One inflation-adjusted (2023 dollars) wage-tax row per fiscal year, quarter and sector."""
-    return prepare_wage(Tables(spark, data_dir).wage_tax)
+def wage_prepare(spark: SparkSession, data_dir: str,
+                 factors: Mapping[int, float] = presets.WAGE_FACTORS_2023) -> DataFrame:
+    """One inflation-adjusted wage-tax row per fiscal year, quarter and sector (2023 dollars by default)."""
+    return prepare_wage(Tables(spark, data_dir).wage_tax, factors)
 
 
 def wage_series(spark: SparkSession, data_dir: str,
@@ -161,10 +162,6 @@ def prepare_amusement(collections: DataFrame, name: str = "amusement",
     )
 
 
-def _month_level(month: Column) -> Column:
-    return month
-
-
 def fit_amusement_trend(prepared: DataFrame, before_year: int = 2020) -> OlsModel:
     """total ~ factor(month) + year on rows before ``before_year``."""
     train = prepared.where((F.col("year") < before_year) & F.col("total").isNotNull())

@@ -2,8 +2,9 @@
 
 Jobs that persist intermediate tables or streaming state write them under the
 folder named by ``spark.checkpoint.dir``, which a cluster points at shared
-storage.  The setting is read from the session; only when it is unset (a local
-test run, for instance) does :func:`shared_dir` create a private folder.
+storage.  The setting is read from the session; only when it is unset in a
+local-mode session (a test run, for instance) is a private folder created.  On a
+cluster an unset setting is an error rather than a machine-local fallback.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder on shared storage before running this job")
+        # Local runs only: every task shares this machine's disk.
         root = tempfile.mkdtemp(prefix="afterhours-checkpoint-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
