@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterhours import presets
@@ -339,8 +339,6 @@ def corridor_ranking(spark: SparkSession, data_dir: str, year: int = 2023) -> Da
     """
     t = Tables(spark, data_dir)
     counts = corridor_year_counts(t.incidents, t.corridors).where(F.col("year") == year)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("n").desc(), F.col("name").asc())
     return counts.select(F.row_number().over(w).cast("int").alias("position"), "name", "year", "n")
 
