@@ -119,3 +119,18 @@ def test_trip_stream_counts_every_row(spark, sf001):
     raw = spark.read.schema(SCHEMAS["bike_trips"]).parquet(os.path.join(sf001, "bike_trips.parquet"))
     parsed = raw.where(F.try_to_timestamp(F.col("start_time"), F.lit("M/d/yyyy H:mm")).isNotNull())
     assert streamed.agg(F.sum("n")).first()[0] == parsed.count()
+
+
+def test_stream_dedups_across_batches(spark, sf001):
+    # The incident table re-landed as three files whose rows overlap, read one file per batch.
+    folder = tempfile.mkdtemp(prefix="stream-input-")
+    src = spark.read.schema(SCHEMAS["incidents"]).parquet(os.path.join(sf001, "incidents.parquet"))
+    table = os.path.join(folder, "incidents.parquet")
+    parts = [src.where(F.col("objectid") % 3 == k) for k in range(3)]
+    overlap = src.where(F.col("objectid") % 5 == 0)
+    for i, part in enumerate(parts):
+        (part.unionByName(overlap) if i else part).coalesce(1).write.mode("append").parquet(table)
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-"), "night")
+    streamed = streams.night_firearm_stream_by_month(spark, folder, out_dir=out, max_files_per_trigger=1)
+    batch = incidents.firearm_by_day_part(spark, sf001).where("after_six = '6PM - 6AM'").select("date", "n")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
