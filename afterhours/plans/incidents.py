@@ -249,6 +249,11 @@ def firearm_by_hour(spark: SparkSession, data_dir: str, min_year: int | None = 2
     return inc.groupBy("hour", "dotw").agg(F.count(F.lit(1)).alias("n"))
 
 
+def firearm_by_hour_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firearm incidents by hour and weekday over every year of the table."""
+    return firearm_by_hour(spark, data_dir, min_year=None)
+
+
 def _proximity_profile(spark, data_dir, labels, min_year, night_only, keys):
     t = Tables(spark, data_dir)
     inc = prepare_incidents(t.incidents, keep=labels, night_only=night_only)

@@ -134,6 +134,9 @@ FIREARM_BY_HOUR = f"""WITH {PREPARED_INCIDENTS_CTE}
 SELECT hour, dotw, count(*) AS n FROM prep
 WHERE text_general_code IN ({_FIREARM}) AND year > 2020 GROUP BY ALL"""
 
+FIREARM_BY_HOUR_ALL_YEARS = f"""WITH {PREPARED_INCIDENTS_CTE}
+SELECT hour, dotw, count(*) AS n FROM prep WHERE text_general_code IN ({_FIREARM}) GROUP BY ALL"""
+
 
 def _proximity_sql(labels: str, extra: str, keys: str) -> str:
     return f"""WITH {PREPARED_INCIDENTS_CTE},
@@ -281,19 +284,19 @@ LICENSES_BY_ZONE_CLASS = f"""WITH {_SAOL_ZONES_CTE},
 k AS (SELECT assembly_allowed, count(*) AS n_licenses FROM status GROUP BY ALL)
 SELECT *, round(100.0 * n_licenses / sum(n_licenses) OVER (), 2) AS pct FROM k"""
 
-LICENSE_OPENINGS = f"""SELECT CAST(year(initialissuedate) AS INTEGER) AS year_opened, count(*) AS n FROM licenses
-WHERE licensetype = '{presets.ASSEMBLY_LICENSE}' GROUP BY ALL"""
+def _openings_sql(licensetype: str) -> str:
+    return f"""SELECT CAST(year(initialissuedate) AS INTEGER) AS year_opened, count(*) AS n FROM licenses
+WHERE licensetype = '{licensetype}' GROUP BY ALL"""
 
-LICENSE_CLOSURES = f"""SELECT CAST(year(expirationdate) AS INTEGER) AS year_closed, count(*) AS n FROM licenses
-WHERE licensetype = '{presets.ASSEMBLY_LICENSE}' AND licensestatus <> 'Active' GROUP BY ALL"""
 
-LICENSE_FLOWS = f"""SELECT * FROM (
-  SELECT year_opened AS year, 'Activated' AS action, n FROM ({LICENSE_OPENINGS})
-  UNION ALL
-  SELECT year_closed, 'Expired', n FROM ({LICENSE_CLOSURES})
-) WHERE year BETWEEN 2007 AND 2021"""
+def _closures_sql(licensetype: str) -> str:
+    return f"""SELECT CAST(year(expirationdate) AS INTEGER) AS year_closed, count(*) AS n FROM licenses
+WHERE licensetype = '{licensetype}' AND licensestatus <> 'Active' GROUP BY ALL"""
+
 
-LICENSE_STOCK = f"""WITH o AS ({LICENSE_OPENINGS}), c AS ({LICENSE_CLOSURES}),
+def _stock_sql(licensetype: str, first: int, last: int | None) -> str:
+    upper = f" AND year <= {last}" if last is not None else ""
+    return f"""WITH o AS ({_openings_sql(licensetype)}), c AS ({_closures_sql(licensetype)}),
 flows AS (
   SELECT coalesce(c.year_closed, o.year_opened) AS year, coalesce(c.n, 0) AS inactivated, o.n AS activated
   FROM c FULL JOIN o ON c.year_closed IS NOT DISTINCT FROM o.year_opened
@@ -305,9 +308,24 @@ s AS (
   FROM flows
   WINDOW w AS (ORDER BY year ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
-SELECT '{presets.ASSEMBLY_LICENSE}' AS licensetype, year, inactivated, activated, yearly_net,
+SELECT '{licensetype}' AS licensetype, year, inactivated, activated, yearly_net,
        CAST(active_licenses AS BIGINT) AS active_licenses
-FROM s WHERE year BETWEEN 2010 AND 2022"""
+FROM s WHERE year >= {first}{upper}"""
+
+
+LICENSE_OPENINGS = _openings_sql(presets.ASSEMBLY_LICENSE)
+RESTAURANT_OPENINGS = _openings_sql(presets.RESTAURANT_LICENSE)
+LICENSE_CLOSURES = _closures_sql(presets.ASSEMBLY_LICENSE)
+
+LICENSE_FLOWS = f"""SELECT * FROM (
+  SELECT year_opened AS year, 'Activated' AS action, n FROM ({LICENSE_OPENINGS})
+  UNION ALL
+  SELECT year_closed, 'Expired', n FROM ({LICENSE_CLOSURES})
+) WHERE year BETWEEN 2007 AND 2021"""
+
+LICENSE_STOCK = _stock_sql(presets.ASSEMBLY_LICENSE, 2010, 2022)
+AMUSEMENT_STOCK = _stock_sql(presets.AMUSEMENT_LICENSE, 2008, None)
+RESTAURANT_STOCK = _stock_sql(presets.RESTAURANT_LICENSE, 2008, None)
 
 # ---------------------------------------------------------------------------
 # Tax receipts
@@ -319,18 +337,26 @@ def _factor(year: str, factors: dict) -> str:
     return f"(CASE {year} {cases} END)"
 
 
-WAGE_PREPARED = f"""SELECT fiscal_year, fiscal_quarter, sector, date,
+def _wage_prepared_sql(factors: dict) -> str:
+    return f"""SELECT fiscal_year, fiscal_quarter, sector, date,
        CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
-       total * {_factor('year(d)', presets.WAGE_FACTORS_2023)} AS total
+       total * {_factor('year(d)', factors)} AS total
 FROM (
   SELECT *, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS d FROM wage_tax
   QUALIFY row_number() OVER (PARTITION BY fiscal_year, fiscal_quarter, sector
                              ORDER BY CAST(try_strptime(date, '%Y-%m-%d') AS DATE) DESC NULLS LAST, rowid) = 1
 )"""
 
-WAGE_SERIES = f"""SELECT date, sector,
+
+def _wage_series_sql(factors: dict) -> str:
+    return f"""SELECT date, sector,
   round(CASE WHEN count(total) = count(*) THEN sum(total) END / 1e6, 2) AS millions
-FROM ({WAGE_PREPARED}) WHERE sector IN ({_quoted(presets.HOSPITALITY_SECTORS)}) GROUP BY ALL"""
+FROM ({_wage_prepared_sql(factors)}) WHERE sector IN ({_quoted(presets.HOSPITALITY_SECTORS)}) GROUP BY ALL"""
+
+
+WAGE_PREPARED = _wage_prepared_sql(presets.WAGE_FACTORS_2023)
+WAGE_SERIES = _wage_series_sql(presets.WAGE_FACTORS_2023)
+WAGE_SERIES_2021_DOLLARS = _wage_series_sql(presets.WAGE_FACTORS_2021)
 
 AMUSEMENT_PREPARED = f"""SELECT rowid, date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        total * {_factor('year(d)', presets.AMUSEMENT_FACTORS_2023)} AS total

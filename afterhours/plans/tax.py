@@ -89,12 +89,18 @@ def wage_prepare(spark: SparkSession, data_dir: str,
 
 
 def wage_series(spark: SparkSession, data_dir: str,
-                sectors: Sequence[str] = presets.HOSPITALITY_SECTORS) -> DataFrame:
+                sectors: Sequence[str] = presets.HOSPITALITY_SECTORS,
+                factors: Mapping[int, float] = presets.WAGE_FACTORS_2023) -> DataFrame:
     """Adjusted wage-tax millions per period for the hospitality sectors."""
-    prepared = prepare_wage(Tables(spark, data_dir).wage_tax).where(F.col("sector").isin(list(sectors)))
+    prepared = prepare_wage(Tables(spark, data_dir).wage_tax, factors).where(F.col("sector").isin(list(sectors)))
     return prepared.groupBy("date", "sector").agg(millions(strict_sum("total")).alias("millions"))
 
 
+def wage_series_2021_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitality wage-tax millions in 2021 dollars, with the earlier report's factors (2022 has none)."""
+    return wage_series(spark, data_dir, factors=presets.WAGE_FACTORS_2021)
+
+
 def wage_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the pre-2020 wage-tax trend (quarter, year and sector terms)."""
     model = fit_wage_trend(prepare_wage(Tables(spark, data_dir).wage_tax))

@@ -256,7 +256,7 @@ def license_flows(spark: SparkSession, data_dir: str, first_year: int = 2007, la
         F.col("year").cast("int").alias("year"), "action", "n")
 
 
-def stock_from(licenses: DataFrame, licensetypes: Sequence[str], first_year: int, last_year: int,
+def stock_from(licenses: DataFrame, licensetypes: Sequence[str], first_year: int | None, last_year: int | None,
                fill_openings: bool = False) -> DataFrame:
     frames = []
     for lt in licensetypes:
@@ -272,18 +272,37 @@ def stock_from(licenses: DataFrame, licensetypes: Sequence[str], first_year: int
     flows = flows.withColumn("yearly_net", F.col("activated") - F.col("inactivated"))
     stock = running_sum(flows, "yearly_net", [F.col("year").asc_nulls_last()], "active_licenses",
                         partition=["licensetype"])
-    stock = stock.where((F.col("year") >= first_year) & (F.col("year") <= last_year))
+    if first_year is not None:
+        stock = stock.where(F.col("year") >= first_year)
+    if last_year is not None:
+        stock = stock.where(F.col("year") <= last_year)
     return stock.select("licensetype", F.col("year").cast("int").alias("year"), "inactivated", "activated",
                         "yearly_net", F.col("active_licenses").cast("long").alias("active_licenses"))
 
 
 def license_stock(spark: SparkSession, data_dir: str, licensetype: str | Sequence[str] = presets.ASSEMBLY_LICENSE,
-                  first_year: int = 2010, last_year: int = 2022, fill_openings: bool = False) -> DataFrame:
+                  first_year: int | None = 2010, last_year: int | None = 2022,
+                  fill_openings: bool = False) -> DataFrame:
     """Running count of active licences per year (openings minus closures), per licence type."""
     types = [licensetype] if isinstance(licensetype, str) else list(licensetype)
     return stock_from(Tables(spark, data_dir).licenses, types, first_year, last_year, fill_openings)
 
 
+def amusement_stock(spark: SparkSession, data_dir: str, first_year: int | None = 2008) -> DataFrame:
+    """Running count of active amusement licences per year, from ``first_year`` on."""
+    return license_stock(spark, data_dir, presets.AMUSEMENT_LICENSE, first_year, None)
+
+
+def restaurant_stock(spark: SparkSession, data_dir: str, first_year: int | None = 2008) -> DataFrame:
+    """Running count of active permanent restaurant licences per year, from ``first_year`` on."""
+    return license_stock(spark, data_dir, presets.RESTAURANT_LICENSE, first_year, None)
+
+
+def restaurant_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permanent restaurant licences issued per calendar year."""
+    return openings(Tables(spark, data_dir).licenses, presets.RESTAURANT_LICENSE)
+
+
 def with_license_points(licenses: DataFrame) -> DataFrame:
     """Licence rows with lng, lat and state-plane feet taken from the point geometry."""
     g = F.col("geometry")

@@ -1,12 +1,16 @@
 """Streaming counts over incident and trip records.
 
-Each job reads its table folder as a file stream, keeps its running state in a
-checkpoint below the shared checkpoint folder (so a restarted job resumes
-where it stopped and never counts a file twice), and after every micro-batch
-replaces a small result table with the current counts.  No watermark is set:
-late reports (an incident filed months after it happened) still count in
-their own month.  Repeated incident records are recognised by their record
-id across batches through streaming deduplication state.
+Each job reads its table folder as a file stream and keeps its running state
+in a checkpoint below the shared checkpoint folder, so a restarted job
+resumes where it stopped and never counts a file twice.  Output is in update
+mode: every micro-batch appends only the groups whose counts changed, tagged
+with the batch id, to a result table partitioned by batch.  A batch retried
+after a failure overwrites its own partition, so output stays exactly-once,
+and no batch ever rewrites the whole result.  The current counts are the
+latest value per group (:func:`latest_counts`).  No watermark is set: late
+reports (an incident filed months after it happened) still count in their
+own month.  Repeated incident records are recognised by their record id
+across batches through streaming deduplication state.
 
 For large deployments set ``spark.sql.streaming.stateStore.providerClass`` to
 the RocksDB provider, which keeps deduplication state on local disk instead of
@@ -48,20 +52,26 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
 
 
 def _run_to_table(counts: DataFrame, out: str, checkpoint: str, query_name: str) -> None:
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     query = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .queryName(query_name)
-        .foreachBatch(replace)
+        .foreachBatch(append_changes)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def latest_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """Current count per group: the value written by the latest batch that changed it."""
+    changes = spark.read.parquet(out)
+    return changes.groupBy(*keys).agg(F.max_by("n", "batch_id").alias("n"))
+
+
 def night_firearm_counts(stream: DataFrame) -> DataFrame:
     """Running count of distinct night firearm incidents per month of dispatch date."""
     hour = tm.clock_hour(F.col("dispatch_time"))
@@ -87,7 +97,7 @@ def night_firearm_stream_by_month(spark: SparkSession, data_dir: str, out_dir: s
     out = out_dir or default_output(spark, data_dir, "night_firearm_by_month")
     counts = night_firearm_counts(_stream_table(spark, data_dir, "incidents", max_files_per_trigger))
     _run_to_table(counts, out, out + "_checkpoint", "night_firearm_by_month")
-    return spark.read.parquet(out).select("date", "n")
+    return latest_counts(spark, out, ["date"])
 
 
 def trip_stream_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -97,4 +107,4 @@ def trip_stream_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or default_output(spark, data_dir, "trips_by_hour_station")
     counts = trip_hour_counts(_stream_table(spark, data_dir, "bike_trips", max_files_per_trigger))
     _run_to_table(counts, out, out + "_checkpoint", "trips_by_hour_station")
-    return spark.read.parquet(out).select("interval60", "start_station", "n")
+    return latest_counts(spark, out, ["interval60", "start_station"])

@@ -16,6 +16,7 @@ CASES = {
     "firearm_by_type": (incidents.firearm_by_type, R.FIREARM_BY_TYPE),
     "firearm_by_day_part": (incidents.firearm_by_day_part, R.FIREARM_BY_DAY_PART),
     "firearm_by_hour": (incidents.firearm_by_hour, R.FIREARM_BY_HOUR),
+    "firearm_by_hour_all_years": (incidents.firearm_by_hour_all_years, R.FIREARM_BY_HOUR_ALL_YEARS),
     "serious_by_proximity": (incidents.serious_by_proximity, R.SERIOUS_BY_PROXIMITY),
     "firearm_by_proximity": (incidents.firearm_by_proximity, R.FIREARM_BY_PROXIMITY),
     "proximity_by_month": (incidents.proximity_by_month, R.PROXIMITY_BY_MONTH),
@@ -37,8 +38,12 @@ CASES = {
     "license_closures": (zoning.license_closures, R.LICENSE_CLOSURES),
     "license_flows": (zoning.license_flows, R.LICENSE_FLOWS),
     "license_stock": (zoning.license_stock, R.LICENSE_STOCK),
+    "amusement_stock": (zoning.amusement_stock, R.AMUSEMENT_STOCK),
+    "restaurant_stock": (zoning.restaurant_stock, R.RESTAURANT_STOCK),
+    "restaurant_openings": (zoning.restaurant_openings, R.RESTAURANT_OPENINGS),
     "wage_prepare": (tax.wage_prepare, R.WAGE_PREPARED),
     "wage_series": (tax.wage_series, R.WAGE_SERIES),
+    "wage_series_2021_dollars": (tax.wage_series_2021_dollars, R.WAGE_SERIES_2021_DOLLARS),
     "amusement_prepare": (tax.amusement_prepare, R.AMUSEMENT_PREPARED),
     "amusement_series": (tax.amusement_series, R.AMUSEMENT_SERIES),
     "amusement_by_year": (tax.amusement_by_year, R.AMUSEMENT_BY_YEAR),
