@@ -43,14 +43,16 @@ def running_sum(df: DataFrame, value: str, order: Sequence[Column], out: str,
 def share_of_total(df: DataFrame, value: str, out: str, digits: int | None = 2) -> DataFrame:
     """Each row's percentage of the column total (the total includes every row).
 
-    Meant for aggregated tables: the total is computed by a global aggregate
-    and cross-joined back as a single broadcast row.
+    For aggregated tables whose rows are bounded by a small domain (zoning
+    classes and codes, say): the total is a window over the whole aggregate,
+    so the upstream work runs once and only the few aggregated rows meet in
+    one task.
     """
-    total = df.agg(F.sum(F.col(value)).alias("__total"))
-    pct = F.when(F.col("__total") != 0, F.lit(100.0) * F.col(value) / F.col("__total"))
+    total = F.sum(F.col(value)).over(Window.partitionBy())
+    pct = F.when(total != 0, F.lit(100.0) * F.col(value) / total)
     if digits is not None:
         pct = F.round(pct, digits)
-    return df.crossJoin(F.broadcast(total)).withColumn(out, pct).drop("__total")
+    return df.withColumn(out, pct)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -92,7 +92,7 @@ def test_spatial_plans_have_no_nested_loops_or_python(spark, sf001):
     from afterhours.plans import incidents, zoning
 
     for df in (incidents.near_venue_vs_citywide(spark, sf001), incidents.incident_license_pairs(spark, sf001),
-               incidents.serious_by_proximity(spark, sf001), zoning.license_zone_status(spark, sf001)):
+               incidents.serious_by_proximity(spark, sf001), zoning.licenses_by_zone_class(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in plan
