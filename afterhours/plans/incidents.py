@@ -60,32 +60,36 @@ def _raw_labels(keep: Sequence[str] | None, offences: Sequence[str], merges) ->
     return [o for o in offences if canon.get(o, o) in set(keep)]
 
 
+ALL_CARRIED = ("dc_key", "point_x", "point_y", "lng", "lat")
+COORDINATES = ("point_x", "point_y", "lng", "lat")
+
+
 def prepare_incidents(incidents: DataFrame, keep: Sequence[str] | None = None, night_only: bool = False,
                       offences: Sequence[str] = presets.VIOLENT_OFFENCES,
-                      merges=presets.OFFENCE_LABEL_MERGES) -> DataFrame:
+                      merges=presets.OFFENCE_LABEL_MERGES, carry: Sequence[str] = ALL_CARRIED) -> DataFrame:
     """Violent incidents, counted once, with merged labels and calendar and day-part fields.
 
     ``keep`` further restricts to merged labels (the firearm set, say) and
     ``night_only`` to night hours; both are applied before deduplication, which
-    is sound because repeats are identical rows.
+    is sound because repeats are identical rows.  ``carry`` names the raw
+    columns kept besides the id, label and dispatch fields: deduplication
+    groups on every carried column, so counting jobs carry none and the
+    shuffle moves only what they use.
     """
     hour = tm.clock_hour(F.col("dispatch_time"))
     rows = incidents.where(F.col("text_general_code").isin(_raw_labels(keep, offences, merges)))
     if night_only:
         rows = rows.where(tm.is_night_hour(hour))
-    rows = rows.select(
-        "objectid", "dc_key", "text_general_code", "dispatch_date", "dispatch_time",
-        "point_x", "point_y", "lng", "lat",
-    ).distinct()
+    rows = rows.select("objectid", "text_general_code", "dispatch_date", "dispatch_time", *carry).distinct()
     hour = tm.clock_hour(F.col("dispatch_time"))
     d = tm.parse_date(F.col("dispatch_date"))
     return rows.select(
-        "objectid", "dc_key",
+        "objectid", *(["dc_key"] if "dc_key" in carry else []),
         merged_label(F.col("text_general_code"), merges).alias("text_general_code"),
         d.alias("dispatch_date"),
         F.year(d).alias("year"), F.month(d).alias("month"), tm.week_of_year(d).alias("week"),
         tm.weekday_label(d).alias("dotw"), hour.alias("hour"), tm.day_part(hour).alias("after_six"),
-        "point_x", "point_y", "lng", "lat",
+        *[c for c in COORDINATES if c in carry],
     )
 
 
@@ -161,7 +165,7 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
     licence has a legal name.  Every prepared incident is returned once, with
     ``near`` (boolean) and ``corridor_objectid`` of the chosen pair.
     """
-    prepared = prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=night_only)
+    prepared = prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=night_only, carry=COORDINATES)
     placed = usable_coordinates(prepared)
     p = project_point(F.col("lng"), F.col("lat"))
     pts = prepared.withColumn("x_ft", F.when(placed, p["x"])).withColumn("y_ft", F.when(placed, p["y"]))
@@ -196,7 +200,8 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
 
 def corridor_year_counts(incidents: DataFrame, corridors: DataFrame) -> DataFrame:
     """Night firearm incidents per (corridor name, year), counting each corridor an incident lies in."""
-    pts = place_incidents(prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=True))
+    pts = place_incidents(prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=True,
+                                            carry=COORDINATES))
     matched = corridor_matches(pts, corridors, how="inner")
     return matched.groupBy(F.col("corridor_name").alias("name"), "year").agg(F.count(F.lit(1)).alias("n"))
 
@@ -213,7 +218,8 @@ def incident_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared violent incidents with usable coordinates, in state-plane feet."""
-    return place_incidents(prepare_incidents(Tables(spark, data_dir).incidents)).select(*POINT_COLUMNS)
+    inc = prepare_incidents(Tables(spark, data_dir).incidents, carry=COORDINATES)
+    return place_incidents(inc).select(*POINT_COLUMNS)
 
 
 def night_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,27 +229,27 @@ def night_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violent_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violent incidents per year, month and day part."""
-    inc = prepare_incidents(Tables(spark, data_dir).incidents)
+    inc = prepare_incidents(Tables(spark, data_dir).incidents, carry=())
     return inc.groupBy("year", "month", "after_six").agg(F.count(F.lit(1)).alias("n"))
 
 
 def firearm_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly firearm incidents per offence label."""
-    inc = prepare_incidents(Tables(spark, data_dir).incidents, keep=presets.FIREARM_OFFENCES)
+    inc = prepare_incidents(Tables(spark, data_dir).incidents, keep=presets.FIREARM_OFFENCES, carry=())
     return inc.groupBy("text_general_code", tm.month_start("dispatch_date").alias("date")).agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def firearm_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly firearm incidents by day part."""
-    inc = prepare_incidents(Tables(spark, data_dir).incidents, keep=presets.FIREARM_OFFENCES)
+    inc = prepare_incidents(Tables(spark, data_dir).incidents, keep=presets.FIREARM_OFFENCES, carry=())
     return inc.groupBy("after_six", tm.month_start("dispatch_date").alias("date")).agg(
         F.count(F.lit(1)).alias("n"))
 
 
 def firearm_by_hour(spark: SparkSession, data_dir: str, min_year: int | None = 2020) -> DataFrame:
     """Firearm incidents by hour and weekday, for years after ``min_year`` (all years if None)."""
-    inc = prepare_incidents(Tables(spark, data_dir).incidents, keep=presets.FIREARM_OFFENCES)
+    inc = prepare_incidents(Tables(spark, data_dir).incidents, keep=presets.FIREARM_OFFENCES, carry=())
     if min_year is not None:
         inc = inc.where(F.col("year") > min_year)
     return inc.groupBy("hour", "dotw").agg(F.count(F.lit(1)).alias("n"))
@@ -256,7 +262,7 @@ def firearm_by_hour_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _proximity_profile(spark, data_dir, labels, min_year, night_only, keys):
     t = Tables(spark, data_dir)
-    inc = prepare_incidents(t.incidents, keep=labels, night_only=night_only)
+    inc = prepare_incidents(t.incidents, keep=labels, night_only=night_only, carry=COORDINATES)
     if min_year is not None:
         inc = inc.where(F.col("year") > min_year)
     flagged = by_proximity(place_incidents(inc), t.licenses)
@@ -278,7 +284,7 @@ def firearm_by_proximity(spark: SparkSession, data_dir: str, min_year: int = 202
 def proximity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly night firearm incidents by nearness to an active night venue, all years."""
     t = Tables(spark, data_dir)
-    inc = prepare_incidents(t.incidents, keep=presets.FIREARM_OFFENCES, night_only=True)
+    inc = prepare_incidents(t.incidents, keep=presets.FIREARM_OFFENCES, night_only=True, carry=COORDINATES)
     flagged = by_proximity(place_incidents(inc), t.licenses)
     return flagged.groupBy("proximity", tm.month_start("dispatch_date").alias("date")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -287,7 +293,8 @@ def proximity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def corridor_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly night firearm incidents inside and outside commercial corridors."""
     t = Tables(spark, data_dir)
-    pts = place_incidents(prepare_incidents(t.incidents, keep=presets.FIREARM_OFFENCES, night_only=True))
+    pts = place_incidents(prepare_incidents(t.incidents, keep=presets.FIREARM_OFFENCES, night_only=True,
+                                            carry=COORDINATES))
     matched = corridor_matches(pts, t.corridors, how="left")
     label = F.when(F.col("corridor_objectid").isNotNull(), F.lit("Inside Corridor")).otherwise(
         F.lit("Outside Corridor"))
@@ -393,7 +400,7 @@ def incident_license_pairs(spark: SparkSession, data_dir: str,
                            radius: float = presets.NEAR_VENUE_FEET) -> DataFrame:
     """Every placed violent incident with each night licence within ``radius`` ft, flagged by validity."""
     t = Tables(spark, data_dir)
-    pts = place_incidents(prepare_incidents(t.incidents))
+    pts = place_incidents(prepare_incidents(t.incidents, carry=COORDINATES))
     lic = select_night_licenses(t.licenses).where(F.col("x_ft").isNotNull())
     pairs = within_distance_join(
         pts, lic, radius, how="left",
@@ -410,6 +417,6 @@ def incident_license_pairs(spark: SparkSession, data_dir: str,
 def incident_corridor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every placed violent incident matched to each corridor containing or touching it."""
     t = Tables(spark, data_dir)
-    pts = place_incidents(prepare_incidents(t.incidents))
+    pts = place_incidents(prepare_incidents(t.incidents, carry=COORDINATES))
     matched = corridor_matches(pts, t.corridors, how="left")
     return matched.select("objectid", "year", "corridor_objectid", F.col("corridor_name").alias("name"))
