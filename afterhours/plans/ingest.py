@@ -26,11 +26,15 @@ from afterhours.sources.tables import SCHEMAS, Tables
 
 DEFAULT_INCIDENT_RANGES = (("2017-01-01", "2024-06-01"),)
 
+# Bumped whenever the layout of a landed table or stream output changes, so a
+# rerun never resumes a checkpoint or appends to a table written in an older layout.
+OUTPUT_LAYOUT = "2"
+
 
 def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stable output folder for a table landed from ``data_dir``, below the shared checkpoint folder."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return shared_dir(spark, "landed", tag, name)
+    return shared_dir(spark, "landed", f"layout{OUTPUT_LAYOUT}", tag, name)
 
 
 # ---------------------------------------------------------------------------

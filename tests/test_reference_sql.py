@@ -62,10 +62,8 @@ CASES = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, data_root, folder, name):
-    data_dir = os.path.join(data_root, folder) if folder != "odd" else os.path.join(
-        os.path.dirname(os.path.abspath(data_root)) if not os.path.isdir(os.path.join(data_root, "odd"))
-        else data_root, "odd")
+    data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
-        pytest.skip("no odd tables next to the scale folders")
+        pytest.skip(f"no {folder} tables in the test data folder")
     fn, sql = CASES[name]
     assert_same(fn(spark, data_dir), data_dir, sql)
