@@ -67,3 +67,18 @@ def test_matches_reference_sql(spark, data_root, folder, name):
         pytest.skip(f"no {folder} tables in the test data folder")
     fn, sql = CASES[name]
     assert_same(fn(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("name", ["incident_prepare", "near_venue_vs_citywide", "trips_by_hour",
+                                  "license_stock", "wage_prepare"])
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        fn, sql = CASES[name]
+        assert_same(fn(spark, data_dir), data_dir, sql)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
