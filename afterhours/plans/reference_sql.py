@@ -444,3 +444,63 @@ GROUP BY ALL"""
 
 NIGHT_TRIPS_BY_STATION = f"""SELECT start_station, start_lon, start_lat, {_MONTH_LABEL} AS month, count(*) AS n
 FROM ({TRIPS_PARSED}) WHERE hour(start_ts) >= 21 OR hour(start_ts) < 4 GROUP BY ALL"""
+
+# ---------------------------------------------------------------------------
+# Landing jobs, layers and nested series
+# ---------------------------------------------------------------------------
+
+INCIDENT_INGEST = """SELECT DISTINCT *, CAST(year(dispatch_date_time) AS INTEGER) AS year FROM incidents
+WHERE dispatch_date_time >= TIMESTAMP '2017-01-01' AND dispatch_date_time < TIMESTAMP '2024-06-01'"""
+
+LICENSE_INGEST = f"""SELECT objectid, licensenum, licensetype, licensestatus, legalname, business_name, address,
+       council_district, initialissuedate, expirationdate, geometry.x AS lng, geometry.y AS lat,
+       CASE WHEN geometry.x IS NOT NULL AND geometry.y IS NOT NULL THEN {_LX_FT} END AS x_ft,
+       CASE WHEN geometry.x IS NOT NULL AND geometry.y IS NOT NULL THEN {_LY_FT} END AS y_ft
+FROM licenses"""
+
+TRIP_PREPARE = f"""SELECT trip_id, start_ts, date_trunc('hour', start_ts) AS interval60,
+       date_trunc('hour', start_ts) + to_minutes(CAST(minute(start_ts) // 15 * 15 AS BIGINT)) AS interval15,
+       CAST((dayofyear(start_ts) - 1) // 7 + 1 AS INTEGER) AS week, {_DOTW.format(d="start_ts")} AS dotw,
+       CAST(hour(start_ts) AS INTEGER) AS hour, CAST(month(start_ts) AS INTEGER) AS month,
+       CAST(year(start_ts) AS INTEGER) AS year, start_station, start_lon, start_lat
+FROM ({TRIPS_PARSED})"""
+
+BY_RIGHT_SHARE_BY_YEAR = f"""WITH saol AS (
+  SELECT *, geometry.x AS px, geometry.y AS py, CAST(year(initialissuedate) AS INTEGER) AS year_issued
+  FROM licenses WHERE licensetype = '{presets.ASSEMBLY_LICENSE}'
+),
+{ZONE_EDGES_CTE},
+inside AS ({_point_in_edges('saol', 'z_edges', 'zone_objectid', 'px', 'py')}),
+by_right AS (
+  SELECT s.year_issued, count(*) AS n_licenses
+  FROM saol s JOIN inside i USING (objectid) JOIN zones z ON z.objectid = i.zone_objectid
+  WHERE z.long_code IN ({_quoted(presets.BY_RIGHT_CODES)}) GROUP BY ALL
+),
+totals AS (SELECT year_issued, count(*) AS total_licenses FROM saol GROUP BY ALL)
+SELECT b.year_issued, n_licenses, total_licenses, 100.0 * n_licenses / total_licenses AS pct
+FROM by_right b JOIN totals t ON b.year_issued IS NOT DISTINCT FROM t.year_issued"""
+
+LICENSE_DISTRICTS = f"""WITH saol AS (
+  SELECT objectid, geometry.x AS px, geometry.y AS py FROM licenses
+  WHERE licensetype = '{presets.ASSEMBLY_LICENSE}' AND licensestatus = 'Active' AND geometry IS NOT NULL
+),
+d_parts AS (SELECT district, unnest(geometry.parts) AS part, generate_subscripts(geometry.parts, 1) AS pidx
+            FROM districts),
+d_rings AS (SELECT district, pidx, unnest(part) AS ring, generate_subscripts(part, 1) AS ridx FROM d_parts),
+d_verts AS (SELECT district, pidx, ridx, len(ring) AS nv, generate_subscripts(ring, 1) AS vidx, unnest(ring) AS v
+            FROM d_rings),
+d_edges AS (
+  SELECT a.district, a.pidx, a.v.x AS ax, a.v.y AS ay, b.v.x AS bx, b.v.y AS by
+  FROM d_verts a JOIN d_verts b
+    ON a.district = b.district AND a.pidx = b.pidx AND a.ridx = b.ridx AND b.vidx = a.vidx % a.nv + 1
+),
+inside AS ({_point_in_edges('saol', 'd_edges', 'district', 'px', 'py')})
+SELECT i.district, count(*) AS n FROM saol s LEFT JOIN inside i USING (objectid) GROUP BY ALL"""
+
+LAYER_EXTENT = """WITH v AS (
+  SELECT unnest(flatten(flatten(geometry.parts))) AS p FROM districts WHERE geometry IS NOT NULL
+)
+SELECT min(p.x) AS xmin, min(p.y) AS ymin, max(p.x) AS xmax, max(p.y) AS ymax FROM v"""
+
+CORRIDOR_SERIES_NESTED = f"""SELECT name, list(struct_pack(year := year, n := n) ORDER BY year) AS series
+FROM ({CORRIDOR_YEAR_COUNTS}) WHERE year IS NOT NULL AND n > 0 GROUP BY name"""

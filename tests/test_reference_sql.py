@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from afterhours.plans import bikes, grants, incidents, reference_sql as R, tax, zoning
+from afterhours.plans import bikes, grants, incidents, ingest, reference_sql as R, tax, zoning
 
 from .compare import assert_same
 
@@ -54,6 +54,13 @@ CASES = {
     "grant_summary": (grants.grant_summary, R.GRANT_SUMMARY),
     "grant_directory": (grants.grant_directory, R.GRANT_DIRECTORY),
     "trips_by_week": (bikes.trips_by_week, R.TRIPS_BY_WEEK),
+    "incident_ingest": (ingest.incident_ingest, R.INCIDENT_INGEST),
+    "license_ingest": (ingest.license_ingest, R.LICENSE_INGEST),
+    "trip_prepare": (ingest.trip_prepare, R.TRIP_PREPARE),
+    "by_right_share_by_year": (zoning.by_right_share_by_year, R.BY_RIGHT_SHARE_BY_YEAR),
+    "license_districts": (zoning.license_districts, R.LICENSE_DISTRICTS),
+    "layer_extent": (zoning.layer_extent, R.LAYER_EXTENT),
+    "corridor_series_nested": (incidents.corridor_series_nested, R.CORRIDOR_SERIES_NESTED),
     "trips_by_hour": (bikes.trips_by_hour, R.TRIPS_BY_HOUR),
     "night_trips_by_station": (bikes.night_trips_by_station, R.NIGHT_TRIPS_BY_STATION),
 }
