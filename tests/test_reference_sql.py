@@ -6,6 +6,8 @@ import pytest
 
 from afterhours.plans import bikes, grants, incidents, ingest, reference_sql as R, tax, zoning
 
+from afterhours.streaming import counts as streams
+
 from .compare import assert_same
 
 CASES = {
@@ -61,6 +63,11 @@ CASES = {
     "license_districts": (zoning.license_districts, R.LICENSE_DISTRICTS),
     "layer_extent": (zoning.layer_extent, R.LAYER_EXTENT),
     "corridor_series_nested": (incidents.corridor_series_nested, R.CORRIDOR_SERIES_NESTED),
+    "night_firearm_stream_by_month": (streams.night_firearm_stream_by_month, R.NIGHT_FIREARM_STREAM_BY_MONTH),
+    "trip_stream_by_hour": (streams.trip_stream_by_hour, R.TRIP_STREAM_BY_HOUR),
+    "zone_eligible_layer": (zoning.zone_eligible_layer, R.ZONE_ELIGIBLE_LAYER),
+    "corridor_year_layer": (incidents.corridor_year_layer, R.CORRIDOR_YEAR_LAYER),
+    "corridor_year_matrix": (incidents.corridor_year_matrix, R.CORRIDOR_YEAR_MATRIX),
     "trips_by_hour": (bikes.trips_by_hour, R.TRIPS_BY_HOUR),
     "night_trips_by_station": (bikes.night_trips_by_station, R.NIGHT_TRIPS_BY_STATION),
 }
