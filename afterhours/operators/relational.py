@@ -70,20 +70,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def pivot_counts(df: DataFrame, row_keys: Sequence[str], column_key: str, values: Sequence,
-                 value: str, prefix: str = "", total: str | None = "total") -> DataFrame:
-    """Long counts to wide columns, one per listed value, zero-filled, with a row total."""
-    wide = df.groupBy(*row_keys).pivot(column_key, list(values)).agg(F.first(F.col(value)))
-    names = [str(v) for v in values]
-    out = wide.select(
-        *row_keys,
-        *[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias(f"{prefix}{n}") for n in names],
-    )
-    if total:
-        out = out.withColumn(total, sum((F.col(f"{prefix}{n}") for n in names), F.lit(0)).cast("long"))
-    return out
-
-
 def complete_bins(counts: DataFrame, group_keys: Sequence[str], bin_col: str, lo: int, hi: int,
                   n: str = "n") -> DataFrame:
     """Add the missing bins ``lo..hi`` of every group as zero counts.

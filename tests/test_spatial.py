@@ -6,7 +6,6 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from afterhours.functions.geometry import covers_point
 from afterhours.operators.spatial import point_in_polygon_join, proximity_flag, within_distance_join
@@ -113,4 +112,3 @@ def test_distance_is_exact(spark):
     r = within_distance_join(pts, sites, 5.0, point_x="x", point_y="y", site_x="x", site_y="y",
                              site_columns=["sid"]).first()
     assert math.isclose(r.distance_ft, 5.0)
-    assert F is not None
