@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from afterhours.functions.geometry import covers_point, polygon_bbox
 
 DEFAULT_HOT_CELL_ROWS = 2_000_000
+# Session setting that overrides the hot-cell threshold for every spatial join.
+HOT_CELL_ROWS_KEY = "afterhours.spatial.hotCellRows"
 
 _LX, _LY = "__cell_x", "__cell_y"
 _RX, _RY = "__site_cell_x", "__site_cell_y"
@@ -68,9 +70,15 @@ def _measured_bytes(df: DataFrame, copies: Column, polygon: str | None = None) -
     return int(row["b"])
 
 
+def _hot_rows(spark, value: int | None) -> int:
+    if value is not None:
+        return value
+    return int(spark.conf.get(HOT_CELL_ROWS_KEY, str(DEFAULT_HOT_CELL_ROWS)))
+
+
 def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
               right_bytes: int, broadcast_limit_bytes: int | None = None,
-              hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+              hot_cell_rows: int | None = None) -> DataFrame:
     """Join ``left`` (cell columns ``__cell_x/y``) to ``right`` (``__site_cell_x/y``) on the cell.
 
     ``residual`` is the exact predicate.  ``how`` is any of inner, left,
@@ -84,7 +92,7 @@ def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
     if limit > 0 and right_bytes <= limit:
         out = left.join(F.broadcast(right), on, how)
     else:
-        out = _salted_cell_join(left, right, residual, how, hot_cell_rows)
+        out = _salted_cell_join(left, right, residual, how, _hot_rows(spark, hot_cell_rows))
     return out.drop(_LX, _LY, _RX, _RY, "__salt", "__site_salt")
 
 
@@ -157,7 +165,7 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
                          distance_col: str | None = "distance_ft",
                          condition: Column | None = None,
                          broadcast_limit_bytes: int | None = None,
-                         hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+                         hot_cell_rows: int | None = None) -> DataFrame:
     """Pair each point with every site at planar distance <= ``radius`` (inclusive).
 
     Site columns are carried with ``site_prefix``.  For ``how='left'`` a point
@@ -187,7 +195,7 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
 def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str = "near",
                    point_x: str = "x_ft", point_y: str = "y_ft", site_x: str = "x_ft", site_y: str = "y_ft",
                    broadcast_limit_bytes: int | None = None,
-                   hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+                   hot_cell_rows: int | None = None) -> DataFrame:
     """Each point once, with ``flag`` true when any site lies within ``radius``.
 
     Points with a NULL coordinate are never near.  Implemented as the union of
@@ -240,7 +248,7 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
                           polygon_columns: list[str] | None = None, polygon_prefix: str = "poly_",
                           cell_size: float | None = None,
                           broadcast_limit_bytes: int | None = None,
-                          hot_cell_rows: int = DEFAULT_HOT_CELL_ROWS) -> DataFrame:
+                          hot_cell_rows: int | None = None) -> DataFrame:
     """Match each point to every polygon that contains or touches it (planar edges).
 
     Polygon columns are carried with ``polygon_prefix``; the polygon geometry
