@@ -358,6 +358,14 @@ WAGE_PREPARED = _wage_prepared_sql(presets.WAGE_FACTORS_2023)
 WAGE_SERIES = _wage_series_sql(presets.WAGE_FACTORS_2023)
 WAGE_SERIES_2021_DOLLARS = _wage_series_sql(presets.WAGE_FACTORS_2021)
 
+# Yearly hospitality wage-tax millions, one column per sector in name order.
+WAGE_BY_YEAR = f"""SELECT year,
+  {", ".join(f"max(m) FILTER (WHERE sector = '{s}') AS \"{s}\"" for s in sorted(presets.HOSPITALITY_SECTORS))}
+FROM (
+  SELECT year, sector, round(CASE WHEN count(total) = count(*) THEN sum(total) END / 1e6, 2) AS m
+  FROM ({WAGE_PREPARED}) WHERE sector IN ({_quoted(presets.HOSPITALITY_SECTORS)}) GROUP BY ALL
+) GROUP BY year"""
+
 AMUSEMENT_PREPARED = f"""SELECT rowid, date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        total * {_factor('year(d)', presets.AMUSEMENT_FACTORS_2023)} AS total
 FROM (SELECT *, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS d FROM tax_collections WHERE name = 'amusement')"""

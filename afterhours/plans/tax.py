@@ -96,6 +96,21 @@ def wage_series(spark: SparkSession, data_dir: str,
     return prepared.groupBy("date", "sector").agg(millions(strict_sum("total")).alias("millions"))
 
 
+def wage_by_year(spark: SparkSession, data_dir: str,
+                 sectors: Sequence[str] = presets.HOSPITALITY_SECTORS,
+                 factors: Mapping[int, float] = presets.WAGE_FACTORS_2023) -> DataFrame:
+    """Adjusted yearly wage-tax millions, one column per sector (sorted by name), for the report's table.
+
+    A (year, sector) cell is missing when the sector has no row that year or any of
+    its rows lacks an amount.  The sector values are given to the pivot, so Spark
+    needs no extra pass to find them, and the pivot runs on the already aggregated
+    (year, sector) rows.
+    """
+    prepared = prepare_wage(Tables(spark, data_dir).wage_tax, factors).where(F.col("sector").isin(list(sectors)))
+    per_sector = prepared.groupBy("year", "sector").agg(millions(strict_sum("total")).alias("millions"))
+    return per_sector.groupBy("year").pivot("sector", sorted(sectors)).agg(F.first("millions"))
+
+
 def wage_series_2021_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitality wage-tax millions in 2021 dollars, with the earlier report's factors (2022 has none)."""
     return wage_series(spark, data_dir, factors=presets.WAGE_FACTORS_2021)

@@ -46,6 +46,7 @@ CASES = {
     "wage_prepare": (tax.wage_prepare, R.WAGE_PREPARED),
     "wage_series": (tax.wage_series, R.WAGE_SERIES),
     "wage_series_2021_dollars": (tax.wage_series_2021_dollars, R.WAGE_SERIES_2021_DOLLARS),
+    "wage_by_year": (tax.wage_by_year, R.WAGE_BY_YEAR),
     "amusement_prepare": (tax.amusement_prepare, R.AMUSEMENT_PREPARED),
     "amusement_series": (tax.amusement_series, R.AMUSEMENT_SERIES),
     "amusement_by_year": (tax.amusement_by_year, R.AMUSEMENT_BY_YEAR),
