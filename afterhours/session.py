@@ -20,18 +20,22 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only if none is configured."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        master = spark.sparkContext.master or ""
+        # The setting is fixed once the session runs, so a folder chosen here
+        # is recorded as the context's checkpoint folder and found there next time.
+        chosen = sc.getCheckpointDir()
+        if chosen:
+            return chosen
+        master = sc.master or ""
         if not master.startswith("local"):
             raise ValueError(f"set {_CHECKPOINT_KEY} to a folder on shared storage before running this job")
         # Local runs only: every task shares this machine's disk.
-        root = tempfile.mkdtemp(prefix="afterhours-checkpoint-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="afterhours-checkpoint-"))
+        return sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

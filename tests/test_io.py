@@ -134,3 +134,44 @@ def test_stream_dedups_across_batches(spark, sf001):
     streamed = streams.night_firearm_stream_by_month(spark, folder, out_dir=out, max_files_per_trigger=1)
     batch = incidents.firearm_by_day_part(spark, sf001).where("after_six = '6PM - 6AM'").select("date", "n")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+class _StubContext:
+    """A SparkContext stand-in whose checkpoint setting is absent."""
+
+    def __init__(self, master):
+        self.master = master
+        self.folder = None
+
+    def getConf(self):
+        return {}
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = os.path.join(folder, "ctx")
+
+
+class _StubSession:
+    def __init__(self, master):
+        self.sparkContext = _StubContext(master)
+        self.conf = {}
+
+
+def test_checkpoint_root_without_setting_local_picks_one_folder_and_keeps_it():
+    from afterhours.session import checkpoint_root
+
+    s = _StubSession("local[2]")
+    first = checkpoint_root(s)
+    assert first and first == s.sparkContext.folder
+    assert checkpoint_root(s) == first
+
+
+def test_checkpoint_root_without_setting_on_a_cluster_is_an_error():
+    import pytest
+
+    from afterhours.session import checkpoint_root
+
+    with pytest.raises(ValueError):
+        checkpoint_root(_StubSession("yarn"))
