@@ -35,7 +35,11 @@ def strict_avg(c) -> Column:
 
 
 def strict_median(c) -> Column:
-    """Exact median (mean of the two middle values for an even count); NULL if any input is NULL."""
+    """Exact median (mean of the two middle values for an even count); NULL if any input is NULL.
+
+    Spark keeps the group's distinct values in one buffer for this, so it suits
+    bounded groups; for a whole large table use ``operators.ranks.exact_median``.
+    """
     return F.when(all_present(c), F.median(_col(c)))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterhours import presets
-from afterhours.functions.missing import strict_avg, strict_median, strict_sum
+from afterhours.functions.missing import all_present, strict_avg, strict_sum
+from afterhours.operators.ranks import exact_median
 from afterhours.sources.tables import Tables
 
 
@@ -38,11 +39,18 @@ def grant_points(spark: SparkSession, data_dir: str, city: str = "Philadelphia",
 
 
 def grant_summary(spark: SparkSession, data_dir: str, city: str = "Philadelphia", state: str = "PA") -> DataFrame:
-    """Count, total, mean and median of one city's grants (missing if any amount is missing)."""
-    g = in_city(Tables(spark, data_dir).grants, city, state)
+    """Count, total, mean and median of one city's grants (missing if any amount is missing).
+
+    The whole selection is one group, so the exact median is found by distributed
+    rank narrowing (:func:`afterhours.operators.ranks.exact_median`) rather than by
+    an aggregate that would hold every amount in one buffer.
+    """
+    g = in_city(Tables(spark, data_dir).grants, city, state).select("svog_amount")
+    complete = g.agg(all_present("svog_amount").alias("ok")).first()["ok"]
+    median = exact_median(g, "svog_amount") if complete else None
     return g.agg(
         F.count(F.lit(1)).alias("n"), strict_sum("svog_amount").alias("total"),
-        strict_avg("svog_amount").alias("mean"), strict_median("svog_amount").alias("median"))
+        strict_avg("svog_amount").alias("mean"), F.lit(median).cast("double").alias("median"))
 
 
 def grant_directory(spark: SparkSession, data_dir: str, search: str | None = None,

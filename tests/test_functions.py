@@ -126,3 +126,33 @@ def test_covers_point_edges_holes_and_parts(spark):
     got = [r.c for r in df.select(G.covers_point("g", "p").alias("c")).collect()]
     # in hole, inside, on shell edge, on vertex, outside, on hole edge, missing point
     assert got == [False, True, True, True, False, True, False]
+
+
+@pytest.mark.parametrize("values", [
+    [5.0],
+    [3.0, 1.0],
+    [2.0, 2.0, 2.0, 9.0],
+    [0.0, -1.5, 1e12, 7.25, 7.25, 3.0, -1e-9],
+])
+def test_exact_median_matches_sorting(spark, values):
+    from afterhours.operators.ranks import exact_median
+
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
+    s = sorted(values)
+    n = len(s)
+    assert exact_median(df, "v") == pytest.approx((s[(n - 1) // 2] + s[n // 2]) / 2)
+
+
+def test_rank_narrowing_over_many_rounds_matches_sorting(spark):
+    """Tiny fetch size and few buckets force several narrowing rounds, ties and a hot value included."""
+    import random
+
+    from afterhours.operators.ranks import values_at_ranks
+
+    rng = random.Random(7)
+    values = [rng.choice([rng.uniform(-1e6, 1e6), 42.0, 42.0, round(rng.gauss(0, 3), 2)]) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
+    ranks = [0, 1, 999, 1500, 1501, 2999]
+    got = values_at_ranks(df, "v", ranks, buckets=4, fetch_rows=16)
+    s = sorted(values)
+    assert got == {r: s[r] for r in ranks}
