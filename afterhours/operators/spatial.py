@@ -107,12 +107,14 @@ def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how:
         )
     )
     hot_l = F.broadcast(hot)
+    # The salt is a hash of the row itself, not of its position, so a task that is
+    # run again after a lost executor sends every row to the same salt as before.
     salted_left = (
         left.join(hot_l, (F.col(_LX) == F.col("__hot_x")) & (F.col(_LY) == F.col("__hot_y")), "left")
         .withColumn(
             "__salt",
             F.when(F.col("__ways").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("__ways")).cast("int")
+                F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("__ways")).cast("int")
             ),
         )
         .drop("__hot_x", "__hot_y", "__ways")
