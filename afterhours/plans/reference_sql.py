@@ -317,13 +317,22 @@ LICENSE_OPENINGS = _openings_sql(presets.ASSEMBLY_LICENSE)
 RESTAURANT_OPENINGS = _openings_sql(presets.RESTAURANT_LICENSE)
 LICENSE_CLOSURES = _closures_sql(presets.ASSEMBLY_LICENSE)
 
-LICENSE_FLOWS = f"""SELECT * FROM (
+
+
+def _flows_sql(first: int, last: int) -> str:
+    return f"""SELECT * FROM (
   SELECT year_opened AS year, 'Activated' AS action, n FROM ({LICENSE_OPENINGS})
   UNION ALL
   SELECT year_closed, 'Expired', n FROM ({LICENSE_CLOSURES})
-) WHERE year BETWEEN 2007 AND 2021"""
+) WHERE year BETWEEN {first} AND {last}"""
+
 
+LICENSE_FLOWS = _flows_sql(2007, 2021)
 LICENSE_STOCK = _stock_sql(presets.ASSEMBLY_LICENSE, 2010, 2022)
+# The later report's ranges: closures before 2025, flows 2007-2024, stock 2010-2024.
+LICENSE_CLOSURES_2024 = f"SELECT * FROM ({LICENSE_CLOSURES}) WHERE year_closed < 2025"
+LICENSE_FLOWS_2024 = _flows_sql(2007, 2024)
+LICENSE_STOCK_2024 = _stock_sql(presets.ASSEMBLY_LICENSE, 2010, 2024)
 AMUSEMENT_STOCK = _stock_sql(presets.AMUSEMENT_LICENSE, 2008, None)
 RESTAURANT_STOCK = _stock_sql(presets.RESTAURANT_LICENSE, 2008, None)
 

@@ -288,6 +288,21 @@ def license_stock(spark: SparkSession, data_dir: str, licensetype: str | Sequenc
     return stock_from(Tables(spark, data_dir).licenses, types, first_year, last_year, fill_openings)
 
 
+def license_closures_2024(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-active assembly licences per expiry year, years before 2025 only (the later report's chart)."""
+    return license_closures(spark, data_dir, before_year=2025)
+
+
+def license_flows_2024(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assembly licence openings and closures per year for 2007-2024 (the later report's range)."""
+    return license_flows(spark, data_dir, first_year=2007, last_year=2024)
+
+
+def license_stock_2024(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of active assembly licences for 2010-2024 (the later report's range)."""
+    return license_stock(spark, data_dir, first_year=2010, last_year=2024)
+
+
 def amusement_stock(spark: SparkSession, data_dir: str, first_year: int | None = 2008) -> DataFrame:
     """Running count of active amusement licences per year, from ``first_year`` on."""
     return license_stock(spark, data_dir, presets.AMUSEMENT_LICENSE, first_year, None)

@@ -40,6 +40,9 @@ CASES = {
     "license_closures": (zoning.license_closures, R.LICENSE_CLOSURES),
     "license_flows": (zoning.license_flows, R.LICENSE_FLOWS),
     "license_stock": (zoning.license_stock, R.LICENSE_STOCK),
+    "license_closures_2024": (zoning.license_closures_2024, R.LICENSE_CLOSURES_2024),
+    "license_flows_2024": (zoning.license_flows_2024, R.LICENSE_FLOWS_2024),
+    "license_stock_2024": (zoning.license_stock_2024, R.LICENSE_STOCK_2024),
     "amusement_stock": (zoning.amusement_stock, R.AMUSEMENT_STOCK),
     "restaurant_stock": (zoning.restaurant_stock, R.RESTAURANT_STOCK),
     "restaurant_openings": (zoning.restaurant_openings, R.RESTAURANT_OPENINGS),
