@@ -160,3 +160,46 @@ def test_by_right_share_and_district_counts(spark, data_root):
     active = spark.read.parquet(os.path.join(d, "licenses.parquet")).where(
         "licensetype = 'Special Assembly Occupancy' and licensestatus = 'Active' and geometry is not null").count()
     assert sum(r.n for r in districts) >= active
+
+
+def _repaired_parts(geometry):
+    """Ring repair by hand: drop consecutive repeats, close, drop rings under three distinct vertices."""
+    if geometry is None:
+        return None
+    parts = []
+    for part in geometry["parts"]:
+        rings = []
+        for ring in part:
+            pts = []
+            for v in ring:
+                p = (v["x"], v["y"])
+                if not pts or pts[-1] != p:
+                    pts.append(p)
+            if pts and pts[0] != pts[-1]:
+                pts.append(pts[0])
+            rings.append(pts if len(set(pts)) >= 3 else None)
+        if rings and rings[0] is not None:
+            parts.append([r for r in rings if r is not None])
+    return parts
+
+
+def test_zoning_ingest_against_hand_repair(spark, data_dir, tmp_path):
+    from afterhours.plans import ingest
+
+    raw = pd.read_parquet(os.path.join(data_dir, "zones.parquet"))
+    expected = {}
+    for row in raw.itertuples(index=False):
+        g = row.geometry
+        parts = _repaired_parts(g)
+        original = None if g is None else [[[(v["x"], v["y"]) for v in r] for r in p] for p in g["parts"]]
+        expected[row.objectid] = (row.long_code, parts, g is not None and parts != original)
+    got = ingest.zoning_ingest(spark, data_dir, out_dir=str(tmp_path / "zones")).collect()
+    assert len(got) == len(raw)
+    for r in got:
+        code, parts, repaired = expected[r.objectid]
+        assert r.long_code == code
+        assert r.repaired == repaired, r.objectid
+        if parts is None:
+            assert r.geometry is None
+        else:
+            assert [[[(v.x, v.y) for v in ring] for ring in part] for part in r.geometry.parts] == parts
