@@ -203,3 +203,56 @@ def test_zoning_ingest_against_hand_repair(spark, data_dir, tmp_path):
             assert r.geometry is None
         else:
             assert [[[(v.x, v.y) for v in ring] for ring in part] for part in r.geometry.parts] == parts
+
+
+def _ring_moments(ring):
+    """Signed area and first moments of a closed ring (shoelace)."""
+    a = mx = my = 0.0
+    for (x0, y0), (x1, y1) in zip(ring[:-1], ring[1:]):
+        cross = x0 * y1 - x1 * y0
+        a += cross / 2
+        mx += (x0 + x1) * cross / 6
+        my += (y0 + y1) * cross / 6
+    return a, mx, my
+
+
+def test_district_centroids_against_hand_moments(spark, data_dir):
+    raw = pd.read_parquet(os.path.join(data_dir, "districts.parquet"))
+    got = {r.district: r for r in zoning.district_centroids(spark, data_dir).collect()}
+    assert len(got) == len(raw)
+    for row in raw.itertuples(index=False):
+        area = mx = my = 0.0
+        for part in _repaired_parts(row.geometry):
+            for i, ring in enumerate(part):
+                a, x, y = _ring_moments(ring)
+                # |shell| adds, |hole| subtracts, whatever the ring orientation.
+                s = (1.0 if a >= 0 else -1.0) * (1.0 if i == 0 else -1.0)
+                area += s * a
+                mx += s * x
+                my += s * y
+        r = got[row.district]
+        assert r.name == row.name
+        assert r.cx == pytest.approx(mx / area, rel=1e-9)
+        assert r.cy == pytest.approx(my / area, rel=1e-9)
+
+
+def test_zone_area_share_against_hand_areas(spark, data_dir):
+    raw = pd.read_parquet(os.path.join(data_dir, "zones.parquet"))
+    by_right, special = {"CMX-4", "CMX-5", "CA-2", "ICMX"}, {"CMX-2", "CMX-2.5", "CMX-3", "IRMX"}
+    sums = {}
+    for row in raw.itertuples(index=False):
+        if "Commercial" not in row.zoninggroup:
+            continue
+        cls = "By-Right" if row.long_code in by_right else (
+            "Special Exception" if row.long_code in special else "Not Permitted")
+        area = 0.0
+        for part in _repaired_parts(row.geometry) or []:
+            feet = [[_lcc(x, y) for x, y in ring] for ring in part]
+            area += _shoelace(feet[0]) - sum(_shoelace(r) for r in feet[1:])
+        sums[cls] = sums.get(cls, 0.0) + area
+    total = sum(sums.values())
+    got = {r.assembly_allowed: r for r in zoning.zone_area_share(spark, data_dir).collect()}
+    assert set(got) == set(sums)
+    for cls, area in sums.items():
+        assert got[cls].sum_area == pytest.approx(area, rel=1e-9)
+        assert got[cls].pct == pytest.approx(round(100 * area / total, 2), abs=1e-9)
