@@ -522,11 +522,6 @@ SELECT min(p.x) AS xmin, min(p.y) AS ymin, max(p.x) AS xmax, max(p.y) AS ymax FR
 CORRIDOR_SERIES_NESTED = f"""SELECT name, list(struct_pack(year := year, n := n) ORDER BY year) AS series
 FROM ({CORRIDOR_YEAR_COUNTS}) WHERE year IS NOT NULL AND n > 0 GROUP BY name"""
 
-NIGHT_FIREARM_STREAM_BY_MONTH = f"""SELECT date, n FROM ({FIREARM_BY_DAY_PART}) WHERE after_six = '{presets.NIGHT_LABEL}'"""
-
-TRIP_STREAM_BY_HOUR = f"""SELECT date_trunc('hour', start_ts) AS interval60, start_station, count(*) AS n
-FROM ({TRIPS_PARSED}) WHERE start_ts IS NOT NULL GROUP BY ALL"""
-
 ZONE_ELIGIBLE_LAYER = f"""SELECT objectid,
   CASE WHEN long_code IN ({_quoted(presets.BY_RIGHT_CODES)}) THEN 'By-Right ' || long_code
        ELSE 'Spec Execpt ' || long_code END AS label,

@@ -7,6 +7,7 @@ import pytest
 from afterhours.plans import bikes, grants, incidents, ingest, reference_sql as R, tax, zoning
 
 from afterhours.streaming import counts as streams
+from afterhours.streaming import reference_sql as SR
 
 from .compare import assert_same
 
@@ -67,8 +68,8 @@ CASES = {
     "license_districts": (zoning.license_districts, R.LICENSE_DISTRICTS),
     "layer_extent": (zoning.layer_extent, R.LAYER_EXTENT),
     "corridor_series_nested": (incidents.corridor_series_nested, R.CORRIDOR_SERIES_NESTED),
-    "night_firearm_stream_by_month": (streams.night_firearm_stream_by_month, R.NIGHT_FIREARM_STREAM_BY_MONTH),
-    "trip_stream_by_hour": (streams.trip_stream_by_hour, R.TRIP_STREAM_BY_HOUR),
+    "night_firearm_stream_by_month": (streams.night_firearm_stream_by_month, SR.NIGHT_FIREARM_STREAM_BY_MONTH),
+    "trip_stream_by_hour": (streams.trip_stream_by_hour, SR.TRIP_STREAM_BY_HOUR),
     "zone_eligible_layer": (zoning.zone_eligible_layer, R.ZONE_ELIGIBLE_LAYER),
     "corridor_year_layer": (incidents.corridor_year_layer, R.CORRIDOR_YEAR_LAYER),
     "corridor_year_matrix": (incidents.corridor_year_matrix, R.CORRIDOR_YEAR_MATRIX),
