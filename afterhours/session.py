@@ -53,13 +53,20 @@ def tune_for_scale(spark: SparkSession) -> None:
     """Turn on adaptive execution and skew handling, unless the session already decided.
 
     Adaptive execution re-plans joins from measured shuffle sizes (a shuffle join
-    whose side turns out small becomes a broadcast join) and splits skewed
-    partitions.  Settings already present in the session are left alone.
+    whose side turns out small becomes a broadcast join), splits skewed
+    partitions and merges small ones.  Shuffles start with several partitions per
+    core of the cluster, so that even the largest input gives partitions that fit
+    in executor memory; adaptive execution then merges them down to the advisory
+    size where the data is smaller.  Settings already present in the session are
+    left alone.
     """
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(200, 4 * cores)),
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
