@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of each key group under an explicit ordering.
 
-    Uses ``min_by`` over a struct of the ordering columns: a hash aggregate
-    with map-side partial aggregation, so repeated rows are collapsed before the
-    shuffle and no group is ever sorted or materialised whole.  ``order`` holds
+    Uses ``min_by`` over a struct of the ordering columns: an aggregate with
+    map-side partial aggregation, so repeated rows are collapsed before the
+    shuffle and a group is never materialised whole.  Its buffer is a struct,
+    so Spark runs it as a sort aggregate; the analyses use it on small tables
+    and use fixed-width ``min``/``min_by`` where the rows are many.  ``order`` holds
     ascending sort expressions; wrap a column in ``-`` or use a descending key
     expression for the reverse.
     """
