@@ -198,11 +198,16 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
     )
 
 
-def corridor_year_counts(incidents: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Night firearm incidents per (corridor name, year), counting each corridor an incident lies in."""
+def night_firearm_in_corridors(incidents: DataFrame, corridors: DataFrame) -> DataFrame:
+    """One row per (night firearm incident, corridor containing it): the incident's fields and ``corridor_name``."""
     pts = place_incidents(prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=True,
                                             carry=COORDINATES))
-    matched = corridor_matches(pts, corridors, how="inner")
+    return corridor_matches(pts, corridors, how="inner")
+
+
+def corridor_year_counts(incidents: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Night firearm incidents per (corridor name, year), counting each corridor an incident lies in."""
+    matched = night_firearm_in_corridors(incidents, corridors)
     return matched.groupBy(F.col("corridor_name").alias("name"), "year").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -326,10 +331,10 @@ MATRIX_YEARS = tuple(range(2017, 2025))
 
 def corridor_matrix_from(incidents: DataFrame, corridors: DataFrame,
                          years: Sequence[int] = MATRIX_YEARS) -> DataFrame:
-    counts = corridor_year_counts(incidents, corridors).where(F.col("year").isNotNull())
-    wide = counts.groupBy("name").agg(*[
-        F.coalesce(F.sum(F.when(F.col("year") == y, F.col("n"))), F.lit(0)).cast("long").alias(f"y{y}")
-        for y in years
+    # One aggregate straight from the matched rows: a counter per year column.
+    matched = night_firearm_in_corridors(incidents, corridors)
+    wide = matched.groupBy(F.col("corridor_name").alias("name")).agg(*[
+        F.count_if(F.col("year") == y).cast("long").alias(f"y{y}") for y in years
     ])
     wide = wide.withColumn("total", sum((F.col(f"y{y}") for y in years), F.lit(0)).cast("long"))
     wide = wide.where(F.col("total") > 0)
