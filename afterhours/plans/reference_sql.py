@@ -375,15 +375,22 @@ FROM (
   FROM ({WAGE_PREPARED}) WHERE sector IN ({_quoted(presets.HOSPITALITY_SECTORS)}) GROUP BY ALL
 ) GROUP BY year"""
 
-AMUSEMENT_PREPARED = f"""SELECT rowid, date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
-       total * {_factor('year(d)', presets.AMUSEMENT_FACTORS_2023)} AS total
+def _amusement_prepared_sql(factors: dict) -> str:
+    return f"""SELECT rowid, date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       total * {_factor('year(d)', factors)} AS total
 FROM (SELECT *, CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS d FROM tax_collections WHERE name = 'amusement')"""
 
-AMUSEMENT_SERIES = f"""SELECT date, round(CASE WHEN count(total) = count(*) THEN sum(total) END / 1e6, 2) AS millions
-FROM ({AMUSEMENT_PREPARED}) GROUP BY ALL"""
 
-AMUSEMENT_BY_YEAR = f"""SELECT year, round(CASE WHEN count(total) = count(*) THEN sum(total) END / 1e6, 2) AS millions
-FROM ({AMUSEMENT_PREPARED}) GROUP BY ALL"""
+def _amusement_millions_sql(key: str, factors: dict) -> str:
+    return f"""SELECT {key}, round(CASE WHEN count(total) = count(*) THEN sum(total) END / 1e6, 2) AS millions
+FROM ({_amusement_prepared_sql(factors)}) GROUP BY ALL"""
+
+
+AMUSEMENT_PREPARED = _amusement_prepared_sql(presets.AMUSEMENT_FACTORS_2023)
+AMUSEMENT_SERIES = _amusement_millions_sql("date", presets.AMUSEMENT_FACTORS_2023)
+AMUSEMENT_BY_YEAR = _amusement_millions_sql("year", presets.AMUSEMENT_FACTORS_2023)
+AMUSEMENT_SERIES_2021_DOLLARS = _amusement_millions_sql("date", presets.AMUSEMENT_FACTORS_2021)
+AMUSEMENT_BY_YEAR_2021_DOLLARS = _amusement_millions_sql("year", presets.AMUSEMENT_FACTORS_2021)
 
 _WIDE = ("arts_entertainment_recreation", "hotels", "restaurants")
 

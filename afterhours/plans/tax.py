@@ -199,18 +199,30 @@ def amusement_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_amusement(Tables(spark, data_dir).tax_collections)
 
 
-def amusement_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly amusement-tax millions (2023 dollars)."""
-    rows = prepare_amusement(Tables(spark, data_dir).tax_collections)
+def amusement_series(spark: SparkSession, data_dir: str,
+                     factors: Mapping[int, float] = presets.AMUSEMENT_FACTORS_2023) -> DataFrame:
+    """Monthly amusement-tax millions (2023 dollars by default)."""
+    rows = prepare_amusement(Tables(spark, data_dir).tax_collections, factors=factors)
     return rows.groupBy("date").agg(millions(strict_sum("total")).alias("millions"))
 
 
-def amusement_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly amusement-tax millions (2023 dollars)."""
-    rows = prepare_amusement(Tables(spark, data_dir).tax_collections)
+def amusement_by_year(spark: SparkSession, data_dir: str,
+                      factors: Mapping[int, float] = presets.AMUSEMENT_FACTORS_2023) -> DataFrame:
+    """Yearly amusement-tax millions (2023 dollars by default)."""
+    rows = prepare_amusement(Tables(spark, data_dir).tax_collections, factors=factors)
     return rows.groupBy("year").agg(millions(strict_sum("total")).alias("millions"))
 
 
+def amusement_series_2021_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly amusement-tax millions in 2021 dollars, with the earlier report's factors (2023 on has none)."""
+    return amusement_series(spark, data_dir, factors=presets.AMUSEMENT_FACTORS_2021)
+
+
+def amusement_by_year_2021_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly amusement-tax millions in 2021 dollars, with the earlier report's factors (2023 on has none)."""
+    return amusement_by_year(spark, data_dir, factors=presets.AMUSEMENT_FACTORS_2021)
+
+
 def amusement_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the pre-2020 amusement-tax trend (month and year terms)."""
     return fit_amusement_trend(prepare_amusement(Tables(spark, data_dir).tax_collections)).summary(spark)

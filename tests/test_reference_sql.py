@@ -54,6 +54,8 @@ CASES = {
     "amusement_prepare": (tax.amusement_prepare, R.AMUSEMENT_PREPARED),
     "amusement_series": (tax.amusement_series, R.AMUSEMENT_SERIES),
     "amusement_by_year": (tax.amusement_by_year, R.AMUSEMENT_BY_YEAR),
+    "amusement_series_2021_dollars": (tax.amusement_series_2021_dollars, R.AMUSEMENT_SERIES_2021_DOLLARS),
+    "amusement_by_year_2021_dollars": (tax.amusement_by_year_2021_dollars, R.AMUSEMENT_BY_YEAR_2021_DOLLARS),
     "wide_tax_series": (tax.wide_tax_series, R.WIDE_TAX_SERIES),
     "wide_tax_by_year": (tax.wide_tax_by_year, R.WIDE_TAX_BY_YEAR),
     "period_comparison": (tax.period_comparison, R.PERIOD_COMPARISON),
