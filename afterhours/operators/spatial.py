@@ -9,8 +9,8 @@ cells and join on the cell, then apply the exact test as the join residual:
   pair within the radius meets in exactly one cell and appears once.
 * :func:`point_in_polygon_join` copies each polygon into the cells its
   bounding box covers and tests "contains or touches" exactly.
-* :func:`proximity_flag` answers "is any site within r?" with a semi join and
-  an anti join, so each point appears exactly once without a group-by.
+* :func:`proximity_flag` answers "is any site within r?" with one existence
+  join (an EXISTS subquery), so each point appears exactly once without a group-by.
 
 Physical strategy.  The cell-side table (sites or polygon cells) is measured
 first; when its estimated size is under a limit it is broadcast and the big
@@ -98,6 +98,16 @@ def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
 
 def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
                       hot_cell_rows: int) -> DataFrame:
+    salted_left, salted_right = _salted_sides(left, right, hot_cell_rows)
+    on = (
+        (F.col(_LX) == F.col(_RX)) & (F.col(_LY) == F.col(_RY))
+        & (F.col("__salt") == F.col("__site_salt")) & residual
+    )
+    return salted_left.join(salted_right, on, how)
+
+
+def _salted_sides(left: DataFrame, right: DataFrame, hot_cell_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Spread the points of hot cells over ``__salt`` values and copy their cell-side rows to each salt."""
     hot = (
         left.groupBy(_LX, _LY).count()
         .where(F.col("count") > hot_cell_rows)
@@ -124,11 +134,7 @@ def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how:
         .withColumn("__site_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__ways"), F.lit(1)) - 1)))
         .drop("__hot_x", "__hot_y", "__ways")
     )
-    on = (
-        (F.col(_LX) == F.col(_RX)) & (F.col(_LY) == F.col(_RY))
-        & (F.col("__salt") == F.col("__site_salt")) & residual
-    )
-    return salted_left.join(salted_right, on, how)
+    return salted_left, salted_right
 
 
 def _cell(c: Column, size: float) -> Column:
@@ -200,16 +206,34 @@ def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str
                    hot_cell_rows: int | None = None) -> DataFrame:
     """Each point once, with ``flag`` true when any site lies within ``radius``.
 
-    Points with a NULL coordinate are never near.  Implemented as the union of
-    a semi join and an anti join over one measured site side, so no group-by or
-    deduplication is needed and the point table is never shuffled when the
-    sites are broadcast.
+    Points with a NULL coordinate are never near.  The sites, keyed by the
+    cells of their 3x3 neighbourhoods, form an EXISTS subquery correlated with
+    the point's cell and the exact distance test; Spark plans it as one
+    existence join (hash or sort-merge on the cell) that emits every point row
+    once with the flag, so there is no group-by, no deduplication and a single
+    pass over the points.  The site side is broadcast only under the measured
+    size limit; otherwise both sides are shuffled on the cell, hot cells salted.
     """
-    left, right, residual, right_bytes = _distance_sides(
+    left, right, _, right_bytes = _distance_sides(
         points, sites, radius, point_x, point_y, site_x, site_y, [], "site_")
-    near = cell_join(left, right, residual, "left_semi", right_bytes, broadcast_limit_bytes, hot_cell_rows)
-    far = cell_join(left, right, residual, "left_anti", right_bytes, broadcast_limit_bytes, hot_cell_rows)
-    return near.withColumn(flag, F.lit(True)).unionByName(far.withColumn(flag, F.lit(False)))
+    # Outer references get names found nowhere in the site side's lineage: a
+    # subquery resolves a name against its own plan (dropped columns included)
+    # before looking outside, so a shared name like ``x`` would bind to the site.
+    left = left.withColumn("__probe_x", F.col(point_x)).withColumn("__probe_y", F.col(point_y))
+    dx = F.col("__site_x") - F.col("__probe_x").outer()
+    dy = F.col("__site_y") - F.col("__probe_y").outer()
+    near = (
+        (F.col(_RX) == F.col(_LX).outer()) & (F.col(_RY) == F.col(_LY).outer())
+        & ((dx * dx + dy * dy) <= F.lit(float(radius) ** 2))
+    )
+    limit = _broadcast_limit(left.sparkSession, broadcast_limit_bytes)
+    if limit > 0 and right_bytes <= limit:
+        probe, candidates = left, F.broadcast(right)
+    else:
+        probe, candidates = _salted_sides(left, right, _hot_rows(left.sparkSession, hot_cell_rows))
+        near = near & (F.col("__site_salt") == F.col("__salt").outer())
+    flagged = probe.select("*", candidates.where(near).exists().alias(flag))
+    return flagged.drop(_LX, _LY, "__salt", "__probe_x", "__probe_y")
 
 
 def _with_bbox(polygons: DataFrame, geom: str) -> DataFrame:

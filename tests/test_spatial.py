@@ -54,6 +54,10 @@ def test_distance_join_equals_brute_force(spark, seed, radius):
         got = [(r.id, r.site_sid) for r in pairs.collect()]
         assert len(got) == len(set(got))
         assert set(got) == expected
+        flags = proximity_flag(pts, sts, radius, point_x="x", point_y="y", site_x="x", site_y="y",
+                               broadcast_limit_bytes=limit, hot_cell_rows=hot)
+        got_flags = [(r.id, r.near) for r in flags.collect()]
+        assert sorted(got_flags) == sorted((i, i in {a for a, _ in expected}) for i, _, _ in points)
 
 
 def _square(x0, y0, w):
