@@ -1,16 +1,20 @@
 """Landing jobs: turn raw extracts into clean tables in shared storage.
 
-Each job reads its input with a declared schema, writes its table with
-overwrite semantics (a rerun after a failure leaves the same table) under the
-shared checkpoint folder unless told otherwise, and returns the written table.
-Rows with unusable coordinates are never dropped; they are listed in a
-quarantine table next to the main one.
+Each job reads its input with a declared schema, writes its tables into a
+new run folder below the shared checkpoint folder (or below ``out_dir``) and
+returns the written table.  Nothing is ever replaced or deleted: a rerun after
+a failure writes the same tables again in a folder of its own, and a half
+written folder from a stopped run is simply left behind without a success
+marker.  Rows with unusable coordinates are never dropped; they are listed in a
+quarantine table beside the main one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from datetime import datetime, timezone
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +32,7 @@ DEFAULT_INCIDENT_RANGES = (("2017-01-01", "2024-06-01"),)
 
 # Bumped whenever the layout of a landed table or stream output changes, so a
 # rerun never resumes a checkpoint or appends to a table written in an older layout.
-OUTPUT_LAYOUT = "2"
+OUTPUT_LAYOUT = "3"
 
 
 def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -37,6 +41,12 @@ def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
     return shared_dir(spark, "landed", f"layout{OUTPUT_LAYOUT}", tag, name)
 
 
+def run_folder(base: str) -> str:
+    """A new folder below ``base`` for one run's tables; names sort by start time (UTC)."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return os.path.join(base, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 # ---------------------------------------------------------------------------
 # Incidents
 # ---------------------------------------------------------------------------
@@ -68,14 +78,14 @@ def incident_ingest(spark: SparkSession, data_dir: str,
                     ranges: Sequence[tuple[str, str]] = DEFAULT_INCIDENT_RANGES,
                     out_dir: str | None = None) -> DataFrame:
     """Land the incident extract for the given half-open time ranges as a year-partitioned table."""
-    out = out_dir or default_output(spark, data_dir, "incidents")
+    run = run_folder(out_dir or default_output(spark, data_dir, "incidents"))
     raw = Tables(spark, data_dir).incidents
     landed = land_incidents(raw, ranges)
-    table_sink(landed, out, partition_by=["year"])
-    table = spark.read.parquet(out)
+    table_sink(landed, os.path.join(run, "incidents"), partition_by=["year"])
+    table = spark.read.parquet(os.path.join(run, "incidents"))
     quarantine = table.where(coordinate_problem(table).isNotNull()).select(
         "objectid", "dc_key", "year", coordinate_problem(table).alias("problem"))
-    table_sink(quarantine, out + "_quarantine")
+    table_sink(quarantine, os.path.join(run, "quarantine"))
     cols = [f.name for f in SCHEMAS["incidents"].fields] + ["year"]
     return table.select(*cols)
 
@@ -92,18 +102,18 @@ LICENSE_COLUMNS = [
 
 def license_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the licence layer with point coordinates; licences without geometry are listed apart."""
-    out = out_dir or default_output(spark, data_dir, "licenses")
+    run = run_folder(out_dir or default_output(spark, data_dir, "licenses"))
     lic = with_license_points(Tables(spark, data_dir).licenses).select(*LICENSE_COLUMNS)
-    table_sink(lic, out)
-    table = spark.read.parquet(out)
+    table_sink(lic, os.path.join(run, "licenses"))
+    table = spark.read.parquet(os.path.join(run, "licenses"))
     unplaced = table.where(F.col("lng").isNull() | F.col("lat").isNull()).select("objectid", "licensenum")
-    table_sink(unplaced, out + "_unplaced")
+    table_sink(unplaced, os.path.join(run, "unplaced"))
     return table
 
 
 def zoning_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land zoning polygons with repaired rings and a ``repaired`` flag."""
-    out = out_dir or default_output(spark, data_dir, "zones")
+    out = os.path.join(run_folder(out_dir or default_output(spark, data_dir, "zones")), "zones")
     table_sink(repair_zones(Tables(spark, data_dir).zones), out)
     return spark.read.parquet(out)
 
@@ -115,7 +125,7 @@ def zoning_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def trip_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every trip row (repeats kept) with its time buckets."""
-    out = out_dir or default_output(spark, data_dir, "trips")
+    out = os.path.join(run_folder(out_dir or default_output(spark, data_dir, "trips")), "trips")
     table_sink(prepare_trips(Tables(spark, data_dir).bike_trips), out)
     return spark.read.parquet(out).select(*TRIP_COLUMNS)
 
@@ -126,13 +136,17 @@ def trip_prepare(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def corridor_feature_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the corridor yearly-count layer as line-delimited GeoJSON, one feature per polygon."""
+    """Write the corridor yearly-count layer as line-delimited GeoJSON, one feature per polygon.
+
+    The run folder holds ``table`` (object id and feature text, Parquet) and
+    ``features`` (the GeoJSON lines); the returned DataFrame reads ``table``.
+    """
     t = Tables(spark, data_dir)
     matrix = corridor_matrix_from(t.incidents, t.corridors)
     props = ["name"] + [c for c in matrix.columns if c.startswith("y")] + ["total"]
     features = matrix.select("objectid", feature_text(props, F.col("geometry")).alias("feature"))
-    out = out_dir or default_output(spark, data_dir, "corridor_features")
-    table_sink(features, out + "_table")
-    written = spark.read.parquet(out + "_table")
-    geojson_sink(written, out)
+    run = run_folder(out_dir or default_output(spark, data_dir, "corridor_features"))
+    table_sink(features, os.path.join(run, "table"))
+    written = spark.read.parquet(os.path.join(run, "table"))
+    geojson_sink(written, os.path.join(run, "features"))
     return written

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 def table_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
                max_records_per_file: int = 5_000_000) -> None:
-    """Write a result table, replacing what was there, so a rerun after a failure gives the same table."""
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+    """Write a result table to a new folder; an existing folder is an error, never replaced or deleted."""
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -44,5 +44,5 @@ def feature_text(properties: Sequence[str], geom: Column) -> Column:
 
 
 def geojson_sink(df: DataFrame, path: str, column: str = "feature") -> None:
-    """Write one feature per line (line-delimited GeoJSON) to a folder."""
-    df.select(column).write.mode("overwrite").text(path)
+    """Write one feature per line (line-delimited GeoJSON) to a new folder."""
+    df.select(column).write.mode("errorifexists").text(path)

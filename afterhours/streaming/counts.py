@@ -5,8 +5,10 @@ in a checkpoint below the shared checkpoint folder, so a restarted job
 resumes where it stopped and never counts a file twice.  Output is in update
 mode: every micro-batch appends only the groups whose counts changed, tagged
 with the batch id, to a result table partitioned by batch.  A batch retried
-after a failure overwrites its own partition, so output stays exactly-once,
-and no batch ever rewrites the whole result.  The current counts are the
+after a failure recomputes the same rows from the same input and state and
+appends them again to its own partition; since readers take one value per group
+from the latest batch, a repeated copy changes nothing, and nothing is ever
+deleted or rewritten.  The current counts are the
 latest value per group (:func:`latest_counts`).  No watermark is set: late
 reports (an incident filed months after it happened) still count in their
 own month.  Repeated incident records are recognised by their record id
@@ -61,7 +63,7 @@ def _prefer_rocksdb(spark: SparkSession) -> None:
 
 def _run_to_table(counts: DataFrame, out: str, checkpoint: str, query_name: str) -> None:
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        batch.write.mode("append").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
     query = (
         counts.writeStream.outputMode("update")

@@ -78,7 +78,9 @@ def test_incident_ingest_is_idempotent_and_deduplicated(spark, sf001):
     again = ingest.incident_ingest(spark, sf001, ranges=ranges, out_dir=out)
     assert sorted(again.collect()) == first
     assert sorted(r.year for r in again.select("year").distinct().collect()) == [2017, 2018, 2019]
-    quarantine = spark.read.parquet(out + "_quarantine")
+    runs = sorted(os.listdir(out))
+    assert len(runs) == 2, "each run writes its own folder and removes nothing"
+    quarantine = spark.read.parquet(os.path.join(out, runs[-1], "quarantine"))
     assert quarantine.count() > 0
     assert set(quarantine.columns) == {"objectid", "dc_key", "year", "problem"}
 
@@ -87,7 +89,8 @@ def test_feature_export_round_trip(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="features-"), "corridors")
     written = ingest.corridor_feature_export(spark, sf001, out_dir=out)
     matrix = {r.objectid: r for r in incidents.corridor_year_matrix(spark, sf001).collect()}
-    lines = spark.read.text(out).collect()
+    (run,) = os.listdir(out)
+    lines = spark.read.text(os.path.join(out, run, "features")).collect()
     assert len(lines) == len(matrix) == written.count()
     for r in written.collect():
         feat = json.loads(r.feature)
