@@ -26,6 +26,10 @@ _V = "__value"
 def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = 1024,
                     fetch_rows: int = 50_000) -> dict[int, float]:
     """Values at 0-based ``ranks`` of the ascending order of ``column`` (NULLs left out, NaN last)."""
+    if buckets < 2 or fetch_rows < 1:
+        raise ValueError("buckets must be at least 2 and fetch_rows at least 1")
+    if any(r < 0 for r in ranks):
+        raise ValueError("ranks are 0-based and cannot be negative")
     v = F.col(column).cast("double")
     values = df.select(v.alias(_V)).where(F.col(_V).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
