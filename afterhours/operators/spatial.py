@@ -5,8 +5,9 @@ it plans a nested-loop join.  These operators give every row one or more grid
 cells and join on the cell, then apply the exact test as the join residual:
 
 * :func:`within_distance_join` gives each point the cell it lies in and each
-  site the 3x3 block of cells around its own (cell side = radius), so every
-  pair within the radius meets in exactly one cell and appears once.
+  site every cell its radius box touches (cell side = twice the radius, so at
+  most 2x2 cells), so every pair within the radius meets in exactly one cell
+  and appears once.
 * :func:`point_in_polygon_join` copies each polygon into the cells its
   bounding box covers and tests "contains or touches" exactly.
 * :func:`proximity_flag` answers "is any site within r?" with one existence
@@ -153,13 +154,19 @@ def _distance_sides(points: DataFrame, sites: DataFrame, radius: float, point_x:
             F.col(site_x).alias(sx), F.col(site_y).alias(sy),
         )
     )
-    right_bytes = _measured_bytes(placed_sites, F.lit(9))
+    # Cells of side 2r: a site's box [x - r, x + r] x [y - r, y + r] touches at
+    # most 2 x 2 of them (4 copies per site instead of the 9 of side-r cells), at
+    # the price of about twice as many candidate pairs for the cheap exact test.
+    size = 2.0 * r if r > 0 else 1.0
+    lo_x, hi_x = _cell(F.col(sx) - F.lit(r), size), _cell(F.col(sx) + F.lit(r), size)
+    lo_y, hi_y = _cell(F.col(sy) - F.lit(r), size), _cell(F.col(sy) + F.lit(r), size)
+    right_bytes = _measured_bytes(placed_sites, (hi_x - lo_x + 1) * (hi_y - lo_y + 1))
     right = (
         placed_sites
-        .withColumn(_RX, F.explode(F.sequence(_cell(F.col(sx), r) - 1, _cell(F.col(sx), r) + 1)))
-        .withColumn(_RY, F.explode(F.sequence(_cell(F.col(sy), r) - 1, _cell(F.col(sy), r) + 1)))
+        .withColumn(_RX, F.explode(F.sequence(lo_x, hi_x)))
+        .withColumn(_RY, F.explode(F.sequence(lo_y, hi_y)))
     )
-    left = points.withColumn(_LX, _cell(F.col(point_x), r)).withColumn(_LY, _cell(F.col(point_y), r))
+    left = points.withColumn(_LX, _cell(F.col(point_x), size)).withColumn(_LY, _cell(F.col(point_y), size))
     dx = F.col(point_x) - F.col(sx)
     dy = F.col(point_y) - F.col(sy)
     residual = (dx * dx + dy * dy) <= F.lit(r * r)
@@ -207,7 +214,7 @@ def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str
     """Each point once, with ``flag`` true when any site lies within ``radius``.
 
     Points with a NULL coordinate are never near.  The sites, keyed by the
-    cells of their 3x3 neighbourhoods, form an EXISTS subquery correlated with
+    cells their radius boxes touch, form an EXISTS subquery correlated with
     the point's cell and the exact distance test; Spark plans it as one
     existence join (hash or sort-merge on the cell) that emits every point row
     once with the flag, so there is no group-by, no deduplication and a single
