@@ -64,9 +64,14 @@ ALL_CARRIED = ("dc_key", "point_x", "point_y", "lng", "lat")
 COORDINATES = ("point_x", "point_y", "lng", "lat")
 
 
+# Raw fields that, with the id and the carried columns, identify a deduplicated row.
+ROW_KEY = ("objectid", "__row_label", "__row_date", "__row_time")
+
+
 def prepare_incidents(incidents: DataFrame, keep: Sequence[str] | None = None, night_only: bool = False,
                       offences: Sequence[str] = presets.VIOLENT_OFFENCES,
-                      merges=presets.OFFENCE_LABEL_MERGES, carry: Sequence[str] = ALL_CARRIED) -> DataFrame:
+                      merges=presets.OFFENCE_LABEL_MERGES, carry: Sequence[str] = ALL_CARRIED,
+                      keep_row_key: bool = False) -> DataFrame:
     """Violent incidents, counted once, with merged labels and calendar and day-part fields.
 
     ``keep`` further restricts to merged labels (the firearm set, say) and
@@ -74,7 +79,10 @@ def prepare_incidents(incidents: DataFrame, keep: Sequence[str] | None = None, n
     is sound because repeats are identical rows.  ``carry`` names the raw
     columns kept besides the id, label and dispatch fields: deduplication
     groups on every carried column, so counting jobs carry none and the
-    shuffle moves only what they use.
+    shuffle moves only what they use.  ``keep_row_key`` also returns the raw
+    label, date and time as ``ROW_KEY`` columns: grouping later on ``ROW_KEY``
+    plus the carried columns matches the partitioning of the deduplication, so
+    Spark needs no second shuffle for it.
     """
     hour = tm.clock_hour(F.col("dispatch_time"))
     rows = incidents.where(F.col("text_general_code").isin(_raw_labels(keep, offences, merges)))
@@ -90,6 +98,8 @@ def prepare_incidents(incidents: DataFrame, keep: Sequence[str] | None = None, n
         F.year(d).alias("year"), F.month(d).alias("month"), tm.week_of_year(d).alias("week"),
         tm.weekday_label(d).alias("dotw"), hour.alias("hour"), tm.day_part(hour).alias("after_six"),
         *[c for c in COORDINATES if c in carry],
+        *([F.col("text_general_code").alias("__row_label"), F.col("dispatch_date").alias("__row_date"),
+           F.col("dispatch_time").alias("__row_time")] if keep_row_key else []),
     )
 
 
@@ -165,7 +175,8 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
     licence has a legal name.  Every prepared incident is returned once, with
     ``near`` (boolean) and ``corridor_objectid`` of the chosen pair.
     """
-    prepared = prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=night_only, carry=COORDINATES)
+    prepared = prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=night_only, carry=COORDINATES,
+                                 keep_row_key=True)
     placed = usable_coordinates(prepared)
     p = project_point(F.col("lng"), F.col("lat"))
     pts = prepared.withColumn("x_ft", F.when(placed, p["x"])).withColumn("y_ft", F.when(placed, p["y"]))
@@ -187,8 +198,10 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
     )
     # Fixed-width aggregates (hash aggregation, no sort): the chosen licence is
     # the lowest valid licence id, the chosen corridor the lowest corridor id.
+    # Grouping on the deduplicated row's own key keeps the rows where the
+    # deduplication put them, so the broadcast path shuffles only once.
     pair = F.col("license_objectid").isNotNull() & F.col("corridor_objectid").isNotNull()
-    per_incident = pairs.groupBy("objectid", "year", "dotw", "hour").agg(
+    per_incident = pairs.groupBy(*ROW_KEY, *COORDINATES, "year", "dotw", "hour").agg(
         F.min_by(F.col("license_legalname").isNotNull(), F.when(pair, F.col("license_objectid"))).alias("__named"),
         F.min(F.when(pair, F.col("corridor_objectid"))).alias("corridor_objectid"),
     )

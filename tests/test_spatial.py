@@ -101,6 +101,15 @@ def test_spatial_plans_have_no_nested_loops_or_python(spark, sf001):
             assert bad not in plan
 
 
+def test_near_venue_plan_shuffles_incidents_once(spark, sf001):
+    """Deduplication is the only shuffle of incident rows; the per-incident choice reuses its partitioning."""
+    from afterhours.plans import incidents
+
+    plan = incidents.near_venue_vs_citywide(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # One shuffle for deduplication, one for the small yearly totals.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
 def test_incident_scan_prunes_columns_and_pushes_filters(spark, sf001):
     from afterhours.plans import incidents
 
