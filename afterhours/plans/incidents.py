@@ -180,7 +180,14 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
     placed = usable_coordinates(prepared)
     p = project_point(F.col("lng"), F.col("lat"))
     pts = prepared.withColumn("x_ft", F.when(placed, p["x"])).withColumn("y_ft", F.when(placed, p["y"]))
-    in_corridor = corridor_matches(pts, corridors, how="left")
+    # Every corridor holding the incident pairs with every valid licence, so the
+    # chosen corridor is simply the lowest one holding it: collapse the corridor
+    # matches first and probe for licences once per incident, not per corridor.
+    # Grouping on the deduplicated row's own key keeps the rows where the
+    # deduplication put them (no shuffle), here and in the choice below.
+    row = [*ROW_KEY, *COORDINATES, "year", "dotw", "hour", "dispatch_date", "x_ft", "y_ft"]
+    in_corridor = corridor_matches(pts, corridors, how="left").groupBy(*row).agg(
+        F.min("corridor_objectid").alias("corridor_objectid"))
     # Incidents outside every corridor cannot be near; give them no coordinates
     # so the distance join does not probe for them.
     probe = (
@@ -198,10 +205,8 @@ def resolve_near_venues(incidents: DataFrame, licenses: DataFrame, corridors: Da
     )
     # Fixed-width aggregates (hash aggregation, no sort): the chosen licence is
     # the lowest valid licence id, the chosen corridor the lowest corridor id.
-    # Grouping on the deduplicated row's own key keeps the rows where the
-    # deduplication put them, so the broadcast path shuffles only once.
     pair = F.col("license_objectid").isNotNull() & F.col("corridor_objectid").isNotNull()
-    per_incident = pairs.groupBy(*ROW_KEY, *COORDINATES, "year", "dotw", "hour").agg(
+    per_incident = pairs.groupBy(*row).agg(
         F.min_by(F.col("license_legalname").isNotNull(), F.when(pair, F.col("license_objectid"))).alias("__named"),
         F.min(F.when(pair, F.col("corridor_objectid"))).alias("corridor_objectid"),
     )
