@@ -79,9 +79,12 @@ def _narrow(values: DataFrame, lo: float, hi: float, below: int, count: int, ran
         start += row["n"]
 
 
-def exact_median(df: DataFrame, column: str, **options) -> float | None:
-    """Median of the non-NULL values (mean of the two middle ones for an even count); None if there are none."""
-    n = df.where(F.col(column).isNotNull()).count()
+def exact_median(df: DataFrame, column: str, count: int | None = None, **options) -> float | None:
+    """Median of the non-NULL values (mean of the two middle ones for an even count); None if there are none.
+
+    ``count`` is the number of non-NULL values when the caller already knows it.
+    """
+    n = count if count is not None else df.where(F.col(column).isNotNull()).count()
     if n == 0:
         return None
     lower, upper = (n - 1) // 2, n // 2

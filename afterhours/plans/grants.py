@@ -46,8 +46,8 @@ def grant_summary(spark: SparkSession, data_dir: str, city: str = "Philadelphia"
     an aggregate that would hold every amount in one buffer.
     """
     g = in_city(Tables(spark, data_dir).grants, city, state).select("svog_amount")
-    complete = g.agg(all_present("svog_amount").alias("ok")).first()["ok"]
-    median = exact_median(g, "svog_amount") if complete else None
+    stats = g.agg(all_present("svog_amount").alias("ok"), F.count("svog_amount").alias("present")).first()
+    median = exact_median(g, "svog_amount", count=stats["present"]) if stats["ok"] else None
     return g.agg(
         F.count(F.lit(1)).alias("n"), strict_sum("svog_amount").alias("total"),
         strict_avg("svog_amount").alias("mean"), F.lit(median).cast("double").alias("median"))
