@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterhours.functions import temporal as tm
-from afterhours.operators.relational import complete_bins
 from afterhours.sources.tables import Tables
 
 TRIP_COLUMNS = [
@@ -36,10 +35,13 @@ def trips_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trip profile per month label and day type, with empty hours as zero."""
     t = prepare_trips(Tables(spark, data_dir).bike_trips).where(F.col("start_ts").isNotNull())
-    counts = t.groupBy(
-        tm.month_label("start_ts").alias("month"), tm.day_type("start_ts").alias("day_type"), "hour",
-    ).agg(F.count(F.lit(1)).alias("n"))
-    return complete_bins(counts, ["month", "day_type"], "hour", 0, 23).select("month", "day_type", "hour", "n")
+    # One aggregate with a counter per hour, then one row per hour: empty hours
+    # come out as zero without a second pass to find the groups or a join.
+    per_group = t.groupBy(
+        tm.month_label("start_ts").alias("month"), tm.day_type("start_ts").alias("day_type"),
+    ).agg(*[F.count_if(F.col("hour") == h).alias(f"__h{h}") for h in range(24)])
+    hours = per_group.select("month", "day_type", F.posexplode(F.array(*[F.col(f"__h{h}") for h in range(24)])))
+    return hours.select("month", "day_type", F.col("pos").alias("hour"), F.col("col").cast("long").alias("n"))
 
 
 def night_trips_by_station(spark: SparkSession, data_dir: str, night_from: int = 21, night_to: int = 3) -> DataFrame:

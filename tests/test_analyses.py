@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from afterhours.operators import relational
 from afterhours.operators.relational import null_safe_join, running_sum
 from afterhours.plans import grants, tax, zoning
 
@@ -71,3 +72,9 @@ def test_grant_directory_search(spark, sf001):
     assert 0 < some.count() <= everything.count()
     assert all("live venue" in (r.category or "").lower() or "live venue" in (r.grantee or "").lower()
                for r in some.collect())
+
+
+def test_complete_bins_fills_missing_bins_of_each_group(spark):
+    counts = spark.createDataFrame([("a", 1, 3), ("a", 3, 1), (None, 2, 5)], "g string, b int, n long")
+    got = sorted(((r.g or ""), r.b, r.n) for r in relational.complete_bins(counts, ["g"], "b", 1, 3).collect())
+    assert got == [("", 1, 0), ("", 2, 5), ("", 3, 0), ("a", 1, 3), ("a", 2, 0), ("a", 3, 1)]
