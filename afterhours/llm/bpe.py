@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterhours.llm.bytetext import list_entries
-from afterhours.llm.tables import map_text, read
+from afterhours.llm.tables import map_batches, map_text, read
 
 #: How byte-level vocabularies cut a text into words.
 _WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-_KNOWN_WORDS = 300_000
+#: Encodings that a worker keeps for later batches.
+_KNOWN_WORDS = 150_000
+_STRIDE = 64
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -47,7 +50,10 @@ class Encoder:
         self.ranks = {(spell(a), spell(b)): rank for rank, (a, b) in enumerate(merges)}
         self.longest = max(map(len, self.ids))
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.fits: dict[tuple[bytes, bytes], bool] = {}
+        # The last merge that makes each token: its left part, its right part and the rank.
+        self.made = {a + b: (a, b, rank) for (a, b), rank in sorted(self.ranks.items(), key=lambda x: -x[1])}
+        self.spines: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
+        self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: bytes) -> list[bytes]:
@@ -60,34 +66,78 @@ class Encoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _spine(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """The parts at one end of a token, from its last byte on up, each with the rank that absorbs it."""
+        if (token, side) not in self.spines:
+            parts, part, rank = [], token, len(self.ranks)
+            while part in self.made:
+                parts.append((part, rank))
+                rank = self.made[part][2]
+                part = self.made[part][side]
+            self.spines[token, side] = [(part, rank), *reversed(parts)]
+        return self.spines[token, side]
+
     def _fit(self, before: bytes, token: bytes) -> bool:
-        """Whether BPE leaves the two tokens as they are when they stand side by side."""
-        pair = before, token
-        if pair not in self.fits:
-            if len(self.fits) >= _KNOWN_WORDS:
-                self.fits.clear()
-            self.fits[pair] = self.merged(before + token) == ([before, token] if before else [token])
-        return self.fits[pair]
+        """Whether BPE leaves the two tokens as they are when they stand side by side.
+
+        It does unless, at some point of building both, the parts that meet at the seam would
+        merge before either is absorbed into its own token.
+        """
+        if not before:
+            return self.merged(token) == [token]
+        left, right, i, j, never = self._spine(before, 1), self._spine(token, 0), 0, 0, len(self.ranks)
+        while True:
+            (a, up), (b, over) = left[i], right[j]
+            rank = self.ranks.get((a, b), never)
+            # Of equal merges the leftmost goes first.
+            if rank < up and rank <= over and rank < never:
+                return False
+            if up == over == never:
+                return True
+            i, j = i + (up <= over), j + (over <= up)
+
+    def _last(self, word: bytes, last: list[bytes | None], end: int) -> bytes:
+        """The last token of ``word[:end]``, from the last tokens of shorter prefixes."""
+        for start in range(max(0, end - self.longest), end):
+            token = word[start:end]
+            number = self.ids.get(token)
+            if number is None:
+                continue
+            before = last[start]
+            if before is None:
+                before = self._last(word, last, start)
+            pair = self.ids.get(before, -1) << 20 | number
+            fits = self.fits.get(pair)
+            if fits is None:
+                if len(self.fits) >= _KNOWN_WORDS:
+                    self.fits.clear()
+                fits = self.fits[pair] = self._fit(before, token)
+            if fits:
+                last[end] = token
+                return token
+        raise ValueError(f"the vocabulary cannot spell {word[:end]!r}")
 
     def learn(self, words: set[str]) -> None:
-        """Add the encodings of ``words``, each shared prefix being worked out once."""
+        """Add the encodings of ``words``; what is known of a prefix serves all words that share it."""
         last, previous = [b""], b""
         for raw, word in sorted((w.encode(), w) for w in words):
-            shared = len(os.path.commonprefix((previous, raw)))
-            del last[shared + 1:]
-            for end in range(shared + 1, len(raw) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = raw[start:end]
-                    if token in self.ids and self._fit(last[start], token):
-                        last.append(token)
-                        break
-                else:
-                    raise ValueError(f"the vocabulary cannot spell {raw[:end]!r}")
-            tokens, end = [], len(raw)
+            size, shared = len(raw), 0
+            for shared, (a, b) in enumerate(zip(previous, raw)):
+                if a != b:
+                    break
+            else:
+                shared = min(len(previous), size)
+            last[shared + 1:] = [None] * (size - shared)
+            for end in range(_STRIDE, size, _STRIDE):  # long words step by step, so that recursion stays shallow
+                if last[end] is None:
+                    self._last(raw, last, end)
+            tokens, end = [], size
             while end:
-                tokens.append(self.ids[last[end]])
-                end -= len(last[end])
-            self.known[word] = np.array(tokens[::-1], dtype=np.int32).tobytes()
+                token = last[end] or self._last(raw, last, end)
+                tokens.append(self.ids[token])
+                end -= len(token)
+            tokens.reverse()
+            self.known[word] = array("i", tokens).tobytes()
             previous = raw
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -168,7 +218,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
                 text = pa.array([t.decode("utf-8", "replace") for t in text.to_pylist()], pa.string())
             yield batch.append_column("text", text)
 
-    return encoded.mapInArrow(run, encoded.withColumn("text", F.lit("")).schema)
+    return map_batches(encoded, run, encoded.withColumn("text", F.lit("")).schema)
 
 
 def default_vocabulary() -> str:
