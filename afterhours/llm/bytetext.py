@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:

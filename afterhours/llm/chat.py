@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from afterhours.llm.bytetext import Texts, as_texts
+from afterhours.llm.tables import map_batches
 
 TURN, SAYS, END = b"<|turn|>", b"<|says|>", b"<|end|>"
 #: A conversation of more bytes than this is returned in several parts.
@@ -129,7 +130,7 @@ def format_conversations(turns: DataFrame, part_bytes: int = PART_BYTES) -> Data
     """
     order = turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
     order = order.sortWithinPartitions("conv_id", "turn", "role", "text")
-    return order.mapInArrow(lambda batches: _conversations(batches, part_bytes), _SCHEMA)
+    return map_batches(order, lambda batches: _conversations(batches, part_bytes), _SCHEMA)
 
 
 def parse(formatted: bytes) -> list[tuple[bytes, bytes]]:
@@ -172,5 +173,5 @@ def read_back(formatted: DataFrame) -> DataFrame:
     conversation: its turns and the SHA-256 of role, newline, text and newline of each; length
     and SHA-256 of all text under the loss mask; and the length of the formatted text.
     """
-    return formatted.mapInArrow(
-        _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return map_batches(
+        formatted, _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterhours.llm.tables import HOT_SHARE, look_up, map_text, read, saved
+from afterhours.llm.tables import HOT_SHARE, look_up, map_batches, map_text, read, saved
 
 _BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: The block pairs find every pair of fingerprints that differ in up to this many bits.
@@ -175,7 +175,7 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
     shards = F.array(*[F.lit(i << 22) + F.shiftleft(a, 11) + b for i, (a, b) in enumerate(combinations(block, 2))])
     dealt = prints.select("print", F.explode(shards).alias("shard"))
     dealt = dealt.repartition("shard").sortWithinPartitions("shard")
-    return dealt.mapInArrow(_shard_links(distance), "node long, least long").where("node != least").distinct()
+    return map_batches(dealt, _shard_links(distance), "node long, least long").where("node != least").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

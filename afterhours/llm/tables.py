@@ -14,6 +14,7 @@ from afterhours.session import run_dir
 
 #: A key with more than this share of all rows is hot, so there are at most 1,000 hot keys.
 HOT_SHARE = 0.001
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +32,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``mapInArrow`` with record batches of a few megabytes, unless the session sets their size.
+
+    By default a batch holds up to 64 MB, and every step that passes it on keeps a copy; with
+    long texts that is more than executors usually have beside their heap.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, str(4 << 20))
+    return df.mapInArrow(run, schema)
+
+
 def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
              column: str = "text") -> DataFrame:
     """Apply ``function`` to record batches that each hold a few megabytes of ``column``."""
@@ -41,7 +54,7 @@ def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
             if made is not None and made.num_rows:
                 yield made
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def look_up(many: DataFrame, one: DataFrame, key: str, hot: DataFrame, spread: Column) -> DataFrame:
