@@ -22,6 +22,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,9 +119,10 @@ def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     own = _units(words)
     result, norms = np.zeros((len(words), len(landmarks))), own.norms()
     for within, code, discount in own.subsequences():
-        hit = within & (column[code] >= 0)
-        unit = own.unit[:len(code)][hit]
-        np.add.at(result, own.text[unit], table[column[code[hit]]] * (discount / norms[unit])[:, None])
+        hit = np.flatnonzero(within & (column[code] >= 0))
+        for some in np.array_split(hit, len(hit) // 4096 + 1):  # each hit takes a row as long as the landmarks
+            unit = own.unit[some]
+            np.add.at(result, own.text[unit], table[column[code[some]]] * (discount / norms[unit])[:, None])
     return result
 
 
@@ -142,14 +144,12 @@ def _disguises(word: str) -> list[str]:
 class Model:
     """A weight per subsequence and the scale that turns the worst word into a probability."""
 
-    def __init__(self, docs: list[list[str]], labels: np.ndarray, sizes: dict[int, int], rounds: int = 6) -> None:
+    def __init__(self, words: list[str], own: list[np.ndarray], labels: np.ndarray, sizes: dict[int, int], rounds: int = 6) -> None:
+        """``own`` lists the distinct ``words`` of each document by number."""
         self.weights = np.zeros(_CODES, dtype=np.float32)
         self.scale = fit_probability(np.zeros(len(labels)), labels, sizes)
         if not labels.any() or labels.all():
             return
-        words = sorted({w for own in docs for w in own})
-        number = {w: i for i, w in enumerate(words)}
-        own = [np.array([number[w] for w in d], dtype=np.int64) for d in docs]
         seen = np.zeros((2, len(words)))
         for at, label in zip(own, labels, strict=True):
             seen[label, at] += 1
@@ -209,10 +209,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     one half; with labels of one class only, every text scores as that class.
     """
     chosen, sizes = labelled_sample(labels, "toxic", sample)
-    words = F.array_distinct(F.split(F.lower(F.trim(F.coalesce("text", F.lit("")))), r"[ \t-\r]+"))
+    words = F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t-\r]+")), "")
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", words.alias("words"))
-    got = sorted({(r.label, tuple(r.words)) for r in found.collect()})
-    return Model([[w for w in words if w] for _, words in got], np.array([label for label, _ in got], dtype=np.int64), sizes)
+    rows = found.toArrow().combine_chunks()
+    column = rows.column("words").combine_chunks()
+    words = column.flatten().dictionary_encode()
+    # In alphabetical order, so that the model does not depend on the order of the rows.
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    numbers = np.argsort(order)[words.indices.to_numpy()] if len(words) else np.zeros(0, dtype=np.int64)
+    ends = np.cumsum(pc.list_value_length(column).to_numpy(zero_copy_only=False)).astype(np.int64)
+    docs = sorted({(label, np.sort(part).astype(np.int32).tobytes())
+                   for label, part in zip(rows.column("label").to_pylist(), np.split(numbers, ends[:-1]), strict=False)})
+    return Model(words.dictionary.take(pa.array(order)).to_pylist(), [np.frombuffer(part, dtype=np.int32) for _, part in docs],
+                 np.array([label for label, _ in docs], dtype=np.int64), sizes)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
