@@ -5,10 +5,9 @@ group in one aggregation buffer, so a large group (a whole table, say) must fit
 in one task.  Here the value at a rank is found by narrowing: each round counts
 the rows per equal-width bucket of the current value range with an ordinary
 grouped aggregate (at most ``buckets`` small rows reach the driver), keeps the
-bucket that holds the rank and repeats inside it.  Once a range holds at most
-``fetch_rows`` rows they are fetched and sorted.  Every round leaves fewer
-distinct candidate values, so the search always ends; for money-like amounts it
-ends after two or three rounds.
+bucket that holds the rank and repeats inside it until all values left are equal.
+Every round leaves fewer distinct candidate values, so the search always ends; for
+money-like amounts it ends after two or three rounds.
 """
 
 from __future__ import annotations
@@ -23,11 +22,10 @@ from pyspark.sql import functions as F
 _V = "__value"
 
 
-def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = 1024,
-                    fetch_rows: int = 50_000) -> dict[int, float]:
+def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], buckets: int = 1024) -> dict[int, float]:
     """Values at 0-based ``ranks`` of the ascending order of ``column`` (NULLs left out, NaN last)."""
-    if buckets < 2 or fetch_rows < 1:
-        raise ValueError("buckets must be at least 2 and fetch_rows at least 1")
+    if buckets < 2:
+        raise ValueError("buckets must be at least 2")
     if any(r < 0 for r in ranks):
         raise ValueError("ranks are 0-based and cannot be negative")
     v = F.col(column).cast("double")
@@ -45,25 +43,20 @@ def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], buckets: i
                 out[r] = math.nan
         if finite:
             _narrow(values.where(~F.isnan(_V)), stats["lo"], stats["hi"], 0, stats["n"], sorted(set(finite)), out,
-                    buckets, fetch_rows)
+                    buckets)
         return out
     finally:
         values.unpersist()
 
 
 def _narrow(values: DataFrame, lo: float, hi: float, below: int, count: int, ranks: list[int],
-            out: dict[int, float], buckets: int, fetch_rows: int) -> None:
+            out: dict[int, float], buckets: int) -> None:
     """Resolve ``ranks``; the ``count`` values in [lo, hi] hold ranks ``below`` .. ``below + count - 1``."""
     if lo == hi:
         for r in ranks:
             out[r] = lo
         return
     inside = values.where(F.col(_V).between(lo, hi))
-    if count <= fetch_rows:
-        got = sorted(row[0] for row in inside.collect())
-        for r in ranks:
-            out[r] = got[r - below]
-        return
     # Halves keep the subtraction finite for ranges near the largest doubles.
     scaled = (F.col(_V) / 2 - F.lit(lo / 2)) / F.lit(hi / 2 - lo / 2) * F.lit(buckets)
     bucket = F.least(F.floor(scaled), F.lit(buckets - 1))
@@ -75,7 +68,7 @@ def _narrow(values: DataFrame, lo: float, hi: float, below: int, count: int, ran
     for row in per_bucket:
         held = [r for r in ranks if start <= r < start + row["n"]]
         if held:
-            _narrow(values, row["lo"], row["hi"], start, row["n"], held, out, buckets, fetch_rows)
+            _narrow(values, row["lo"], row["hi"], start, row["n"], held, out, buckets)
         start += row["n"]
 
 

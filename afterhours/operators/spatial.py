@@ -15,24 +15,23 @@ cells and join on the cell, then apply the exact test as the join residual:
 
 Physical strategy.  The cell-side table (sites or polygon cells) is measured
 first; when its estimated size is under a limit it is broadcast and the big
-point table is never shuffled.  Otherwise both sides are shuffled on the cell,
-and cells holding a very large share of the points (one street address can
-hold a tenth of all incidents) are split: their points are spread over
-several salt values and the few matching cell-side rows are copied to each.
-The table of hot cells has at most ``points / hot_cell_rows`` rows, so it is
-safe to broadcast.
+point table is never shuffled.  Otherwise both sides are shuffled on the
+cell, and the points of every cell are spread over ``SALTS`` parts with the small
+cell side copied to each, because one street address can hold a tenth of all
+incidents.  The points are read once either way.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterhours.functions.geometry import covers_point, polygon_bbox
 
-DEFAULT_HOT_CELL_ROWS = 2_000_000
-# Session setting that overrides the hot-cell threshold for every spatial join.
-HOT_CELL_ROWS_KEY = "afterhours.spatial.hotCellRows"
+# Parts that the points of one cell are spread over when both sides are shuffled.
+SALTS = 16
 
 _LX, _LY = "__cell_x", "__cell_y"
 _RX, _RY = "__site_cell_x", "__site_cell_y"
@@ -41,12 +40,13 @@ _RX, _RY = "__site_cell_x", "__site_cell_y"
 def _broadcast_limit(spark, limit: int | None) -> int:
     if limit is not None:
         return limit
-    conf = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    value = conf.strip().lower()
-    for suffix, mult in (("kb", 1 << 10), ("mb", 1 << 20), ("gb", 1 << 30), ("b", 1)):
-        if value.endswith(suffix):
-            return int(float(value[: -len(suffix)]) * mult)
-    return int(value)
+    return size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+
+
+def size_in_bytes(text: str) -> int:
+    """A size as Spark settings spell it: a number with an optional k, m, g, t or p, with or without a b."""
+    number, unit = re.fullmatch(r"\s*(-?\d+)\s*([kmgtp]?)b?\s*", text.lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
 
 
 ROW_OVERHEAD_BYTES = 64
@@ -71,15 +71,8 @@ def _measured_bytes(df: DataFrame, copies: Column, polygon: str | None = None) -
     return int(row["b"])
 
 
-def _hot_rows(spark, value: int | None) -> int:
-    if value is not None:
-        return value
-    return int(spark.conf.get(HOT_CELL_ROWS_KEY, str(DEFAULT_HOT_CELL_ROWS)))
-
-
 def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
-              right_bytes: int, broadcast_limit_bytes: int | None = None,
-              hot_cell_rows: int | None = None) -> DataFrame:
+              right_bytes: int, broadcast_limit_bytes: int | None = None) -> DataFrame:
     """Join ``left`` (cell columns ``__cell_x/y``) to ``right`` (``__site_cell_x/y``) on the cell.
 
     ``residual`` is the exact predicate.  ``how`` is any of inner, left,
@@ -93,13 +86,12 @@ def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
     if limit > 0 and right_bytes <= limit:
         out = left.join(F.broadcast(right), on, how)
     else:
-        out = _salted_cell_join(left, right, residual, how, _hot_rows(spark, hot_cell_rows))
+        out = _salted_cell_join(left, right, residual, how)
     return out.drop(_LX, _LY, _RX, _RY, "__salt", "__site_salt")
 
 
-def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
-                      hot_cell_rows: int) -> DataFrame:
-    salted_left, salted_right = _salted_sides(left, right, hot_cell_rows)
+def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str) -> DataFrame:
+    salted_left, salted_right = _salted_sides(left, right)
     on = (
         (F.col(_LX) == F.col(_RX)) & (F.col(_LY) == F.col(_RY))
         & (F.col("__salt") == F.col("__site_salt")) & residual
@@ -107,35 +99,20 @@ def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how:
     return salted_left.join(salted_right, on, how)
 
 
-def _salted_sides(left: DataFrame, right: DataFrame, hot_cell_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Spread the points of hot cells over ``__salt`` values and copy their cell-side rows to each salt."""
-    hot = (
-        left.groupBy(_LX, _LY).count()
-        .where(F.col("count") > hot_cell_rows)
-        .select(
-            F.col(_LX).alias("__hot_x"), F.col(_LY).alias("__hot_y"),
-            F.ceil(F.col("count") / F.lit(hot_cell_rows)).cast("int").alias("__ways"),
-        )
-    )
-    hot_l = F.broadcast(hot)
-    # The salt is a hash of the row itself, not of its position, so a task that is
-    # run again after a lost executor sends every row to the same salt as before.
-    salted_left = (
-        left.join(hot_l, (F.col(_LX) == F.col("__hot_x")) & (F.col(_LY) == F.col("__hot_y")), "left")
-        .withColumn(
-            "__salt",
-            F.when(F.col("__ways").isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("__ways")).cast("int")
-            ),
-        )
-        .drop("__hot_x", "__hot_y", "__ways")
-    )
-    salted_right = (
-        right.join(F.broadcast(hot), (F.col(_RX) == F.col("__hot_x")) & (F.col(_RY) == F.col("__hot_y")), "left")
-        .withColumn("__site_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__ways"), F.lit(1)) - 1)))
-        .drop("__hot_x", "__hot_y", "__ways")
+def _salted_sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread the points of every cell over ``SALTS`` values and copy the cell-side rows to each.
+
+    Points without a cell match nothing and get a salt of their own, so that they
+    spread over all tasks.  The salt is a hash of the row itself, not of its
+    position, so a task that is run again after a lost executor sends every row to
+    the same salt as before.
+    """
+    own = F.xxhash64(*[F.col(c) for c in left.columns])
+    placed = F.col(_LX).isNotNull() & F.col(_LY).isNotNull()
+    return (
+        left.withColumn("__salt", F.when(placed, F.pmod(own, F.lit(SALTS))).otherwise(own)),
+        right.withColumn("__site_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))),
     )
-    return salted_left, salted_right
 
 
 def _cell(c: Column, size: float) -> Column:
@@ -179,8 +156,7 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
                          site_columns: list[str] | None = None, site_prefix: str = "site_",
                          distance_col: str | None = "distance_ft",
                          condition: Column | None = None,
-                         broadcast_limit_bytes: int | None = None,
-                         hot_cell_rows: int | None = None) -> DataFrame:
+                         broadcast_limit_bytes: int | None = None) -> DataFrame:
     """Pair each point with every site at planar distance <= ``radius`` (inclusive).
 
     Site columns are carried with ``site_prefix``.  For ``how='left'`` a point
@@ -194,7 +170,7 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
         points, sites, radius, point_x, point_y, site_x, site_y, site_columns, site_prefix)
     if condition is not None:
         residual = residual & condition
-    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes, hot_cell_rows)
+    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes)
     if how in ("left_semi", "left_anti"):
         return out
     sx, sy = "__site_x", "__site_y"
@@ -209,8 +185,7 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
 
 def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str = "near",
                    point_x: str = "x_ft", point_y: str = "y_ft", site_x: str = "x_ft", site_y: str = "y_ft",
-                   broadcast_limit_bytes: int | None = None,
-                   hot_cell_rows: int | None = None) -> DataFrame:
+                   broadcast_limit_bytes: int | None = None) -> DataFrame:
     """Each point once, with ``flag`` true when any site lies within ``radius``.
 
     Points with a NULL coordinate are never near.  The sites, keyed by the
@@ -219,7 +194,7 @@ def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str
     existence join (hash or sort-merge on the cell) that emits every point row
     once with the flag, so there is no group-by, no deduplication and a single
     pass over the points.  The site side is broadcast only under the measured
-    size limit; otherwise both sides are shuffled on the cell, hot cells salted.
+    size limit; otherwise both sides are shuffled on the salted cell.
     """
     left, right, _, right_bytes = _distance_sides(
         points, sites, radius, point_x, point_y, site_x, site_y, [], "site_")
@@ -237,7 +212,7 @@ def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str
     if limit > 0 and right_bytes <= limit:
         probe, candidates = left, F.broadcast(right)
     else:
-        probe, candidates = _salted_sides(left, right, _hot_rows(left.sparkSession, hot_cell_rows))
+        probe, candidates = _salted_sides(left, right)
         near = near & (F.col("__site_salt") == F.col("__salt").outer())
     flagged = probe.select("*", candidates.where(near).exists().alias(flag))
     return flagged.drop(_LX, _LY, "__salt", "__probe_x", "__probe_y")
@@ -280,8 +255,7 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
                           point: str = "point", geom: str = "geometry",
                           polygon_columns: list[str] | None = None, polygon_prefix: str = "poly_",
                           cell_size: float | None = None,
-                          broadcast_limit_bytes: int | None = None,
-                          hot_cell_rows: int | None = None) -> DataFrame:
+                          broadcast_limit_bytes: int | None = None) -> DataFrame:
     """Match each point to every polygon that contains or touches it (planar edges).
 
     Polygon columns are carried with ``polygon_prefix``; the polygon geometry
@@ -308,5 +282,5 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
         (p["x"] >= bb["xmin"]) & (p["x"] <= bb["xmax"]) & (p["y"] >= bb["ymin"]) & (p["y"] <= bb["ymax"])
         & covers_point(f"`{g}`", f"`{point}`")
     )
-    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes, hot_cell_rows)
+    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes)
     return out.drop(g, "__bbox")

@@ -21,7 +21,8 @@ def in_city(grants: DataFrame, city: str = "Philadelphia", state: str = "PA") ->
 def plain_number(c: Column) -> Column:
     """A number as plain decimal text: no exponent, no trailing zeros, whole numbers without '.0'."""
     text = c.cast("decimal(38,10)").cast("string")
-    return F.regexp_replace(text, r"\.?0+$", "")
+    # Zero has a text of its own: a decimal zero may print with an exponent.
+    return F.when(c == 0, F.lit("0")).otherwise(F.regexp_replace(text, r"\.?0+$", ""))
 
 
 def grant_label(grantee: Column, amount: Column) -> Column:
@@ -67,3 +68,8 @@ def grant_directory(spark: SparkSession, data_dir: str, search: str | None = Non
             hit = term if hit is None else hit | term
         g = g.where(hit)
     return g
+
+
+def grant_map_centre(spark: SparkSession, data_dir: str, city: str = "Philadelphia", state: str = "PA") -> DataFrame:
+    """Centre of the grant map: the mean longitude and latitude, each over the grants that have it."""
+    return in_city(Tables(spark, data_dir).grants, city, state).agg(F.avg("lon").alias("lng"), F.avg("lat").alias("lat"))

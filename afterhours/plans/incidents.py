@@ -137,6 +137,15 @@ def corridors_in_feet(corridors: DataFrame) -> DataFrame:
     return corridors.select("objectid", "name", project_polygon(repair_polygon_sql("geometry")).alias("geometry"))
 
 
+def since(incidents: DataFrame, year: int | None) -> DataFrame:
+    """Leave out dispatch dates that, as text, sort before the year after ``year``.
+
+    The exact test on the parsed year stays with the caller; this bound is one that the
+    Parquet scan can use to skip files and row groups.
+    """
+    return incidents if year is None else incidents.where(F.col("dispatch_date") >= str(year + 1))
+
+
 def valid_on(date_col: Column, issued: Column, expires: Column) -> Column:
     """Licence valid on a date: issued < date at midnight < expires; NULL dates give NULL."""
     d = tm.timestamp_at_midnight(date_col)
@@ -272,7 +281,8 @@ def firearm_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firearm_by_hour(spark: SparkSession, data_dir: str, min_year: int | None = 2020) -> DataFrame:
     """Firearm incidents by hour and weekday, for years after ``min_year`` (all years if None)."""
-    inc = prepare_incidents(Tables(spark, data_dir).incidents, keep=presets.FIREARM_OFFENCES, carry=())
+    incidents = since(Tables(spark, data_dir).incidents, min_year)
+    inc = prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, carry=())
     if min_year is not None:
         inc = inc.where(F.col("year") > min_year)
     return inc.groupBy("hour", "dotw").agg(F.count(F.lit(1)).alias("n"))
@@ -285,7 +295,7 @@ def firearm_by_hour_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _proximity_profile(spark, data_dir, labels, min_year, night_only, keys):
     t = Tables(spark, data_dir)
-    inc = prepare_incidents(t.incidents, keep=labels, night_only=night_only, carry=COORDINATES)
+    inc = prepare_incidents(since(t.incidents, min_year), keep=labels, night_only=night_only, carry=COORDINATES)
     if min_year is not None:
         inc = inc.where(F.col("year") > min_year)
     flagged = by_proximity(place_incidents(inc), t.licenses)
@@ -373,7 +383,7 @@ def corridor_ranking(spark: SparkSession, data_dir: str, year: int = 2023) -> Da
     The ranking window runs over one row per corridor name (a fixed-size table).
     """
     t = Tables(spark, data_dir)
-    counts = corridor_year_counts(t.incidents, t.corridors).where(F.col("year") == year)
+    counts = corridor_year_counts(since(t.incidents, year - 1), t.corridors).where(F.col("year") == year)
     w = Window.orderBy(F.col("n").desc(), F.col("name").asc())
     return counts.select(F.row_number().over(w).cast("int").alias("position"), "name", "year", "n")
 
@@ -430,7 +440,9 @@ def incident_license_pairs(spark: SparkSession, data_dir: str,
         site_columns=["objectid", "legalname", "initialissuedate", "expirationdate"], site_prefix="license_",
     )
     valid = valid_on(F.col("dispatch_date"), F.col("license_initialissuedate"), F.col("license_expirationdate"))
-    active = F.when(F.col("license_objectid").isNotNull(), if_else(valid, "Active", "Inactive"))
+    dated = (F.col("dispatch_date").isNotNull() & F.col("license_initialissuedate").isNotNull()
+             & F.col("license_expirationdate").isNotNull())
+    active = F.when(F.col("license_objectid").isNotNull() & dated, if_else(valid, "Active", "Inactive"))
     return pairs.select(
         "objectid", "license_objectid", F.col("license_legalname").alias("legalname"), "distance_ft",
         active.alias("active_license"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterhours.plans.bikes import TRIP_COLUMNS, prepare_trips
-from afterhours.plans.incidents import corridor_matrix_from
+from afterhours.plans.incidents import corridor_matrix_from, near_venue_vs_citywide
 from afterhours.plans.zoning import repair_zones, with_license_points
 from afterhours.session import shared_dir
 from afterhours.sources.scans import in_ranges
@@ -37,7 +37,8 @@ OUTPUT_LAYOUT = "3"
 
 def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stable output folder for a table landed from ``data_dir``, below the shared checkpoint folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:10]
     return shared_dir(spark, "landed", f"layout{OUTPUT_LAYOUT}", tag, name)
 
 
@@ -150,3 +151,10 @@ def corridor_feature_export(spark: SparkSession, data_dir: str, out_dir: str | N
     written = spark.read.parquet(os.path.join(run, "table"))
     geojson_sink(written, os.path.join(run, "features"))
     return written
+
+
+def near_venue_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the yearly counts near valid venues beside the citywide ones, and return the written table."""
+    out = os.path.join(run_folder(out_dir or default_output(spark, data_dir, "near_venue")), "comparison")
+    table_sink(near_venue_vs_citywide(spark, data_dir), out)
+    return spark.read.parquet(out)

@@ -217,7 +217,8 @@ INCIDENT_LICENSE_PAIRS = f"""WITH {PREPARED_INCIDENTS_CTE},
 lic AS (SELECT * FROM night_lic WHERE x_ft IS NOT NULL)
 SELECT p.objectid, l.objectid AS license_objectid, l.legalname,
        sqrt((p.x_ft - l.x_ft) * (p.x_ft - l.x_ft) + (p.y_ft - l.y_ft) * (p.y_ft - l.y_ft)) AS distance_ft,
-       CASE WHEN l.objectid IS NULL THEN NULL
+       CASE WHEN l.objectid IS NULL OR p.dispatch_date IS NULL
+              OR l.initialissuedate IS NULL OR l.expirationdate IS NULL THEN NULL
             WHEN l.initialissuedate < CAST(p.dispatch_date AS TIMESTAMP)
              AND CAST(p.dispatch_date AS TIMESTAMP) < l.expirationdate THEN 'Active'
             WHEN NOT (l.initialissuedate < CAST(p.dispatch_date AS TIMESTAMP)
@@ -540,3 +541,5 @@ FROM corridors c JOIN ({CORRIDOR_YEAR_COUNTS}) k ON k.name = c.name WHERE k.n >
 
 CORRIDOR_YEAR_MATRIX = f"""SELECT m.*, c.geometry FROM ({CORRIDOR_YEAR_MATRIX_COUNTS}) m
 JOIN corridors c ON c.objectid = m.objectid"""
+
+GRANT_MAP_CENTRE = """SELECT avg(lon) AS lng, avg(lat) AS lat FROM grants WHERE city = 'Philadelphia' AND state = 'PA'"""

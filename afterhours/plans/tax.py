@@ -55,8 +55,13 @@ def fit_wage_trend(prepared: DataFrame, before_year: int = 2020) -> OlsModel:
 
 
 def score_wage(wage_tax: DataFrame) -> DataFrame:
+    """Prepared rows with their trend; fails if a sector has no training rows, whatever is selected later."""
     prepared = prepare_wage(wage_tax)
-    return fit_wage_trend(prepared).score(prepared)
+    model = fit_wage_trend(prepared)
+    unseen = prepared.where(~F.col("sector").isin(model.levels["sector"])).select("sector").first()
+    if unseen:
+        raise ValueError(f"no rows before 2020 to fit a trend on for sector {unseen.sector!r}")
+    return model.score(prepared)
 
 
 def _actual_trend(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

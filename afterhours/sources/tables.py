@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -48,10 +49,6 @@ SCHEMAS: dict[str, T.StructType] = {
         ("rowid", L), ("date", S), ("fiscal_year", I), ("fiscal_quarter", I), ("sector", S), ("total", D),
     ),
     "tax_collections": _schema(("rowid", L), ("name", S), ("date", S), ("fiscal_year", I), ("total", D)),
-    "wage_wide": _schema(
-        ("date", T.DateType()), ("arts_entertainment_recreation", D), ("hotels", D),
-        ("restaurants", D), ("total", D),
-    ),
     "grants": _schema(
         ("x", L), ("svog_grantee", S), ("account_venue", S), ("city", S), ("state", S),
         ("address_full", S), ("svog_amount", D), ("lon", D), ("lat", D),
@@ -65,12 +62,22 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+WIDE_TABLE = "wage_wide"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``data_dir`` with its declared schema."""
+    """Read one input table from ``data_dir`` with its declared schema.
+
+    The wide tax workbook has one column per sector, whichever sectors it covers, so its
+    columns come from the file.
+    """
+    if name == WIDE_TABLE:
+        wide = spark.read.parquet(table_path(data_dir, name))
+        return wide.select(*[F.col(f"`{c}`").cast("date" if c == "date" else "double").alias(c) for c in wide.columns])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -82,6 +89,6 @@ class Tables:
         self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name == WIDE_TABLE:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)

@@ -153,6 +153,6 @@ def test_rank_narrowing_over_many_rounds_matches_sorting(spark):
     values = [rng.choice([rng.uniform(-1e6, 1e6), 42.0, 42.0, round(rng.gauss(0, 3), 2)]) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     ranks = [0, 1, 999, 1500, 1501, 2999]
-    got = values_at_ranks(df, "v", ranks, buckets=4, fetch_rows=16)
+    got = values_at_ranks(df, "v", ranks, buckets=4)
     s = sorted(values)
     assert got == {r: s[r] for r in ranks}

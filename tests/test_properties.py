@@ -43,7 +43,7 @@ def test_licence_stock_and_median_ignore_partitioning(spark, sf001, parts):
     many = zoning.stock_from(t.licenses.repartition(parts), types, None, None)
     assert _rows(many) == _rows(one)
     g = t.grants.select("svog_amount")
-    assert exact_median(g.repartition(parts), "svog_amount", fetch_rows=8) == exact_median(g.coalesce(1), "svog_amount")
+    assert exact_median(g.repartition(parts), "svog_amount") == exact_median(g.coalesce(1), "svog_amount")
 
 
 def test_pivot_undoes_unpivot(spark, sf001):

@@ -108,13 +108,12 @@ def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, data_root, na
 @pytest.mark.parametrize("name", ["near_venue_vs_citywide", "serious_by_proximity", "corridor_by_month",
                                   "license_zone_status", "incident_license_pairs", "license_districts"])
 def test_spatial_queries_on_the_salted_shuffle_path(spark, data_root, name):
-    """Broadcasting disabled and a tiny hot-cell threshold: every join takes the salted shuffle path."""
+    """Broadcasting disabled: every join takes the salted shuffle path."""
     data_dir = os.path.join(data_root, "sf0.01")
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "afterhours.spatial.hotCellRows")
+    keys = ("spark.sql.autoBroadcastJoinThreshold",)
     before = {k: spark.conf.get(k, None) for k in keys}
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        spark.conf.set("afterhours.spatial.hotCellRows", "20")
         fn, sql = CASES[name]
         assert_same(fn(spark, data_dir), data_dir, sql)
     finally:

@@ -47,15 +47,14 @@ def test_distance_join_equals_brute_force(spark, seed, radius):
     pts = spark.createDataFrame(points, POINTS)
     sts = spark.createDataFrame(sites, SITES)
     expected = _brute_pairs(points, sites, radius)
-    for limit, hot in ((None, 2_000_000), (0, 5)):
+    for limit in (None, 0):
         pairs = within_distance_join(pts, sts, radius, how="inner", point_x="x", point_y="y", site_x="x",
-                                     site_y="y", site_columns=["sid"], broadcast_limit_bytes=limit,
-                                     hot_cell_rows=hot)
+                                     site_y="y", site_columns=["sid"], broadcast_limit_bytes=limit)
         got = [(r.id, r.site_sid) for r in pairs.collect()]
         assert len(got) == len(set(got))
         assert set(got) == expected
         flags = proximity_flag(pts, sts, radius, point_x="x", point_y="y", site_x="x", site_y="y",
-                               broadcast_limit_bytes=limit, hot_cell_rows=hot)
+                               broadcast_limit_bytes=limit)
         got_flags = [(r.id, r.near) for r in flags.collect()]
         assert sorted(got_flags) == sorted((i, i in {a for a, _ in expected}) for i, _, _ in points)
 
@@ -80,9 +79,9 @@ def test_point_in_polygon_equals_brute_force(spark, seed, cell):
     gdf = spark.createDataFrame(polys, POLYS)
     brute = pdf.crossJoin(gdf).where(covers_point("geometry", "point")).select("id", "pid")
     expected = {(r.id, r.pid) for r in brute.collect()}
-    for limit, hot in ((None, 2_000_000), (0, 3)):
+    for limit in (None, 0):
         out = point_in_polygon_join(pdf, gdf, how="left", polygon_columns=["pid"], polygon_prefix="z_",
-                                    cell_size=cell, broadcast_limit_bytes=limit, hot_cell_rows=hot)
+                                    cell_size=cell, broadcast_limit_bytes=limit)
         rows = [(r.id, r.z_pid) for r in out.collect()]
         matched = {(a, b) for a, b in rows if b is not None}
         assert matched == expected
