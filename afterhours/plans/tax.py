@@ -310,3 +310,18 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     agg = long.groupBy("sector").agg(period_sum("before").alias("before_m"), period_sum("after").alias("after_m"))
     return agg.withColumn("pct_change", F.round(percent_change(F.col("after_m"), F.col("before_m")), 2))
+
+
+def trend_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the wage-tax and amusement-tax trends fit the years before 2020."""
+    t = Tables(spark, data_dir)
+    models = {"wage": fit_wage_trend(prepare_wage(t.wage_tax)), "amusement": fit_amusement_trend(prepare_amusement(t.tax_collections))}
+    rows = []
+    for name, m in models.items():
+        terms, left = m.n - m.df_residual - 1, m.df_residual
+        unexplained = None if m.r_squared is None else 1 - m.r_squared
+        adjusted = None if unexplained is None or left <= 0 else 1 - unexplained * (m.n - 1) / left
+        f = None if not unexplained or left <= 0 or terms <= 0 else (m.r_squared / terms) / (unexplained / left)
+        rows.append((name, m.n, terms, left, m.r_squared, adjusted, m.sigma, f))
+    return spark.createDataFrame(rows, "model string, n long, df_model long, df_residual long, r_squared double, "
+                                       "adj_r_squared double, residual_error double, f_statistic double")

@@ -64,3 +64,17 @@ def test_a_sector_without_training_rows_fails_every_wage_job(spark, sf001, tmp_p
     wage.unionByName(new).write.parquet(str(tmp_path / "wage_tax.parquet"))
     with pytest.raises(ValueError, match="Moon mining"):
         tax.sector_comparison(spark, str(tmp_path))
+
+
+def test_fit_statistics_match_least_squares(spark, data_root):
+    import numpy as np
+
+    data = os.path.join(data_root, "sf0.1")
+    got = {r.model: r for r in tax.trend_fit_statistics(spark, data).collect()}["amusement"]
+    rows = tax.prepare_amusement(spark.read.parquet(os.path.join(data, "tax_collections.parquet"))).where("year < 2020 and total is not null").collect()
+    y = np.array([r.total for r in rows])
+    x = np.array([[1.0, r.year - 2017, *(float(r.month == m) for m in range(2, 13))] for r in rows])
+    rest = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    rss, tss, terms, left = rest @ rest, ((y - y.mean()) ** 2).sum(), x.shape[1] - 1, len(y) - x.shape[1]
+    assert (got.n, got.df_model, got.df_residual) == (len(y), terms, left)
+    assert np.allclose([got.r_squared, got.residual_error, got.f_statistic], [1 - rss / tss, (rss / left) ** 0.5, (tss - rss) / terms / (rss / left)])
