@@ -322,6 +322,6 @@ def trend_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         unexplained = None if m.r_squared is None else 1 - m.r_squared
         adjusted = None if unexplained is None or left <= 0 else 1 - unexplained * (m.n - 1) / left
         f = None if not unexplained or left <= 0 or terms <= 0 else (m.r_squared / terms) / (unexplained / left)
-        rows.append((name, m.n, terms, left, m.r_squared, adjusted, m.sigma, f))
+        rows.append((name, m.n, terms, left, *(None if v is None else float(v) for v in (m.r_squared, adjusted, m.sigma, f))))
     return spark.createDataFrame(rows, "model string, n long, df_model long, df_residual long, r_squared double, "
                                        "adj_r_squared double, residual_error double, f_statistic double")
