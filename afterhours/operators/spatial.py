@@ -9,7 +9,8 @@ cells and join on the cell, then apply the exact test as the join residual:
   most 2x2 cells), so every pair within the radius meets in exactly one cell
   and appears once.
 * :func:`point_in_polygon_join` copies each polygon into the cells its
-  bounding box covers and tests "contains or touches" exactly.
+  bounding box covers and tests "contains or touches" exactly.  Polygons far
+  larger than the rest use coarser grids, so none has more than a few copies.
 * :func:`proximity_flag` answers "is any site within r?" with one existence
   join (an EXISTS subquery), so each point appears exactly once without a group-by.
 
@@ -23,12 +24,13 @@ incidents.  The points are read once either way.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterhours.functions.geometry import covers_point, polygon_bbox
+from afterhours.functions.geometry import covers_point_sql, polygon_bbox
 
 # Parts that the points of one cell are spread over when both sides are shuffled.
 SALTS = 16
@@ -36,6 +38,11 @@ SALTS = 16
 _LX, _LY = "__cell_x", "__cell_y"
 _RX, _RY = "__site_cell_x", "__site_cell_y"
 
+# A polygon lies on the finest grid where it spans at most GRID_SPAN cells a side;
+# each grid's cells are GRID_STEP times as wide as those of the next finer one.
+GRID_SPAN, GRID_STEP = 4, 16
+_LG, _RG = "__grid", "__site_grid"
+
 
 def _broadcast_limit(spark, limit: int | None) -> int:
     if limit is not None:
@@ -65,9 +72,9 @@ def _row_bytes(df: DataFrame, polygon: str | None = None) -> Column:
     return size
 
 
-def _measured_bytes(df: DataFrame, copies: Column, polygon: str | None = None) -> int:
+def _measured_bytes(df: DataFrame, copies: Column) -> int:
     """One aggregate over the (small) cell side before it is exploded: total bytes after exploding."""
-    row = df.agg(F.coalesce(F.sum(_row_bytes(df, polygon) * copies), F.lit(0)).alias("b")).first()
+    row = df.agg(F.coalesce(F.sum(_row_bytes(df) * copies), F.lit(0)).alias("b")).first()
     return int(row["b"])
 
 
@@ -115,8 +122,8 @@ def _salted_sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFra
     )
 
 
-def _cell(c: Column, size: float) -> Column:
-    return F.floor(c / F.lit(float(size))).cast("long")
+def _cell(c: Column, size: float | Column) -> Column:
+    return F.floor(c / (size if isinstance(size, Column) else F.lit(float(size)))).cast("long")
 
 
 def _distance_sides(points: DataFrame, sites: DataFrame, radius: float, point_x: str, point_y: str,
@@ -223,25 +230,41 @@ def _with_bbox(polygons: DataFrame, geom: str) -> DataFrame:
     return polygons.withColumn(bb, polygon_bbox(f"`{geom}`")).where(F.col(bb).isNotNull())
 
 
-def _cell_count(c: float) -> Column:
+def _on_grid(polygons: DataFrame, geom: str, cell_size: float) -> DataFrame:
+    """Each polygon with the number of its grid and the range of cells that its bounding box covers there."""
     bb = F.col("__bbox")
-    nx = _cell(bb["xmax"], c) - _cell(bb["xmin"], c) + 1
-    ny = _cell(bb["ymax"], c) - _cell(bb["ymin"], c) + 1
-    return nx * ny
+    side = F.greatest(bb["xmax"] - bb["xmin"], bb["ymax"] - bb["ymin"])
+    steps = F.ceil(F.log(side / F.lit(cell_size * (GRID_SPAN - 1))) / F.lit(math.log(GRID_STEP)))
+    size = F.lit(cell_size) * F.pow(F.lit(float(GRID_STEP)), F.col(_RG))
+    return _with_bbox(polygons, geom).withColumn(_RG, F.greatest(steps, F.lit(0)).cast("int")).withColumn(
+        "__cells", F.struct(*[_cell(bb[c], size).alias(c) for c in ("xmin", "xmax", "ymin", "ymax")]))
 
 
 def polygon_cells(polygons: DataFrame, geom: str, cell_size: float) -> DataFrame:
-    """Copy each polygon into every grid cell its bounding box covers (``__site_cell_x/y``)."""
-    c = float(cell_size)
-    bb = "__bbox"
-    boxed = polygons if bb in polygons.columns else _with_bbox(polygons, geom)
+    """Copy each polygon into every cell its bounding box covers on its grid (``__site_grid``, ``__site_cell_x/y``)."""
+    placed = polygons if "__cells" in polygons.columns else _on_grid(polygons, geom, float(cell_size))
+    cells = F.col("__cells")
     return (
-        boxed
-        .withColumn(_RX, F.explode(F.sequence(_cell(F.col(bb)["xmin"], c), _cell(F.col(bb)["xmax"], c))))
-        .withColumn(_RY, F.explode(F.sequence(_cell(F.col(bb)["ymin"], c), _cell(F.col(bb)["ymax"], c))))
+        placed.withColumn(_RX, F.explode(F.sequence(cells["xmin"], cells["xmax"])))
+        .withColumn(_RY, F.explode(F.sequence(cells["ymin"], cells["ymax"])))
+        .drop("__cells")
     )
 
 
+def _flag_covered(points: DataFrame, cells: DataFrame, inside: str, fits: bool, flag: str) -> DataFrame:
+    """Each point once, with ``flag`` true when a polygon of ``cells`` holds it (one existence join)."""
+    same = f"{_RX} = {_LX} AND {_RY} = {_LY}"
+    if fits:
+        cells = F.broadcast(cells)
+    else:
+        points, cells = _salted_sides(points, cells)
+        same += " AND __site_salt = __salt"
+    flagged = points.sparkSession.sql(
+        f"SELECT *, EXISTS (SELECT 1 FROM {{cells}} WHERE {same} AND {inside}) AS {flag} FROM {{points}}",
+        cells=cells, points=points)
+    return flagged.drop(_LX, _LY, "__salt")
+
+
 def default_cell_size(polygons: DataFrame, geom: str) -> float:
     """A grid cell about the size of a typical polygon: the approximate median bounding-box side."""
     bb = polygon_bbox(f"`{geom}`")
@@ -262,25 +285,49 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
     itself is not carried unless listed.  For ``how='left'`` unmatched points
     (and NULL points) keep one row with NULL polygon fields; a point in two
     polygons gives two rows.
+
+    Points are looked up on the finest grid.  Only where a polygon of a coarser
+    grid holds a point, which an existence join finds out first, does the point
+    get a further copy for that grid.
     """
+    if how not in ("left", "inner"):
+        raise ValueError("how must be left or inner")
     polygon_columns = polygon_columns if polygon_columns is not None else [
         c for c in polygons.columns if c != geom]
     if cell_size is None:
         cell_size = default_cell_size(polygons, geom)
-    g = "__poly_geom"
-    boxed = _with_bbox(
-        polygons.select(*[F.col(c).alias(polygon_prefix + c) for c in polygon_columns], F.col(geom).alias(g)), g)
-    right_bytes = _measured_bytes(boxed, _cell_count(float(cell_size)), polygon=g)
-    right = polygon_cells(boxed, g, cell_size)
-    left = (
-        points.withColumn(_LX, _cell(F.col(point)["x"], cell_size))
-        .withColumn(_LY, _cell(F.col(point)["y"], cell_size))
-    )
-    p = F.col(point)
-    bb = F.col("__bbox")
-    residual = (
-        (p["x"] >= bb["xmin"]) & (p["x"] <= bb["xmax"]) & (p["y"] >= bb["ymin"]) & (p["y"] <= bb["ymax"])
-        & covers_point(f"`{g}`", f"`{point}`")
+    g, size = "__poly_geom", float(cell_size)
+    placed = _on_grid(
+        polygons.select(*[F.col(c).alias(polygon_prefix + c) for c in polygon_columns], F.col(geom).alias(g)), g, size)
+    cells = F.col("__cells")
+    copies = (cells["xmax"] - cells["xmin"] + 1) * (cells["ymax"] - cells["ymin"] + 1)
+    measured = placed.groupBy(_RG).agg(F.sum(_row_bytes(placed, g) * copies).alias("b")).collect()
+    right_bytes = {row[_RG]: int(row["b"]) for row in measured}
+    right = polygon_cells(placed, g, size)
+    inside = (
+        f"`{point}`.x BETWEEN __bbox.xmin AND __bbox.xmax AND `{point}`.y BETWEEN __bbox.ymin AND __bbox.ymax"
+        f" AND {covers_point_sql(g, f'`{point}`')}"
     )
-    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes)
-    return out.drop(g, "__bbox")
+    x, y = F.col(point)["x"], F.col(point)["y"]
+    limit = _broadcast_limit(points.sparkSession, broadcast_limit_bytes)
+    coarse = {grid: f"__on_grid_{grid}" for grid in sorted(right_bytes) if grid > 0}
+    left = points
+    for grid, flag in coarse.items():
+        width = size * GRID_STEP ** grid
+        left = _flag_covered(
+            left.withColumn(_LX, _cell(x, width)).withColumn(_LY, _cell(y, width)),
+            right.where(F.col(_RG) == grid).select(_RX, _RY, "__bbox", g), inside, 0 < right_bytes[grid] <= limit, flag)
+    if coarse:
+        grids = F.array(F.lit(0), *[F.when(F.col(flag), F.lit(grid)) for grid, flag in coarse.items()])
+        left = left.withColumn(_LG, F.explode(F.array_compact(grids)))
+    else:
+        left = left.withColumn(_LG, F.lit(0))
+    width = F.lit(size) * F.pow(F.lit(float(GRID_STEP)), F.col(_LG)) if coarse else size
+    left = left.withColumn(_LX, _cell(x, width)).withColumn(_LY, _cell(y, width))
+    out = cell_join(left, right, (F.col(_LG) == F.col(_RG)) & F.expr(inside), how, sum(right_bytes.values()),
+                    broadcast_limit_bytes)
+    if coarse:
+        # A miss on the finest grid is no miss when a coarser one has a match.
+        elsewhere = F.greatest(*[F.col(flag) for flag in coarse.values()], F.lit(False))
+        out = out.where(F.col("__bbox").isNotNull() | ~elsewhere)
+    return out.drop(g, "__bbox", _LG, _RG, *coarse.values())

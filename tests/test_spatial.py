@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from afterhours.functions.geometry import covers_point
-from afterhours.operators.spatial import point_in_polygon_join, proximity_flag, within_distance_join
+from afterhours.operators.spatial import point_in_polygon_join, polygon_cells, proximity_flag, within_distance_join
 
 POINTS = "id long, x double, y double"
 SITES = "sid long, x double, y double"
@@ -90,6 +90,30 @@ def test_point_in_polygon_equals_brute_force(spark, seed, cell):
         assert unmatched == {i for i, _ in points} - {a for a, _ in expected}
 
 
+def test_huge_polygons_make_few_copies_and_match_brute_force(spark):
+    """A polygon with a stray vertex and one 10,000 times the usual size, among small ones."""
+    stray = {"kind": "Polygon", "parts": [[[{"x": x, "y": y} for x, y in
+                                            ((5.0, 5.0), (8.0, 5.0), (-90000.0, -70000.0), (5.0, 8.0), (5.0, 5.0))]]]}
+    polys = [(i, _square(2.0 * i, 3.0, 1.0)) for i in range(10)] + [(50, stray), (51, _square(-10.0, -10.0, 10_000.0))]
+    gdf = spark.createDataFrame(polys, POLYS)
+    copies = {r.pid: r["count"] for r in polygon_cells(gdf, "geometry", 1.0).groupBy("pid").count().collect()}
+    assert set(copies) == {i for i, _ in polys} and max(copies.values()) <= 16
+    points = [(i, {"x": i % 25 - 2.0, "y": i // 25 - 2.0}) for i in range(300)]
+    points += [(900, {"x": -50.0, "y": 50.0}), (901, {"x": 9000.0, "y": 9000.0}), (902, None)]
+    pdf = spark.createDataFrame(points, "id long, point struct<x:double,y:double>")
+    brute = pdf.crossJoin(gdf).where(covers_point("geometry", "point")).select("id", "pid")
+    expected = {(r.id, r.pid) for r in brute.collect()}
+    expected |= {(i, None) for i, _ in points if i not in {a for a, _ in expected}}
+    assert (900, None) in expected and (901, 51) in expected
+    for limit in (None, 0):
+        for how in ("left", "inner"):
+            out = point_in_polygon_join(pdf, gdf, how=how, polygon_columns=["pid"], broadcast_limit_bytes=limit)
+            assert out.columns == ["id", "point", "poly_pid"]
+            rows = [(r.id, r.poly_pid) for r in out.collect()]
+            assert len(rows) == len(set(rows))
+            assert set(rows) == {(a, b) for a, b in expected if how == "left" or b is not None}
+
+
 def test_spatial_plans_have_no_nested_loops_or_python(spark, sf001):
     from afterhours.plans import incidents, zoning
 
