@@ -19,12 +19,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from afterhours.plans.bikes import TRIP_COLUMNS, prepare_trips
 from afterhours.plans.incidents import corridor_matrix_from, near_venue_vs_citywide
 from afterhours.plans.zoning import repair_zones, with_license_points
 from afterhours.session import shared_dir
-from afterhours.sources.scans import in_ranges
+from afterhours.sources.scans import geojson_scan, in_ranges, time_range_scan
 from afterhours.sources.sinks import feature_text, geojson_sink, table_sink
 from afterhours.sources.tables import SCHEMAS, Tables
 
@@ -91,6 +92,19 @@ def incident_ingest(spark: SparkSession, data_dir: str,
     return table.select(*cols)
 
 
+def landed_incident_slice(spark: SparkSession, data_dir: str,
+                          ranges: Sequence[tuple[str, str]] = (("2019-07-01", "2021-07-01"),),
+                          out_dir: str | None = None) -> DataFrame:
+    """Incidents per police district and month in the given time ranges of the landed incident table.
+
+    The table is partitioned by year, and years outside the ranges are not read.
+    """
+    landed = incident_ingest(spark, data_dir, out_dir=out_dir)
+    rows = time_range_scan(landed, "dispatch_date_time", ranges, partition_year="year")
+    month = F.trunc("dispatch_date_time", "month").alias("month")
+    return rows.groupBy("dc_dist", month).agg(F.count(F.lit(1)).alias("n"))
+
+
 # ---------------------------------------------------------------------------
 # Licences and zoning
 # ---------------------------------------------------------------------------
@@ -142,6 +156,19 @@ def corridor_feature_export(spark: SparkSession, data_dir: str, out_dir: str | N
     The run folder holds ``table`` (object id and feature text, Parquet) and
     ``features`` (the GeoJSON lines); the returned DataFrame reads ``table``.
     """
+    run = _write_corridor_features(spark, data_dir, out_dir)
+    return spark.read.parquet(os.path.join(run, "table"))
+
+
+def corridor_feature_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Corridor names, incident totals and polygons as another program reads them from the exported GeoJSON."""
+    run = _write_corridor_features(spark, data_dir, out_dir)
+    properties = T.StructType([T.StructField("name", T.StringType()), T.StructField("total", T.LongType())])
+    layer = geojson_scan(spark, os.path.join(run, "features"), properties)
+    return layer.select("name", "total", F.col("polygon").alias("geometry"))
+
+
+def _write_corridor_features(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     t = Tables(spark, data_dir)
     matrix = corridor_matrix_from(t.incidents, t.corridors)
     props = ["name"] + [c for c in matrix.columns if c.startswith("y")] + ["total"]
@@ -150,7 +177,7 @@ def corridor_feature_export(spark: SparkSession, data_dir: str, out_dir: str | N
     table_sink(features, os.path.join(run, "table"))
     written = spark.read.parquet(os.path.join(run, "table"))
     geojson_sink(written, os.path.join(run, "features"))
-    return written
+    return run
 
 
 def near_venue_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import io
 import json
 import os
+import re
 import tempfile
 import zipfile
 
@@ -15,6 +16,13 @@ from afterhours.sources.tables import SCHEMAS
 from afterhours.streaming import counts as streams
 
 
+def _partition_filters(df):
+    """What decides which partition folders are read, without the numbers of the columns."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    found = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)
+    return {re.sub(r"#\d+", "#N", f) for part in found for f in part.split(", ")}
+
+
 def test_csv_scan_declared_schema_and_na(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(os.path.join(folder, "a.csv"), "w") as fh:
@@ -99,6 +107,24 @@ def test_feature_export_round_trip(spark, sf001):
         assert feat["geometry"]["coordinates"][0][0] == [m.geometry.parts[0][0][0].x, m.geometry.parts[0][0][0].y]
 
 
+def test_feature_import_gives_back_the_exported_layer(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="features-"), "corridors")
+    back = ingest.corridor_feature_import(spark, sf001, out_dir=out)
+    layer = incidents.corridor_year_matrix(spark, sf001).select("name", "total", "geometry")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, layer.collect()))
+
+
+def test_landed_incident_slice_reads_only_its_years(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="slice-"), "incidents")
+    ranges = [("2019-07-01", "2020-02-01")]
+    got = ingest.landed_incident_slice(spark, sf001, ranges=ranges, out_dir=out)
+    assert _partition_filters(got) >= {"(year#N >= 2019)", "(year#N <= 2020)"}
+    raw = spark.read.parquet(os.path.join(sf001, "incidents.parquet")).distinct().toPandas()
+    raw = raw[(raw.dispatch_date_time >= "2019-07-01") & (raw.dispatch_date_time < "2020-02-01")]
+    expected = raw.groupby(["dc_dist", raw.dispatch_date_time.dt.strftime("%Y-%m-01")], dropna=False).size()
+    assert {(r.dc_dist, str(r.month)): r.n for r in got.collect()} == expected.to_dict()
+
+
 def test_sink_writes_partitioned_table(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
     df = spark.createDataFrame([(1, 2020), (2, 2021)], "id int, year int")
@@ -139,6 +165,21 @@ def test_stream_dedups_across_batches(spark, sf001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_stream_snapshots_replace_older_batches(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="stream-input-")
+    src = spark.read.schema(SCHEMAS["incidents"]).parquet(os.path.join(sf001, "incidents.parquet"))
+    for k in range(5):
+        src.where(F.col("objectid") % 5 == k).coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, "incidents.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-"), "night")
+    streamed = streams.night_firearm_stream_by_month(spark, folder, out_dir=out, max_files_per_trigger=1,
+                                                     snapshot_every=2)
+    batch = incidents.firearm_by_day_part(spark, sf001).where("after_six = '6PM - 6AM'").select("date", "n")
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+    assert "(batch_id#N > 3)" in _partition_filters(streamed)
+    assert sorted(os.listdir(out + "_snapshots")) == ["batch_id=1", "batch_id=3"]
+
+
 class _StubContext:
     """A SparkContext stand-in whose checkpoint setting is absent."""
 
