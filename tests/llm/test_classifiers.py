@@ -32,6 +32,22 @@ def test_quality_on_held_out_documents(spark):
     assert scored.count() == len(docs) and scored.where("score between 0 and 1").count() == len(docs)
 
 
+def test_quality_by_what_a_text_says(spark):
+    rng = random.Random(4)
+    # Made-up advertising in ordinary letters: only its words differ from the other texts.
+    offers = ["order", "cheap", "offer", "prize", "winner", "bonus"]
+    labels = [(i, int(i % 4 > 0), 0) for i in range(600)]
+    docs = []
+    for i, good, _ in labels:
+        words = prose(rng).split()
+        for _ in range(5):
+            word = rng.choice(offers)
+            words.insert(rng.randrange(1, len(words)), "".join(rng.sample(word, len(word))) if good else word)
+        docs.append((i, " ".join(words), None))
+    right, _ = outcome(spark, quality, docs, labels, "quality")
+    assert right > 0.95
+
+
 def test_toxicity_on_held_out_documents_and_disguised_insults(spark):
     rng = random.Random(2)
     insults = ["blockhead", "wretch", "buffoon", "imbecile"]
