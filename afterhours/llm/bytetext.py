@@ -65,14 +65,24 @@ class _Powers:
 _POWERS = _Powers()
 
 
+class RunHashes:
+    """64-bit hashes of runs within ``values``; equal runs hash alike anywhere."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        n = len(values)
+        _POWERS.reach(n + 1)
+        self.sums = np.zeros(n + 1, dtype=np.uint64)
+        np.cumsum(values * _POWERS.up[:n], dtype=np.uint64, out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of ``values[start:end]`` for each pair."""
+        lengths = (ends - starts).astype(np.uint64)
+        return mix((self.sums[ends] - self.sums[starts]) * _POWERS.down[starts] + lengths * np.uint64(0xD6E8FEB86659FD93))
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for each pair; equal runs hash alike anywhere."""
-    n = len(values)
-    _POWERS.reach(n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(values * _POWERS.up[:n], dtype=np.uint64, out=sums[1:])
-    lengths = (ends - starts).astype(np.uint64)
-    return mix((sums[ends] - sums[starts]) * _POWERS.down[starts] + lengths * np.uint64(0xD6E8FEB86659FD93))
+    return RunHashes(values)(starts, ends)
 
 
 def window_starts(text_of: np.ndarray, size: int) -> np.ndarray:
@@ -120,6 +130,20 @@ class Texts:
     def run_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return run_hashes(_BYTE_VALUES[self.data], starts, ends)
 
+    def without_words(self, words: Words, removed: np.ndarray, column: pa.Array) -> pa.Array:
+        """The texts without the flagged words and the white space up to the next word; nulls of ``column`` stay."""
+        if not removed.any():
+            return column
+        until = np.minimum(np.append(words.starts[1:], len(self.data)), self.offsets[words.text + 1])
+        cover = np.zeros(len(self.data) + 1, dtype=np.int8)
+        np.add.at(cover, words.starts[removed], 1)
+        np.add.at(cover, until[removed], -1)
+        left = np.cumsum(cover[:-1], dtype=np.int8) == 0
+        offsets = np.concatenate([[0], np.cumsum(self.per_text(left))]).astype(np.int64)
+        made = pa.Array.from_buffers(pa.large_string(), len(self), [
+            None, pa.py_buffer(offsets), pa.py_buffer(self.data[left])]).cast(pa.string())
+        return pc.if_else(column.is_valid(), made, pa.scalar(None, pa.string()))
+
 
 @dataclass
 class Words:

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,18 +184,7 @@ def _without(docs: DataFrame, window: int) -> DataFrame:
         np.add.at(change, places + window, -1)
         removed = np.cumsum(change[:-1]) > 0
         gone = np.bincount(words.text[removed], minlength=batch.num_rows)
-        if removed.any():
-            # A removed word goes with the white space up to the next word of its text.
-            until = np.append(words.starts[1:], len(texts.data))
-            until = np.minimum(until, texts.offsets[words.text + 1])
-            cover = np.zeros(len(texts.data) + 1, dtype=np.int8)
-            np.add.at(cover, words.starts[removed], 1)
-            np.add.at(cover, until[removed], -1)
-            left = np.cumsum(cover[:-1], dtype=np.int8) == 0
-            offsets = np.concatenate([[0], np.cumsum(texts.per_text(left))]).astype(np.int64)
-            made = pa.Array.from_buffers(pa.large_string(), batch.num_rows, [
-                None, pa.py_buffer(offsets), pa.py_buffer(texts.data[left])]).cast(pa.string())
-            column = pc.if_else(column.is_valid(), made, pa.scalar(None, pa.string()))
+        column = texts.without_words(words, removed, column)
         arrays = [column if c == "text" else batch.column(c) for c in columns]
         return pa.RecordBatch.from_arrays([*arrays, pa.array(counts), pa.array(gone)], [*columns, "n_words", "n_removed"])
 
