@@ -40,6 +40,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` spread."""
+    x = x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
+    x = x * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
+    x = x * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
@@ -130,6 +139,13 @@ class Texts:
     def run_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return run_hashes(_BYTE_VALUES[self.data], starts, ends)
 
+    def cut_out(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes between each start and end, as a binary column."""
+        lengths = ends - starts
+        offsets = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+        return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(self.data[places])])
+
     def without_words(self, words: Words, removed: np.ndarray, column: pa.Array) -> pa.Array:
         """The texts without the flagged words and the white space up to the next word; nulls of ``column`` stay."""
         if not removed.any():
