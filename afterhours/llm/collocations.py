@@ -25,16 +25,25 @@ from afterhours.llm.tables import map_batches, read, saved
 #: ``.``, ``,``, ``;``, ``:``, ``!``, ``?`` and line ends: no phrase reaches across them.
 _STOPS = byte_set((0x2E, 0x2E), (0x2C, 0x2C), (0x3A, 0x3B), (0x21, 0x21), (0x3F, 0x3F), (0x0A, 0x0D))
 _GAPS = _STOPS | byte_set((0x20, 0x20), (0x09, 0x09))
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
 #: Ids of phrases of one length take 32 bits, half a key.
 _MOST_PHRASES = (1 << 32) - 2
 _MOST_RANGE_BITS = 17
 
-_SHARD = "tokens binary, keys binary, counts binary, words binary, ends binary, word_langs binary, langs array<string>, lang_words array<long>"
+_SHARD = "tokens binary, keys binary, counts binary, words binary, lengths binary, word_langs binary, langs array<string>, lang_words array<long>"
 _STREAM = "slice long, stream binary, words array<struct<id:long,lang:string,word:string>>"
 _MERGED = "slice long, range int, kept binary, ids binary, keys binary, counts binary"
 
 
+def _bytes(stream: np.ndarray) -> bytes:
+    """A stream of 32-bit codes with first bytes first, then second ones: small codes compress well so."""
+    return stream.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _codes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1)
+
+
 class _Shard:
     """Words of many texts gathered into one stream of codes and a list of distinct words."""
 
@@ -77,10 +86,16 @@ class _Shard:
         tokens = np.concatenate([[0], code + 1])[np.concatenate(self.codes)]
         words = as_texts(pa.chunked_array(self.words).take(pa.array(first)))
         counts = np.bincount(tokens, minlength=len(keys) + 1)[1:]
-        blobs = [tokens.astype(np.int32), keys, counts, words.data, words.offsets[1:], np.concatenate(self.word_langs)[first].astype(np.int32)]
+        tokens = np.concatenate([[0], np.argsort(_by_count(counts)) + 1])[tokens]
+        blobs = [keys, counts, words.data, np.diff(words.offsets).astype(np.int32), np.concatenate(self.word_langs)[first].astype(np.int32)]
         return pa.RecordBatch.from_arrays(
-            [*(pa.array([b.tobytes()], pa.binary()) for b in blobs), pa.array([list(self.langs)]), pa.array([self.lang_words])],
-            ["tokens", "keys", "counts", "words", "ends", "word_langs", "langs", "lang_words"])
+            [*(pa.array([b], pa.binary()) for b in (_bytes(tokens), *(b.tobytes() for b in blobs))), pa.array([list(self.langs)]), pa.array([self.lang_words])],
+            ["tokens", "keys", "counts", "words", "lengths", "word_langs", "langs", "lang_words"])
+
+
+def _by_count(counts: np.ndarray) -> np.ndarray:
+    """Distinct words by falling count: a shard's stream numbers them so."""
+    return np.argsort(-counts, kind="stable")
 
 
 def _shards(docs: DataFrame, size: int) -> DataFrame:
@@ -122,7 +137,7 @@ def _counted(shards: DataFrame, range_bits: int, least: int, name: str) -> DataF
                 if single:
                     keys, counts = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["counts"], np.int64)
                 else:
-                    keys, counts = np.unique(_pairs(np.frombuffer(row["stream"], np.uint32))[1], return_counts=True)
+                    keys, counts = np.unique(_pairs(_codes(row["stream"]))[1], return_counts=True)
                 made = list(_filters(row["slice"], keys, counts, range_bits))
                 if made:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made), (pa.int64(), pa.int32(), pa.binary()))], ["slice", "range", "filter"])
@@ -178,7 +193,7 @@ def _thinned(stream: np.ndarray) -> bytes:
     """The stream with every run of zeros as one zero."""
     keep = np.ones(len(stream), dtype=bool)
     keep[1:] = (stream[1:] > 0) | (stream[:-1] > 0)
-    return stream[keep].astype(np.uint32).tobytes()
+    return _bytes(stream[keep])
 
 
 def _renamed(shards: DataFrame, counted: DataFrame, offsets: np.ndarray, range_bits: int, name: str) -> DataFrame:
@@ -187,13 +202,14 @@ def _renamed(shards: DataFrame, counted: DataFrame, offsets: np.ndarray, range_b
     def words(shard: pa.Table, replies: pa.Table) -> pa.Table:
         row = shard.to_pylist()[0]
         ids, first = _told(replies, np.frombuffer(row["keys"], np.uint64), offsets, range_bits)
-        stream = np.concatenate([[0], ids])[np.frombuffer(row["tokens"], np.int32)]
-        ends, of, langs, written = np.frombuffer(row["ends"], np.int64), np.frombuffer(row["word_langs"], np.int32), row["langs"], row["words"]
+        stream = np.concatenate([[0], ids[_by_count(np.frombuffer(row["counts"], np.int64))]])[_codes(row["tokens"])]
+        ends = np.cumsum(np.frombuffer(row["lengths"], np.int32))
+        of, langs, written = np.frombuffer(row["word_langs"], np.int32), row["langs"], row["words"]
         told = [{"id": int(ids[i]), "lang": langs[of[i]], "word": written[ends[i - 1] if i else 0:ends[i]].decode()} for i in np.flatnonzero(first)]
         return _one(row["slice"], stream, told)
 
     def phrases(shard: pa.Table, replies: pa.Table) -> pa.Table:
-        stream = np.frombuffer(shard.column("stream")[0].as_py(), np.uint32)
+        stream = _codes(shard.column("stream")[0].as_py())
         at, pairs = _pairs(stream)
         keys, place = np.unique(pairs, return_inverse=True)
         longer = np.zeros(len(stream), dtype=np.int64)
@@ -205,7 +221,7 @@ def _renamed(shards: DataFrame, counted: DataFrame, offsets: np.ndarray, range_b
         return pa.table([pa.array([slice_id]), pa.array([_thinned(stream)], pa.binary()), listed], ["slice", "stream", "words"])
 
     single = "keys" in shards.columns
-    own = shards.drop("counts", "lang_words") if single else shards.select("slice", "stream")
+    own = shards.drop("lang_words") if single else shards.select("slice", "stream")
     replies = counted.where("slice is not null").select("slice", "range", "kept", "ids")
     return saved(own.groupBy("slice").cogroup(replies.groupBy("slice")).applyInArrow(words if single else phrases, _STREAM), name)
 
@@ -260,14 +276,14 @@ def mine_collocations(docs: DataFrame, least: int = 30, share: int = 80, top: in
     r, n (all words of the language) and score, by score, count and phrase.
 
     A null text has no words; a null language is ``und``; repeated rows count each time; an empty
-    table gives an empty result.  ``shard_words`` is how many words one task counts at a time, and
-    about how many keys it merges.  Words are told apart by 64-bit hashes, phrases exactly.
+    table gives an empty result.  ``shard_words`` is how many words are
+    counted at a time.  Words are told apart by 64-bit hashes, phrases exactly.
     """
     shards = _shards(docs.select("text", "lang"), shard_words)
     totals = shards.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("t")).groupBy(F.col("t.langs").alias("lang")).agg(
         F.sum("t.lang_words").alias("total"))
     words = shards.agg(F.sum(F.length("tokens") / 4)).first()[0] or 0
-    range_bits = min(_MOST_RANGE_BITS, (int(words) // shard_words).bit_length())
+    range_bits = min(_MOST_RANGE_BITS, (int(words) // (4 * shard_words)).bit_length())
 
     streams, tables = shards, []
     for length in (1, 2, 3, 4):
