@@ -286,6 +286,28 @@ def covers_point_sql(geom: str, point: str) -> str:
     return f"coalesce({_let(geom, body)}, false)"
 
 
+def polygon_edges_sql(geom: str) -> str:
+    """All edges of each part (``array<array<struct<ax, ay, bx, by>>>``), to test many points against."""
+    part, ring = _fresh("part"), _fresh("ring")
+    edges = _edges(ring, lambda a, b: f"named_struct('ax', {a}.x, 'ay', {a}.y, 'bx', {b}.x, 'by', {b}.y)")
+    return f"transform(({geom}).parts, {part} -> flatten(transform({part}, {ring} -> {edges})))"
+
+
+def edges_cover_point_sql(edges: str, point: str) -> str:
+    """:func:`covers_point_sql` for a polygon given by its edges."""
+    def body(pt):
+        part, e = _fresh("part"), _fresh("e")
+        cross = f"(({e}.bx - {e}.ax) * ({pt}.y - {e}.ay) - ({pt}.x - {e}.ax) * ({e}.by - {e}.ay))"
+        crossed = (f"({e}.ay > {pt}.y) != ({e}.by > {pt}.y) AND "
+                   f"(CASE WHEN {e}.by > {e}.ay THEN {cross} > 0 ELSE {cross} < 0 END)")
+        touched = (f"{pt}.y BETWEEN least({e}.ay, {e}.by) AND greatest({e}.ay, {e}.by) AND "
+                   f"{pt}.x BETWEEN least({e}.ax, {e}.bx) AND greatest({e}.ax, {e}.bx) AND {cross} = 0")
+        return (f"exists({edges}, {part} -> size(filter({part}, {e} -> {crossed})) % 2 = 1"
+                f" OR exists({part}, {e} -> {touched}))")
+
+    return f"coalesce({_let(point, body)}, false)"
+
+
 # ---------------------------------------------------------------------------
 # Column functions
 # ---------------------------------------------------------------------------

@@ -30,7 +30,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterhours.functions.geometry import covers_point_sql, polygon_bbox
+from afterhours.functions.geometry import edges_cover_point_sql, polygon_bbox, polygon_edges_sql
+from afterhours.session import run_dir
 
 # Parts that the points of one cell are spread over when both sides are shuffled.
 SALTS = 16
@@ -59,16 +60,16 @@ def size_in_bytes(text: str) -> int:
 ROW_OVERHEAD_BYTES = 64
 
 
-def _row_bytes(df: DataFrame, polygon: str | None = None) -> Column:
-    """Approximate in-memory size of a row: fixed overhead, string lengths and polygon vertices."""
+def _row_bytes(df: DataFrame, edges: str | None = None) -> Column:
+    """Approximate in-memory size of a row: fixed overhead, string lengths and polygon edges."""
     size = F.lit(ROW_OVERHEAD_BYTES)
     for f in df.schema.fields:
         if f.dataType.simpleString() == "string":
             size = size + F.coalesce(F.length(F.col(f.name)), F.lit(0))
         else:
             size = size + F.lit(8)
-    if polygon is not None:
-        size = size + F.coalesce(F.size(F.flatten(F.flatten(F.col(polygon)["parts"]))), F.lit(0)) * 16
+    if edges is not None:
+        size = size + F.coalesce(F.size(F.flatten(edges)), F.lit(0)) * 32
     return size
 
 
@@ -225,24 +226,32 @@ def proximity_flag(points: DataFrame, sites: DataFrame, radius: float, flag: str
     return flagged.drop(_LX, _LY, "__salt", "__probe_x", "__probe_y")
 
 
-def _with_bbox(polygons: DataFrame, geom: str) -> DataFrame:
-    bb = "__bbox"
-    return polygons.withColumn(bb, polygon_bbox(f"`{geom}`")).where(F.col(bb).isNotNull())
+def prepare_polygons(polygons: DataFrame, columns: list[str], prefix: str = "", geom: str = "geometry") -> DataFrame:
+    """Polygons with the prefixed ``columns``, their bounding box ``__bbox`` and their edges ``__edges``.
+
+    A null or empty polygon holds no point and is left out.
+    """
+    named = polygons.select(*[F.col(c).alias(prefix + c) for c in columns], F.col(geom).alias("__geom"))
+    boxed = named.withColumn("__bbox", polygon_bbox("__geom")).where(F.col("__bbox").isNotNull())
+    return boxed.withColumn("__edges", F.expr(polygon_edges_sql("__geom"))).drop("__geom")
+
+
+def _side() -> Column:
+    bb = F.col("__bbox")
+    return F.greatest(bb["xmax"] - bb["xmin"], bb["ymax"] - bb["ymin"])
 
 
-def _on_grid(polygons: DataFrame, geom: str, cell_size: float) -> DataFrame:
+def _on_grid(prepared: DataFrame, cell_size: float) -> DataFrame:
     """Each polygon with the number of its grid and the range of cells that its bounding box covers there."""
     bb = F.col("__bbox")
-    side = F.greatest(bb["xmax"] - bb["xmin"], bb["ymax"] - bb["ymin"])
-    steps = F.ceil(F.log(side / F.lit(cell_size * (GRID_SPAN - 1))) / F.lit(math.log(GRID_STEP)))
+    steps = F.ceil(F.log(_side() / F.lit(cell_size * (GRID_SPAN - 1))) / F.lit(math.log(GRID_STEP)))
     size = F.lit(cell_size) * F.pow(F.lit(float(GRID_STEP)), F.col(_RG))
-    return _with_bbox(polygons, geom).withColumn(_RG, F.greatest(steps, F.lit(0)).cast("int")).withColumn(
+    return prepared.withColumn(_RG, F.greatest(steps, F.lit(0)).cast("int")).withColumn(
         "__cells", F.struct(*[_cell(bb[c], size).alias(c) for c in ("xmin", "xmax", "ymin", "ymax")]))
 
 
-def polygon_cells(polygons: DataFrame, geom: str, cell_size: float) -> DataFrame:
+def polygon_cells(placed: DataFrame) -> DataFrame:
     """Copy each polygon into every cell its bounding box covers on its grid (``__site_grid``, ``__site_cell_x/y``)."""
-    placed = polygons if "__cells" in polygons.columns else _on_grid(polygons, geom, float(cell_size))
     cells = F.col("__cells")
     return (
         placed.withColumn(_RX, F.explode(F.sequence(cells["xmin"], cells["xmax"])))
@@ -265,12 +274,9 @@ def _flag_covered(points: DataFrame, cells: DataFrame, inside: str, fits: bool,
     return flagged.drop(_LX, _LY, "__salt")
 
 
-def default_cell_size(polygons: DataFrame, geom: str) -> float:
+def default_cell_size(prepared: DataFrame) -> float:
     """A grid cell about the size of a typical polygon: the approximate median bounding-box side."""
-    bb = polygon_bbox(f"`{geom}`")
-    side = F.greatest(bb["xmax"] - bb["xmin"], bb["ymax"] - bb["ymin"])
-    row = polygons.agg(F.percentile_approx(side, 0.5, 1000).alias("s")).first()
-    size = row["s"] if row is not None else None
+    size = prepared.agg(F.percentile_approx(_side(), 0.5, 1000)).first()[0]
     return float(size) if size and size > 0 else 1.0
 
 
@@ -294,19 +300,23 @@ def point_in_polygon_join(points: DataFrame, polygons: DataFrame, how: str = "le
         raise ValueError("how must be left or inner")
     polygon_columns = polygon_columns if polygon_columns is not None else [
         c for c in polygons.columns if c != geom]
+    g, prepared = "__edges", prepare_polygons(polygons, polygon_columns, polygon_prefix, geom)
     if cell_size is None:
-        cell_size = default_cell_size(polygons, geom)
-    g, size = "__poly_geom", float(cell_size)
-    placed = _on_grid(
-        polygons.select(*[F.col(c).alias(polygon_prefix + c) for c in polygon_columns], F.col(geom).alias(g)), g, size)
+        # A layer of unknown size is prepared once, measured from its written boxes and then joined.
+        layer = run_dir(points.sparkSession, "polygons")
+        prepared.write.parquet(layer)
+        prepared = points.sparkSession.read.schema(prepared.schema).parquet(layer)
+        cell_size = default_cell_size(prepared)
+    size = float(cell_size)
+    placed = _on_grid(prepared, size)
     cells = F.col("__cells")
     copies = (cells["xmax"] - cells["xmin"] + 1) * (cells["ymax"] - cells["ymin"] + 1)
     measured = placed.groupBy(_RG).agg(F.sum(_row_bytes(placed, g) * copies).alias("b")).collect()
     right_bytes = {row[_RG]: int(row["b"]) for row in measured}
-    right = polygon_cells(placed, g, size)
+    right = polygon_cells(placed)
     inside = (
         f"`{point}`.x BETWEEN __bbox.xmin AND __bbox.xmax AND `{point}`.y BETWEEN __bbox.ymin AND __bbox.ymax"
-        f" AND {covers_point_sql(g, f'`{point}`')}"
+        f" AND {edges_cover_point_sql(g, f'`{point}`')}"
     )
     x, y = F.col(point)["x"], F.col(point)["y"]
     limit = _broadcast_limit(points.sparkSession, broadcast_limit_bytes)

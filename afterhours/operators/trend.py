@@ -143,6 +143,10 @@ def _level_key(v):
     return (0, v) if isinstance(v, (int, float)) else (1, str(v))
 
 
+class NothingToFit(ValueError):
+    """There are no rows to train a model on."""
+
+
 def fit_ols(df: DataFrame, response: str, terms: Sequence[Term], term_label=None) -> OlsModel:
     """Fit ``response ~ terms`` by least squares (see the module notes).
 
@@ -167,7 +171,7 @@ def fit_ols(df: DataFrame, response: str, terms: Sequence[Term], term_label=None
     # One row per factor-level combination: bounded by the factors' level counts.
     cells = rows.groupBy(*factors).agg(*aggs).collect()
     if not cells:
-        raise ValueError("no complete rows to fit")
+        raise NothingToFit("no complete rows to fit")
 
     levels = {f: sorted({c[f] for c in cells}, key=_level_key) for f in factors}
     label = term_label or (lambda t, lvl: t.name if lvl is None else f"{t.name}={lvl}")

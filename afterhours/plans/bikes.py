@@ -44,10 +44,14 @@ def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.select("month", "day_type", F.col("pos").alias("hour"), F.col("col").cast("long").alias("n"))
 
 
+def night_trips(trips: DataFrame, night_from: int = 21, night_to: int = 3) -> DataFrame:
+    """Prepared trips that start at night, from 21:00 to 03:59 by default."""
+    return prepare_trips(trips).where((F.col("hour") >= night_from) | (F.col("hour") <= night_to))
+
+
 def night_trips_by_station(spark: SparkSession, data_dir: str, night_from: int = 21, night_to: int = 3) -> DataFrame:
     """Night departures (21:00 to 03:59 by default) per start station and month label."""
-    t = prepare_trips(Tables(spark, data_dir).bike_trips)
-    night = t.where((F.col("hour") >= night_from) | (F.col("hour") <= night_to))
+    night = night_trips(Tables(spark, data_dir).bike_trips, night_from, night_to)
     return night.groupBy(
         "start_station", "start_lon", "start_lat", tm.month_label("start_ts").alias("month"),
     ).agg(F.count(F.lit(1)).alias("n"))

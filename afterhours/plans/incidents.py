@@ -11,15 +11,19 @@ shuffle, so even one huge group of copies never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterhours import presets
 from afterhours.functions import temporal as tm
-from afterhours.functions.geometry import project_point, project_polygon, repair_polygon_sql
+from afterhours.functions.geometry import (polygon_area, project_point, project_polygon, project_polygon_sql,
+                                           repair_polygon_sql)
 from afterhours.functions.missing import if_else
+from afterhours.operators.density import dense_groups
 from afterhours.operators.spatial import point_in_polygon_join, proximity_flag, within_distance_join
+from afterhours.plans.bikes import night_trips
 from afterhours.sources.tables import Tables
 
 PREPARED_COLUMNS = [
@@ -455,3 +459,91 @@ def incident_corridor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = place_incidents(prepare_incidents(t.incidents, carry=COORDINATES))
     matched = corridor_matches(pts, t.corridors, how="left")
     return matched.select("objectid", "year", "corridor_objectid", F.col("corridor_name").alias("name"))
+
+
+def night_firearm_points(incidents: DataFrame) -> DataFrame:
+    """Night firearm incidents of all years, counted once, with usable coordinates in state-plane feet."""
+    return place_incidents(prepare_incidents(incidents, keep=presets.FIREARM_OFFENCES, night_only=True, carry=COORDINATES))
+
+
+def incident_hot_spots(spark: SparkSession, data_dir: str, radius: float = presets.NEAR_VENUE_FEET,
+                       min_incidents: int = 5) -> DataFrame:
+    """Places where night firearm incidents cluster: connected groups of densely surrounded incidents.
+
+    An incident is dense with ``min_incidents`` within ``radius`` feet, itself included; dense incidents
+    within that distance share a hot spot.
+    """
+    pts = night_firearm_points(Tables(spark, data_dir).incidents)
+    groups = dense_groups(pts, radius, min_incidents)
+    places = pts.groupBy("x_ft", "y_ft").agg(
+        F.count(F.lit(1)).alias("n"), F.min("dispatch_date").alias("first"), F.max("dispatch_date").alias("last"))
+    n = F.sum("n")
+    return places.join(groups, ["x_ft", "y_ft"]).groupBy(F.col("group").alias("hot_spot")).agg(
+        n.alias("n"), (F.sum(F.col("x_ft") * F.col("n")) / n).alias("x_ft"), (F.sum(F.col("y_ft") * F.col("n")) / n).alias("y_ft"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"))
+
+
+SQUARE_FEET_PER_SQUARE_MILE = 5280 ** 2
+
+
+def corridor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commercial corridor with its area, active night venues, night bike departures and night firearm incidents.
+
+    The three kinds of points are matched with the corridors in one join.
+    """
+    t = Tables(spark, data_dir)
+    trips = with_feet(night_trips(t.bike_trips).select("start_lon", "start_lat"), "start_lon", "start_lat")
+    venues = select_night_licenses(t.licenses).where(F.col("licensestatus") == "Active")
+    layers = {"venues": venues, "trips": trips, "incidents": night_firearm_points(t.incidents)}
+    points = reduce(DataFrame.unionByName, [
+        layer.where(F.col("x_ft").isNotNull() & F.col("y_ft").isNotNull()).select("x_ft", "y_ft", F.lit(name).alias("layer"))
+        for name, layer in layers.items()])
+    # Many points share a place, a dock or a block: count them before they are matched.
+    points = points.groupBy("layer", "x_ft", "y_ft").agg(F.count(F.lit(1)).alias("n"))
+    counts = corridor_matches(points, t.corridors, how="inner").groupBy("corridor_objectid").agg(
+        *[F.sum(F.when(F.col("layer") == name, F.col("n")).otherwise(0)).alias(name) for name in layers])
+    area = polygon_area(project_polygon_sql(repair_polygon_sql("geometry"))) / SQUARE_FEET_PER_SQUARE_MILE
+    corridors = t.corridors.select("objectid", "name", area.alias("area_sqmi"))
+    joined = corridors.join(counts, F.col("objectid") == F.col("corridor_objectid"), "left")
+    return joined.select("objectid", "name", "area_sqmi", *[F.coalesce(name, F.lit(0)).alias(name) for name in layers],
+                         F.try_divide(F.coalesce("incidents", F.lit(0)).cast("double"), "area_sqmi").alias("incidents_per_sqmi"))
+
+
+PHASES = ("Before", "During", "After")
+
+
+def venue_incident_phases(spark: SparkSession, data_dir: str, radius: float = presets.NEAR_VENUE_FEET) -> DataFrame:
+    """Yearly rate of night firearm incidents near each night venue before, during and after its licence.
+
+    Dates are compared at midnight: up to the issue date counts as before, from the expiry date on
+    as after.  Phases without incidents have zero, and rates are per 365 days of the phase within the
+    span of the incident table.
+    """
+    t = Tables(spark, data_dir)
+    issued, expires = F.col("initialissuedate"), F.col("expirationdate")
+    venues = select_night_licenses(t.licenses).where(F.col("x_ft").isNotNull() & F.col("y_ft").isNotNull() & (expires > issued))
+    # Incidents of one place and day are alike here, so a busy address makes few pairs.
+    incidents = night_firearm_points(t.incidents).where(F.col("dispatch_date").isNotNull()).groupBy("x_ft", "y_ft", "dispatch_date").agg(
+        F.count(F.lit(1)).alias("__n"))
+    pairs = within_distance_join(incidents, venues, radius, how="inner", site_prefix="v_", distance_col=None,
+                                 site_columns=["objectid", "initialissuedate", "expirationdate"])
+    day = tm.timestamp_at_midnight(F.col("dispatch_date"))
+    phase = F.when(day <= F.col("v_initialissuedate"), "Before").when(day < F.col("v_expirationdate"), "During").otherwise("After")
+    counts = pairs.groupBy(F.col("v_objectid").alias("__venue")).agg(
+        *[F.sum(F.when(phase == p, F.col("__n")).otherwise(0)).alias(f"n_{p}") for p in PHASES])
+
+    dates = tm.parse_date(F.col("dispatch_date"))
+    span = t.incidents.agg(F.min(dates).alias("__from"), F.max(dates).alias("__to"))
+    total = F.coalesce(F.datediff("__to", "__from") + 1, F.lit(0))
+
+    def within(days: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(days, total))
+
+    until_issue = within(F.datediff(F.to_date(issued), "__from") + 1)
+    first_after = F.when(expires == F.date_trunc("day", expires), F.to_date(expires)).otherwise(F.date_add(F.to_date(expires), 1))
+    from_expiry = within(F.datediff("__to", first_after) + 1)
+    phases = F.array(*[F.struct(F.lit(p).alias("phase"), F.coalesce(f"n_{p}", F.lit(0)).alias("n"), days.cast("long").alias("days")) for p, days in zip(
+        PHASES, (until_issue, total - until_issue - from_expiry, from_expiry))])
+    rows = venues.join(F.broadcast(span)).join(counts, F.col("objectid") == F.col("__venue"), "left")
+    rows = rows.select(F.col("objectid").alias("license_objectid"), "legalname", F.explode(phases).alias("p"))
+    return rows.select("license_objectid", "legalname", "p.*", F.try_divide(365.0 * F.col("p.n"), F.col("p.days")).alias("per_year"))

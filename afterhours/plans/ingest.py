@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
-from datetime import datetime, timezone
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +23,10 @@ from afterhours.plans.bikes import TRIP_COLUMNS, prepare_trips
 from afterhours.plans.incidents import corridor_matrix_from, near_venue_vs_citywide
 from afterhours.plans.zoning import repair_zones, with_license_points
 from afterhours.session import shared_dir
+from afterhours.sources.runs import last_change, newest_run, run_folder
 from afterhours.sources.scans import geojson_scan, in_ranges, time_range_scan
 from afterhours.sources.sinks import feature_text, geojson_sink, table_sink
-from afterhours.sources.tables import SCHEMAS, Tables
+from afterhours.sources.tables import SCHEMAS, Tables, table_path
 
 DEFAULT_INCIDENT_RANGES = (("2017-01-01", "2024-06-01"),)
 
@@ -43,12 +42,6 @@ def default_output(spark: SparkSession, data_dir: str, name: str) -> str:
     return shared_dir(spark, "landed", f"layout{OUTPUT_LAYOUT}", tag, name)
 
 
-def run_folder(base: str) -> str:
-    """A new folder below ``base`` for one run's tables; names sort by start time (UTC)."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return os.path.join(base, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
-
-
 # ---------------------------------------------------------------------------
 # Incidents
 # ---------------------------------------------------------------------------
@@ -80,9 +73,10 @@ def incident_ingest(spark: SparkSession, data_dir: str,
                     ranges: Sequence[tuple[str, str]] = DEFAULT_INCIDENT_RANGES,
                     out_dir: str | None = None) -> DataFrame:
     """Land the incident extract for the given half-open time ranges as a year-partitioned table."""
-    run = run_folder(out_dir or default_output(spark, data_dir, "incidents"))
+    run = run_folder(out_dir or default_output(spark, data_dir, _landing_name(ranges)))
     raw = Tables(spark, data_dir).incidents
-    landed = land_incidents(raw, ranges)
+    # One task per year and part of it writes a file, instead of every task one in every year.
+    landed = land_incidents(raw, ranges).hint("rebalance", "year")
     table_sink(landed, os.path.join(run, "incidents"), partition_by=["year"])
     table = spark.read.parquet(os.path.join(run, "incidents"))
     quarantine = table.where(coordinate_problem(table).isNotNull()).select(
@@ -92,6 +86,21 @@ def incident_ingest(spark: SparkSession, data_dir: str,
     return table.select(*cols)
 
 
+def _landing_name(ranges: Sequence[tuple[str, str]]) -> str:
+    """Tables landed with different ranges lie in different folders."""
+    if tuple(map(tuple, ranges)) == DEFAULT_INCIDENT_RANGES:
+        return "incidents"
+    return "incidents-" + "-".join(f"{lo}-{hi}" for lo, hi in ranges).translate({ord(c): "_" for c in " :/"})
+
+
+def landed_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The landed incident table: the newest finished one, or a new one if the extract has changed since."""
+    base = out_dir or default_output(spark, data_dir, "incidents")
+    changed = last_change(spark, table_path(data_dir, "incidents"))
+    landed = newest_run(spark, base, "incidents", since=changed)
+    return incident_ingest(spark, data_dir, out_dir=out_dir) if landed is None else spark.read.parquet(landed)
+
+
 def landed_incident_slice(spark: SparkSession, data_dir: str,
                           ranges: Sequence[tuple[str, str]] = (("2019-07-01", "2021-07-01"),),
                           out_dir: str | None = None) -> DataFrame:
@@ -99,12 +108,28 @@ def landed_incident_slice(spark: SparkSession, data_dir: str,
 
     The table is partitioned by year, and years outside the ranges are not read.
     """
-    landed = incident_ingest(spark, data_dir, out_dir=out_dir)
-    rows = time_range_scan(landed, "dispatch_date_time", ranges, partition_year="year")
+    rows = time_range_scan(landed_incidents(spark, data_dir, out_dir), "dispatch_date_time", ranges, partition_year="year")
     month = F.trunc("dispatch_date_time", "month").alias("month")
     return rows.groupBy("dc_dist", month).agg(F.count(F.lit(1)).alias("n"))
 
 
+def incident_period_change(spark: SparkSession, data_dir: str,
+                           before: tuple[str, str] = ("2022-06-01", "2023-06-01"),
+                           after: tuple[str, str] = ("2023-06-01", "2024-06-01"),
+                           out_dir: str | None = None) -> DataFrame:
+    """Incidents per police district and offence in two half-open time slices, and the change between them.
+
+    Reads the landed table once, and only the years that a slice touches; an incident that lies in
+    both slices counts in both.
+    """
+    rows = time_range_scan(landed_incidents(spark, data_dir, out_dir), "dispatch_date_time", [before, after], partition_year="year")
+    at = F.col("dispatch_date_time")
+    counts = rows.groupBy("dc_dist", F.trim("text_general_code").alias("offence")).agg(
+        F.count_if(in_ranges(at, [before])).alias("n_before"), F.count_if(in_ranges(at, [after])).alias("n_after"))
+    change = F.col("n_after") - F.col("n_before")
+    return counts.select("*", change.alias("change"), F.try_divide(F.lit(100.0) * change, F.col("n_before")).alias("pct_change"))
+
+
 # ---------------------------------------------------------------------------
 # Licences and zoning
 # ---------------------------------------------------------------------------

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterhours import presets
 from afterhours.functions import temporal as tm
 from afterhours.functions.missing import millions, percent_change, strict_sum
 from afterhours.operators.relational import first_per_group
-from afterhours.operators.trend import OlsModel, factor, fit_ols, numeric
+from afterhours.operators.trend import NothingToFit, OlsModel, factor, fit_ols, numeric
 from afterhours.sources.tables import Tables
 
 TREND_LABEL = "Pre.Pandemic.Trend"
@@ -272,11 +272,17 @@ def _sector_columns(wide: DataFrame) -> list[str]:
     return [c for c in wide.columns if c not in (WIDE_ID, WIDE_TOTAL)]
 
 
+def _long_sectors(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per value column, labelled with the column's name, which may hold dots."""
+    cells = F.array(*[F.struct(F.lit(c).alias("sector"), F.col(f"`{c}`").alias("value")) for c in columns])
+    return wide.select(*keys, F.explode(cells).alias("cell")).select(*keys, "cell.*")
+
+
 def wide_tax_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unadjusted millions per period and sector column (the all-sector total excluded)."""
     wide = Tables(spark, data_dir).wage_wide
     sectors = _sector_columns(wide)
-    long = wide.unpivot([WIDE_ID], sectors, "sector", "value")
+    long = _long_sectors(wide, [WIDE_ID], sectors)
     return long.groupBy(WIDE_ID, "sector").agg(millions(strict_sum("value")).alias("millions"))
 
 
@@ -285,7 +291,7 @@ def wide_tax_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = Tables(spark, data_dir).wage_wide
     values = sorted(_sector_columns(wide)) + [WIDE_TOTAL]
     return wide.groupBy(F.year(WIDE_ID).alias("year")).agg(
-        *[millions(strict_sum(c)).alias(c) for c in values])
+        *[millions(strict_sum(f"`{c}`")).alias(c) for c in values])
 
 
 def period_label(d: Column) -> Column:
@@ -301,7 +307,7 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = Tables(spark, data_dir).wage_wide
     values = _sector_columns(wide) + [WIDE_TOTAL]
     long = wide.withColumn("__period", period_label(F.col(WIDE_ID))).where(F.col("__period").isNotNull())
-    long = long.unpivot(["__period"], values, "sector", "value")
+    long = _long_sectors(long, ["__period"], values)
 
     def period_sum(p: str) -> Column:
         inside = F.col("__period") == p
@@ -312,12 +318,34 @@ def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("pct_change", F.round(percent_change(F.col("after_m"), F.col("before_m")), 2))
 
 
+def recovery_timeline(spark: SparkSession, data_dir: str, since: str = "2020-03-01") -> DataFrame:
+    """When each sector's wage tax and the amusement tax first returned to trend, and since when they have stayed there.
+
+    Counts the dates from ``since`` on that have a gap to trend.  ``recovered_since`` starts the last
+    unbroken run of dates at or above trend; it is missing if the latest date is below.
+    """
+    wage = wage_shortfall(spark, data_dir).select(F.lit("wage").alias("tax"), F.col("sector").alias("series"), "date", "loss")
+    amusement = amusement_shortfall(spark, data_dir).select(F.lit("amusement").alias("tax"), F.lit("amusement").alias("series"), "date", "loss")
+    rows = wage.unionByName(amusement).withColumn("date", F.to_date("date")).where(
+        F.col("loss").isNotNull() & (F.col("date") >= F.lit(since).cast("date")))
+    reached = F.col("loss") >= 0
+    last_below = F.max(F.when(~reached, F.col("date"))).over(Window.partitionBy("tax", "series"))
+    stayed = reached & (F.col("__below").isNull() | (F.col("date") > F.col("__below")))
+    return rows.withColumn("__below", last_below).groupBy("tax", "series").agg(
+        F.count(F.lit(1)).alias("periods"), F.count_if(reached).alias("recovered"),
+        F.min(F.when(reached, F.col("date"))).alias("first_recovered"), F.min(F.when(stayed, F.col("date"))).alias("recovered_since"))
+
+
 def trend_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the wage-tax and amusement-tax trends fit the years before 2020."""
+    """How well the wage-tax and amusement-tax trends fit the years before 2020; a tax without such rows has none."""
     t = Tables(spark, data_dir)
-    models = {"wage": fit_wage_trend(prepare_wage(t.wage_tax)), "amusement": fit_amusement_trend(prepare_amusement(t.tax_collections))}
+    trends = {"wage": (fit_wage_trend, prepare_wage(t.wage_tax)), "amusement": (fit_amusement_trend, prepare_amusement(t.tax_collections))}
     rows = []
-    for name, m in models.items():
+    for name, (fit, prepared) in trends.items():
+        try:
+            m = fit(prepared)
+        except NothingToFit:
+            continue
         terms, left = m.n - m.df_residual - 1, m.df_residual
         unexplained = None if m.r_squared is None else 1 - m.r_squared
         adjusted = None if unexplained is None or left <= 0 else 1 - unexplained * (m.n - 1) / left

@@ -206,6 +206,47 @@ def by_right_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.lit(100.0) * F.col("n_licenses") / F.col("total_licenses")).alias("pct"))
 
 
+def by_right_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What opening each further zoning code to assembly by right would add: polygons, area and active assembly licences.
+
+    A licence counts for a code if it lies in a polygon of the code and in none that is by right
+    already.  Percentages compare with what is by right today.
+    """
+    t = Tables(spark, data_dir)
+    area = polygon_area(project_polygon_sql(repair_polygon_sql("geometry")))
+    codes = classify_zones(t.zones).groupBy("long_code", "assembly_allowed").agg(
+        F.count(F.lit(1)).alias("parcels"), F.sum(area).alias("area_sqft"))
+    today = codes.where(F.col("assembly_allowed") == BY_RIGHT).agg(F.sum("parcels").alias("__parcels"), F.sum("area_sqft").alias("__area"))
+    matched = match_zones(active_assembly(t.licenses), t.zones, how="inner")
+    per_license = matched.groupBy("objectid").agg(
+        F.max(F.col("zone_assembly_allowed") == BY_RIGHT).alias("by_right"), F.collect_set("zone_long_code").alias("codes"))
+    added = per_license.where(~F.col("by_right")).select(F.explode("codes").alias("__code")).groupBy("__code").agg(
+        F.count(F.lit(1)).alias("licenses"))
+    further = codes.where((F.col("assembly_allowed") != BY_RIGHT) & F.col("long_code").isNotNull())
+    rows = further.join(added, F.col("long_code") == F.col("__code"), "left").join(F.broadcast(today))
+    return rows.select(
+        "long_code", "assembly_allowed", "parcels", "area_sqft", F.coalesce("licenses", F.lit(0)).alias("licenses"),
+        F.try_divide(F.lit(100.0) * F.col("parcels"), "__parcels").alias("parcels_pct"),
+        F.try_divide(F.lit(100.0) * F.col("area_sqft"), "__area").alias("area_pct"))
+
+
+def assembly_amusement_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active assembly licences, each with the number of active amusement licences that its holder also has.
+
+    Holders are compared by legal name, whatever its case and white space.  A licence without a
+    name has an unknown holder: it matches nobody and its counts are missing.
+    """
+    licenses = Tables(spark, data_dir).licenses.where(F.col("licensestatus") == "Active")
+    name = F.lower(F.trim(F.regexp_replace("legalname", r"[ \t\r\n]+", " ")))
+    holder = F.when(name != "", name)
+    amusement = licenses.where(F.col("licensetype") == presets.AMUSEMENT_LICENSE).where(holder.isNotNull()).groupBy(
+        holder.alias("__name")).agg(F.count(F.lit(1)).alias("__n"))
+    assembly = licenses.where(F.col("licensetype") == presets.ASSEMBLY_LICENSE).select("objectid", "legalname", holder.alias("__holder"))
+    n = F.when(F.col("__holder").isNotNull(), F.coalesce("__n", F.lit(0)))
+    return assembly.join(amusement, F.col("__holder") == F.col("__name"), "left").select(
+        "objectid", "legalname", n.alias("amusement_licenses"), (n > 0).alias("also_amusement"))
+
+
 def license_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active assembly licences per council district polygon they fall in (NULL for none)."""
     t = Tables(spark, data_dir)

@@ -102,16 +102,3 @@ DAY_LABEL = "6AM - 6PM"
 
 # Distance, in feet, that counts as "near" a venue.
 NEAR_VENUE_FEET = 200.0
-
-# Half-open incident extract ranges used by the later report, one per year; each
-# yearly slice stops before 31 December, as the report wrote them.
-REPORT_INCIDENT_SLICES = (
-    ("2017-01-01", "2017-12-31"),
-    ("2018-01-01", "2018-12-31"),
-    ("2019-01-01", "2019-12-31"),
-    ("2020-01-01", "2020-12-31"),
-    ("2021-01-01", "2021-12-31"),
-    ("2022-01-01", "2022-12-31"),
-    ("2023-01-01", "2023-12-31"),
-    ("2024-01-01", "2024-06-01"),
-)

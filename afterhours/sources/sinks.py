@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,9 @@ def table_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # Null is an empty field and empty text a quoted one; blanks at either end stay.
+        writer.option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", '""').option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -34,15 +37,33 @@ def geojson_geometry(geom: Column) -> Column:
 
 
 def feature_text(properties: Sequence[str], geom: Column) -> Column:
-    """One GeoJSON Feature as text, with the named columns as properties."""
+    """One GeoJSON Feature as text, with the named columns as properties; a null geometry is null."""
     g = geojson_geometry(geom)
     props = F.to_json(F.struct(*[F.col(c) for c in properties]))
-    return F.concat(
-        F.lit('{"type":"Feature","properties":'), props,
-        F.lit(',"geometry":{"type":"'), g["type"], F.lit('","coordinates":'), g["coordinates"], F.lit("}}"),
-    )
+    shape = F.concat(F.lit('{"type":"'), g["type"], F.lit('","coordinates":'), g["coordinates"], F.lit("}"))
+    return F.concat(F.lit('{"type":"Feature","properties":'), props, F.lit(',"geometry":'),
+                    F.coalesce(F.when(geom.isNotNull(), shape), F.lit("null")), F.lit("}"))
 
 
 def geojson_sink(df: DataFrame, path: str, column: str = "feature") -> None:
     """Write one feature per line (line-delimited GeoJSON) to a new folder."""
     df.select(column).write.mode("errorifexists").text(path)
+
+
+def feature_collection_sink(df: DataFrame, path: str, column: str = "feature") -> None:
+    """Write features to a new folder, as one FeatureCollection document per file."""
+
+    def document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = False
+        for batch in batches:
+            lines = batch.column(0).to_pylist()
+            if lines and not opened:
+                lines[0], opened = '{"type":"FeatureCollection","features":[\n' + lines[0], True
+                lines[1:] = ["," + line for line in lines[1:]]
+            else:
+                lines = ["," + line for line in lines]
+            yield pa.RecordBatch.from_pydict({"line": pa.array(lines, pa.string())})
+        if opened:
+            yield pa.RecordBatch.from_pydict({"line": ["]}"]})
+
+    df.select(column).mapInArrow(document, "line string").write.mode("errorifexists").text(path)

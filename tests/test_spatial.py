@@ -8,7 +8,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from afterhours.functions.geometry import covers_point
-from afterhours.operators.spatial import point_in_polygon_join, polygon_cells, proximity_flag, within_distance_join
+from afterhours.operators.spatial import (
+    _on_grid, point_in_polygon_join, polygon_cells, prepare_polygons, proximity_flag, within_distance_join,
+)
 
 POINTS = "id long, x double, y double"
 SITES = "sid long, x double, y double"
@@ -96,7 +98,7 @@ def test_huge_polygons_make_few_copies_and_match_brute_force(spark):
                                             ((5.0, 5.0), (8.0, 5.0), (-90000.0, -70000.0), (5.0, 8.0), (5.0, 5.0))]]]}
     polys = [(i, _square(2.0 * i, 3.0, 1.0)) for i in range(10)] + [(50, stray), (51, _square(-10.0, -10.0, 10_000.0))]
     gdf = spark.createDataFrame(polys, POLYS)
-    copies = {r.pid: r["count"] for r in polygon_cells(gdf, "geometry", 1.0).groupBy("pid").count().collect()}
+    copies = {r.pid: r["count"] for r in polygon_cells(_on_grid(prepare_polygons(gdf, ["pid"]), 1.0)).groupBy("pid").count().collect()}
     assert set(copies) == {i for i, _ in polys} and max(copies.values()) <= 16
     points = [(i, {"x": i % 25 - 2.0, "y": i // 25 - 2.0}) for i in range(300)]
     points += [(900, {"x": -50.0, "y": 50.0}), (901, {"x": 9000.0, "y": 9000.0}), (902, None)]
