@@ -12,6 +12,7 @@ words whose neighbours also stand side by side in some item are streamed.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from afterhours.llm.tables import map_text, read, saved
 _SEPARATORS = byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
-#: Words of test items in one automaton; a larger benchmark is matched in several passes.
-PASS_WORDS = 2_000_000
+#: Words of test items in one automaton, which then takes about 200 MB; a larger benchmark is matched in
+#: several passes over the texts.
+PASS_WORDS = 300_000
 
 
 def _normalised(column: pa.Array) -> tuple[Texts, Words]:
@@ -149,27 +151,21 @@ class Matcher:
                 yield start + a, start + b, held
 
 
-def _matchers(items: DataFrame, window: int) -> list[Matcher]:
-    """One matcher for each ``PASS_WORDS`` words of the items."""
-    made, names, texts, size = [], [], [], 0
-
-    def close() -> None:
-        nonlocal names, texts, size
-        made.append(Matcher(names, _normalised(pa.array(texts, pa.string()))[1], window))
-        names, texts, size = [], [], 0
-
+def _matchers(items: DataFrame, window: int, pass_words: int) -> Iterator[Matcher]:
+    """One matcher after another, each for about ``pass_words`` words of the items."""
+    made, names, texts, size = 0, [], [], 0
     for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         names.append(row[0])
         texts.append(row[1])
-        size += len(row[1] or "") // 2
-        if size > PASS_WORDS:
-            close()
+        size += len(_normalised(pa.array([row[1]], pa.string()))[1].starts)
+        if size >= pass_words:
+            yield Matcher(names, _normalised(pa.array(texts, pa.string()))[1], window)
+            made, names, texts, size = made + 1, [], [], 0
     if names or not made:
-        close()
-    return made
+        yield Matcher(names, _normalised(pa.array(texts, pa.string()))[1], window)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, pass_words: int = PASS_WORDS) -> DataFrame:
     """Mark the words of ``docs`` that lie in a window of ``items``.
 
     ``docs`` has ``text``; ``items`` has ``item_id`` and ``text``.  Texts are lower-cased (A-Z)
@@ -180,11 +176,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     columns of these names are replaced.
 
     Null and empty texts have no words, and an empty benchmark hits nothing.  Items that repeat
-    an id count once, and an item without an id hits words but is not listed.
+    an id count once, and an item without an id hits words but is not listed.  A benchmark of more
+    than ``pass_words`` words takes several passes over the texts, with one automaton at a time.
     """
     docs = docs.drop("n_words", "n_hit", "leaks", "leaked_items")
     docs = docs.withColumn("leaks", F.array().cast("array<long>")).withColumn("leaked_items", F.array().cast("array<string>"))
-    for count, matcher in enumerate(_matchers(items, window)):
+    for count, matcher in enumerate(_matchers(items, window, pass_words)):
         docs = _mark(saved(docs, "leaks") if count else docs.withColumn("n_words", F.lit(0).cast("long"))
                      .withColumn("n_hit", F.lit(0).cast("long")), matcher)
     return docs
@@ -232,26 +229,28 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, coverage:
 
     A document goes as a whole if more than ``coverage`` of its words are hit.  From the others
     the hit passages are cut, each leaving one space.  Documents without a hit are unchanged,
-    and so are all columns but ``text``.
+    and so are all columns but ``text``; a null or empty text stays, as it has no words.
     """
     columns = docs.columns
     found = find_leaks(docs.select(F.struct("*").alias("__row"), "text"), items, window)
     found = found.where(F.col("n_hit") <= coverage * F.col("n_words"))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        leaky = np.flatnonzero(pc.fill_null(pc.list_value_length(batch.column("leaks")), 0).to_numpy(zero_copy_only=False))
+        if not len(leaky):
+            return batch
         texts = batch.column("text").to_pylist()
-        for row, spans in enumerate(batch.column("leaks").to_pylist()):
-            if spans:
-                raw, at, parts = texts[row].encode(), 0, []
-                for a, b in zip(spans[::2], spans[1::2], strict=True):
-                    parts.append(raw[at:a])
-                    at = b
-                texts[row] = b" ".join([*parts, raw[at:]]).decode()
+        for row in leaky.tolist():
+            spans = batch.column("leaks")[row].as_py()
+            raw, at, parts = texts[row].encode(), 0, []
+            for a, b in zip(spans[::2], spans[1::2], strict=True):
+                parts.append(raw[at:a])
+                at = b
+            texts[row] = b" ".join([*parts, raw[at:]]).decode()
         return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
     found = found.select("__row", "text", "leaks")
-    leaky = map_text(found.where(F.size("leaks") > 0), cut, found.schema)
-    return found.where(F.size("leaks") == 0).unionByName(leaky).select(
+    return map_text(found, cut, found.schema).select(
         *[F.col("text") if c == "text" else F.col("__row")[c].alias(c) for c in columns])
 
 

@@ -4,7 +4,8 @@ Linking works on distinct fingerprints, so any number of exact copies counts onc
 
 1. Fingerprints are dealt into shards.  The 64 bits form six blocks; two fingerprints that
    differ in at most four bits agree on at least two whole blocks, so each goes to the fifteen
-   shards of its block pairs and every close pair meets in one.
+   shards of its block pairs and every close pair meets in one.  Crowded shards are dealt again
+   by three of seven smaller blocks.
 2. Inside a shard a vantage-point tree finds the close pairs.  Points are split by their
    distance to a vantage point; by the triangle inequality only points near the dividing
    distance can have partners on the other side, and only those are compared across it.
@@ -26,6 +27,10 @@ from pyspark.sql import functions as F
 from afterhours.llm.tables import HOT_SHARE, look_up, map_batches, map_text, read, saved
 
 _BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+#: Two fingerprints within four bits also agree on three whole blocks of these seven.
+_FINE_BLOCKS = ((0, 10), (10, 9), (19, 9), (28, 9), (37, 9), (46, 9), (55, 9))
+#: A shard of more distinct fingerprints than this is dealt again by three blocks.
+CROWDED = 1 << 16
 #: The block pairs find every pair of fingerprints that differ in up to this many bits.
 MAX_DISTANCE = len(_BLOCKS) - 2
 _LEAF = 256
@@ -167,15 +172,35 @@ def _shard_links(distance: int):
     return run
 
 
-def close_links(prints: DataFrame, distance: int) -> DataFrame:
-    """Links (``node``, ``least``) that connect all distinct fingerprints within ``distance`` bits."""
+def _dealt(prints: DataFrame, blocks: tuple[tuple[int, int], ...], equal: int) -> DataFrame:
+    """Each fingerprint once per choice of ``equal`` blocks, with a shard for what the blocks hold."""
+    values = [F.shiftrightunsigned("print", at).bitwiseAND((1 << bits) - 1) for at, bits in blocks]
+    widest = max(bits for _, bits in blocks)
+    shards = []
+    for number, chosen in enumerate(combinations(values, equal)):
+        shard = F.lit(number).cast("long")
+        for value in chosen:
+            shard = F.shiftleft(shard, widest) + value
+        # The number of blocks keeps the two ways to deal apart.
+        shards.append(F.lit(equal << 48) + shard)
+    return prints.select("print", F.explode(F.array(*shards)).alias("shard"))
+
+
+def close_links(prints: DataFrame, distance: int, crowded: int = CROWDED) -> DataFrame:
+    """Links (``node``, ``least``) that connect all distinct fingerprints within ``distance`` bits.
+
+    Shards with more than ``crowded`` fingerprints are dealt again by more and smaller blocks, so
+    that no task gets one whole; close pairs of such a shard meet in one of the finer ones.
+    """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"distance must be from 0 to {MAX_DISTANCE}")
-    block = [F.shiftrightunsigned("print", at).bitwiseAND((1 << bits) - 1) for at, bits in _BLOCKS]
-    shards = F.array(*[F.lit(i << 22) + F.shiftleft(a, 11) + b for i, (a, b) in enumerate(combinations(block, 2))])
-    dealt = prints.select("print", F.explode(shards).alias("shard"))
+    dealt = _dealt(prints, _BLOCKS, 2)
+    full = saved(dealt.groupBy("shard").count().where(F.col("count") > crowded).select("shard"), "crowded")
+    if not full.isEmpty():
+        again = dealt.join(full, "shard", "left_semi").select("print").distinct()
+        dealt = dealt.join(full, "shard", "left_anti").select("print", "shard").unionByName(_dealt(again, _FINE_BLOCKS, 3))
     dealt = dealt.repartition("shard").sortWithinPartitions("shard")
-    return map_batches(dealt, _shard_links(distance), "node long, least long").where("node != least").distinct()
+    return map_batches(dealt.select("shard", "print"), _shard_links(distance), "node long, least long").where("node != least").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -241,7 +266,10 @@ def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFram
     groups = near_duplicates(docs, shingle, distance)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id")).distinct()
     kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-    return kept.withColumn("__text", F.xxhash64("text")).dropDuplicates(["doc_id", "__text"]).drop("__text")
+    text = "__text"
+    while text in docs.columns:
+        text += "_"
+    return kept.withColumn(text, F.xxhash64("text")).dropDuplicates(["doc_id", text]).drop(text)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

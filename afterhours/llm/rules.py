@@ -24,12 +24,17 @@ _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _MARKS = np.isin(np.arange(256), np.frombuffer(b"!?", dtype=np.uint8))
 _UPPER = byte_set((0x41, 0x5A))
 _DIGITS = byte_set((0x30, 0x39))
+_LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 #: Continuation bytes do not start a character.
 _FIRST_BYTES = ~byte_set((0x80, 0xBF))
 
-#: Each rule: when it votes "bad" and when "good"; otherwise it abstains.
+#: Each kind of junk shows to two rules at least: symbols in the text, in its words
+#: and in place of letters, repetition in windows and in single words, shouting in capitals and exclamations.  Each rule: when it votes "bad" and when "good"; otherwise it abstains.
 RULES = {
     "symbols": ("n_symbols > 0.05 * word_chars", "n_symbols < 0.005 * word_chars"),
+    "marked words": ("n_marked > 0.2 * n_words", "n_marked < 0.1 * n_words"),
+    "letters": ("n_letters < 0.85 * word_chars", "n_letters > 0.92 * word_chars"),
+    "few words": ("n_again > 0.7 * n_words", "n_again < 0.5 * n_words"),
     "repeated words": ("n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
     "repeated lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines < 0.1 * n_lines"),
     "capitals": ("n_upper > 0.3 * word_chars", "n_upper < 0.1 * word_chars"),
@@ -38,11 +43,11 @@ RULES = {
     "word length": ("word_chars > 15 * n_words or word_chars < 2 * n_words", "word_chars between 3 * n_words and 10 * n_words"),
 }
 _GOOD, _BAD, _ABSTAIN = 0, 1, 2
-#: A rule that votes "bad" on more good documents than this is not trusted to do so: what it
-#: marks counts as bad.  Without the bound, a kind of junk that only one rule sees would pass
-#: for a habit of good documents.
-FALSE_ALARMS = 0.003
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_digits")
+#: What is assumed before looking at the documents: how many of the good and of the bad ones a rule
+#: votes "bad" on, with the weight of ``PRIOR_SHARE`` of all documents.  More than that are followed.
+ALARMS = (0.01, 0.3)
+PRIOR_SHARE = 0.03
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_digits", "n_marked", "n_again", "n_letters")
 
 
 def _seen_before(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +81,12 @@ def _repeated_words(words: Words, size: int = 3) -> np.ndarray:
     return np.bincount(words.text[np.cumsum(change[:-1]) > 0], minlength=words.n_texts)
 
 
+def _marked_words(texts: Texts, words: Words) -> np.ndarray:
+    """Words of each text with a symbol in them."""
+    sums = np.concatenate([[0], np.cumsum(_SYMBOLS[texts.data])])
+    return np.bincount(words.text[sums[words.ends] > sums[words.starts]], minlength=len(texts))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and the counts that the rules compare (all zero for a null text)."""
 
@@ -93,6 +104,9 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_upper": texts.per_text(_UPPER[texts.data]),
             "n_marks": texts.per_text(_MARKS[texts.data]),
             "n_digits": texts.per_text(_DIGITS[texts.data]),
+            "n_marked": _marked_words(texts, words),
+            "n_letters": texts.per_text(_LETTERS[texts.data] & _FIRST_BYTES[texts.data]),
+            "n_again": np.bincount(words.text[_seen_before(words.text, words.hashes)[0]], minlength=len(texts)),
         }
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(counts[c]) for c in _COUNTS)], ["doc_id", *_COUNTS])
 
@@ -103,19 +117,19 @@ def fit(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """The probability that documents with each row of ``votes`` are good.
 
     ``votes`` has a row per combination and a column per rule, ``counts`` the documents with
-    it.  It starts from rules that are mostly right and from mostly good documents, and from
-    there follows the data.
+    it.  Expectation-maximisation starts from rules that are mostly right and from mostly good
+    documents, and from there follows the data; ``ALARMS`` only holds where a rule has little to say.
     """
     # How probable a "bad" vote is on good and on bad documents, for each rule that does vote.
-    alarm = np.array([[FALSE_ALARMS], [0.3]]) * np.ones(votes.shape[1])
+    alarm = np.array(ALARMS)[:, None] * np.ones(votes.shape[1])
     cast = [(votes == vote).astype(float) for vote in (_GOOD, _BAD)]
+    assumed = PRIOR_SHARE * counts.sum() + 1
     good = 0.8
     for _ in range(rounds):
         odds = np.log(good / (1 - good)) + cast[_GOOD] @ np.log((1 - alarm[0]) / (1 - alarm[1])) + cast[_BAD] @ np.log(alarm[0] / alarm[1])
         posterior = 1 / (1 + np.exp(-odds))
         for side, weight in enumerate((posterior * counts, (1 - posterior) * counts)):
-            alarm[side] = (weight @ cast[_BAD] + 0.1) / (weight @ (cast[_GOOD] + cast[_BAD]) + 1)
-        alarm[0] = np.minimum(alarm[0], FALSE_ALARMS)
+            alarm[side] = (weight @ cast[_BAD] + assumed * ALARMS[side]) / (weight @ (cast[_GOOD] + cast[_BAD]) + assumed)
         good = float(np.clip(posterior @ counts / max(counts.sum(), 1), 0.01, 0.99))
     return posterior
 

@@ -150,9 +150,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     marks = look_up(anchors.select("hash", "__key", "at"), shared, "hash", shared.where(hot), F.col("__key") + F.col("at"))
     marks = marks.where("n is not null").select(
         "__key", (F.col("at") * 2 + hot.cast("int")).cast("int").alias("mark"))
-    marks = marks.unionByName(copies).groupBy("__key").agg(F.collect_list("mark").alias("marks"))
+    marks = marks.unionByName(copies).groupBy("__key").agg(F.collect_set("mark").alias("marks"))
 
-    windows = _window_rows(keyed.join(marks, "__key"), window)
+    windows = _window_rows(narrow.join(marks, "__key"), window)
     first = windows.groupBy("hash").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.max("salt").alias("salted"))
     first = first.where("least < most").select(

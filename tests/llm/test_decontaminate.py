@@ -2,7 +2,6 @@ import hashlib
 import random
 import re
 
-import afterhours.llm.decontaminate as module
 from afterhours.llm.decontaminate import find_leaks, remove_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -46,9 +45,9 @@ def tables(spark, items, docs):
     return spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
 
 
-def check(spark, seed):
+def check(spark, seed, **options):
     items, docs = random_case(seed)
-    got = {r.doc_id: (r.n_words, r.n_hit, r.leaked_items) for r in find_leaks(*tables(spark, items, docs)).collect()}
+    got = {r.doc_id: (r.n_words, r.n_hit, r.leaked_items) for r in find_leaks(*tables(spark, items, docs), **options).collect()}
     for i, text in docs:
         n, hit, held = brute_force(text, items)
         assert got[i] == (n, hit, [x for x in held if x != "None"])
@@ -58,9 +57,18 @@ def test_hits_match_brute_force(spark):
     check(spark, 1)
 
 
-def test_a_large_benchmark_is_matched_in_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(module, "PASS_WORDS", 300)
-    check(spark, 2)
+def test_a_large_benchmark_is_matched_in_several_passes(spark):
+    check(spark, 2, pass_words=60)
+
+
+def test_clashing_columns_stay(spark):
+    item = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"so {item} it is said by all of them in the end and so on and on and on", "a", 5), (2, None, None, None)],
+                                 "doc_id long, text string, leaks string, __row int")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = remove_leaks(docs, items)
+    assert left.columns == docs.columns
+    assert [(r.doc_id, r.leaks, r["__row"]) for r in left.orderBy("doc_id").collect()] == [(1, "a", 5), (2, None, None)]
 
 
 def test_removal_cuts_passages_and_drops_mostly_leaked_documents(spark):

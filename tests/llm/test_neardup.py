@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from afterhours.llm.neardup import _close, close_links, components, fingerprint, keep_first, near_duplicates
@@ -64,12 +65,13 @@ def test_tree_links_connect_what_pairwise_comparison_connects():
     assert [top(p) for p in prints] == [prints[i] for i in expected]
 
 
-def test_shards_miss_no_link(spark):
+@pytest.mark.parametrize("crowded", [1 << 16, 20])
+def test_shards_miss_no_link(spark, crowded):
     prints = sorted(set(clustered(random.Random(3), 900)))
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     order = sorted(signed)
     by_value = [x & ((1 << 64) - 1) for x in order]
-    found = {r.node: r.least for r in components(close_links(spark.createDataFrame([(x,) for x in signed], "print long"), 4)).collect()}
+    found = {r.node: r.least for r in components(close_links(spark.createDataFrame([(x,) for x in signed], "print long"), 4, crowded)).collect()}
     expected = reachable(by_value)
     assert [found.get(x, x) for x in order] == [order[i] for i in expected]
 

@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter
 
-from afterhours.llm.rules import judge, measure
+import numpy as np
+import pytest
+
+from afterhours.llm.rules import RULES, fit, judge, measure
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -35,3 +38,18 @@ def test_votes_separate_junk_from_prose_without_labels(spark, documents):
     for r in judge(documents(rows)).collect():
         assert (r.good >= 0.5) == (r.doc_id % 5 != 0)
     assert judge(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.1, 0.3, 0.5])
+@pytest.mark.parametrize("rule", RULES)
+def test_a_large_clean_source_that_trips_one_rule_is_kept(rule, share):
+    """Votes made up for this test: prose, three kinds of junk that two or more rules see, and the source."""
+    kinds = {"prose": [], "symbols": ["symbols", "marked words", "letters"], "echo": ["few words", "repeated words"],
+             "shouting": ["letters", "capitals", "exclamations"], "source": [rule]}
+    counts = np.array([(1 - share) * 0.9, (1 - share) * 0.05, (1 - share) * 0.03, (1 - share) * 0.02, share]) * 1e6
+    votes = np.array([[int(name in tripped) for name in RULES] for tripped in kinds.values()])
+    good = dict(zip(kinds, fit(votes, counts) >= 0.5))
+    assert good["prose"] and good["source"]
+    assert not good["symbols"] and not good["shouting"]
+    # Where a whole source repeats its words, repetition says little about junk.
+    assert not good["echo"] or rule in kinds["echo"]

@@ -57,3 +57,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in rows) == [(0, 0, 0), (0, 80, 0), (1, 80, 0), (1, 80, 0), (2, 80, 80)]
     assert {r.hash for r in rows} == {"a", "b", None}
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_a_column_named_like_an_inner_one(spark):
+    rng = random.Random(6)
+    long = " ".join(str(rng.randrange(10 ** 6)) for _ in range(300))
+    df = spark.createDataFrame([(7, long, "m")] * 300 + [(3, long + " end", "n"), (9, "x " + long, None)], "doc_id long, text string, marks string")
+    got = sorted((r.doc_id, r.n_removed, r.marks or "") for r in remove_repeats(df).collect())
+    assert got == [(3, 0, "n")] + [(7, 300, "m")] * 300 + [(9, 300, "")]
