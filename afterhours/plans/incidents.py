@@ -547,3 +547,73 @@ def venue_incident_phases(spark: SparkSession, data_dir: str, radius: float = pr
     rows = venues.join(F.broadcast(span)).join(counts, F.col("objectid") == F.col("__venue"), "left")
     rows = rows.select(F.col("objectid").alias("license_objectid"), "legalname", F.explode(phases).alias("p"))
     return rows.select("license_objectid", "legalname", "p.*", F.try_divide(365.0 * F.col("p.n"), F.col("p.days")).alias("per_year"))
+
+
+def corridor_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Night visitors of each commercial corridor by bike: how many, from how far, and from which districts.
+
+    Trips between the same two places are counted before they are matched, as all trips run
+    between a few hundred docks.
+    """
+    t = Tables(spark, data_dir)
+    hour = F.hour(tm.parse_month_day_year_time(F.col("end_time")))
+    places = t.bike_trips.where((hour >= 21) | (hour < 4)).groupBy("start_lon", "start_lat", "end_lon", "end_lat").agg(
+        F.count(F.lit(1)).alias("n"))
+    start = project_point(F.col("start_lon"), F.col("start_lat"))
+    visits = corridor_matches(with_feet(places, "end_lon", "end_lat").withColumn("__start", start), t.corridors, how="inner")
+    miles = F.sqrt(F.pow(F.col("x_ft") - F.col("__start")["x"], 2) + F.pow(F.col("y_ft") - F.col("__start")["y"], 2)) / 5280
+    known = F.sum(F.when(F.col("__start").isNotNull(), F.col("n")))
+    totals = visits.groupBy("corridor_objectid").agg(
+        F.sum("n").alias("visits"), F.try_divide(F.sum(miles * F.col("n")), known).alias("mean_miles"))
+
+    districts = t.districts.select("district", project_polygon(repair_polygon_sql("geometry")).alias("geometry"))
+    from_where = point_in_polygon_join(visits.select("corridor_objectid", "n", "__start"), districts, how="left", point="__start",
+                                       polygon_columns=["district"], polygon_prefix="", cell_size=4 * CORRIDOR_CELL_FEET)
+    origin = F.struct(F.col("district").isNull().alias("unknown"), "district", "n")
+    # At most one entry per district and corridor.
+    origins = from_where.groupBy("corridor_objectid", "district").agg(F.sum("n").alias("n")).groupBy(
+        F.col("corridor_objectid").alias("__corridor")).agg(F.sort_array(F.collect_list(origin)).alias("origins"))
+
+    rows = t.corridors.select("objectid", "name").join(totals, F.col("objectid") == F.col("corridor_objectid"), "left").join(
+        origins, F.col("objectid") == F.col("__corridor"), "left")
+    visited = F.coalesce("visits", F.lit(0))
+    average = F.avg(visited).over(Window.partitionBy(F.lit(0)))
+    return rows.select(
+        "objectid", "name", visited.alias("visits"), F.try_divide(F.lit(100.0) * visited, average).alias("pct_of_average"), "mean_miles",
+        F.coalesce(F.transform("origins", lambda o: F.struct(o["district"].alias("district"), o["n"].alias("n"))),
+                   F.array().cast("array<struct<district:int,n:bigint>>")).alias("origins"))
+
+
+def _block_centres(placed: DataFrame) -> DataFrame:
+    """Per block, its placed incidents and their median longitude and latitude.
+
+    Equal coordinates are counted first, so a block with very many incidents at a few places is
+    small; the middle ones are then found from running counts, without gathering a block's rows.
+    """
+    axes = F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).alias("value")) for c in ("lng", "lat")])
+    values = placed.select("location_block", F.explode(axes).alias("a")).groupBy("location_block", "a.axis", "a.value").agg(
+        F.count(F.lit(1)).alias("n"))
+    sizes = placed.groupBy(F.col("location_block").alias("__block")).agg(F.count(F.lit(1)).alias("size"))
+    upto = F.sum("n").over(Window.partitionBy("location_block", "axis").orderBy("value"))
+    ranked = values.withColumn("upto", upto).join(sizes, F.col("location_block") == F.col("__block"))
+    low, high = F.expr("(size + 1) div 2"), F.expr("size div 2 + 1")
+    first = F.col("upto") - F.col("n")
+
+    def median(axis: str) -> Column:
+        at = [F.max(F.when((F.col("axis") == axis) & (first < rank) & (F.col("upto") >= rank), F.col("value"))) for rank in (low, high)]
+        return ((at[0] + at[1]) / 2).alias(f"{axis}_block")
+
+    return ranked.groupBy("__block").agg(F.first("size").alias("size"), median("lng"), median("lat"))
+
+
+def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident with a position: its own, or the centre of its block where its own is unusable."""
+    rows = Tables(spark, data_dir).incidents.select("objectid", "location_block", *COORDINATES).distinct()
+    usable = usable_coordinates(rows) & F.coalesce((F.col("lat") > 1) & (F.col("lng") > -76) & (F.col("lng") < -73), F.lit(False))
+    rows = rows.withColumn("__usable", usable)
+    found = rows.join(_block_centres(rows.where("__usable")), F.col("location_block") == F.col("__block"), "left")
+    own = F.col("__usable")
+    return found.select(
+        "objectid", "location_block", *[F.when(own, F.col(c)).otherwise(F.col(f"{c}_block")).alias(c) for c in ("lng", "lat")],
+        F.when(own, "given").when(F.col("size").isNotNull(), "block").alias("source"),
+        F.coalesce("size", F.lit(0)).alias("block_incidents"))

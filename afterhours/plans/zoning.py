@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterhours import presets
@@ -230,6 +230,32 @@ def by_right_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.lit(100.0) * F.col("area_sqft"), "__area").alias("area_pct"))
 
 
+def venue_survival(spark: SparkSession, data_dir: str, as_of: str = "2024-06-01") -> DataFrame:
+    """The share of assembly licences still open after each year since issue, by zoning class.
+
+    A licence that isn't active ended at its expiry date; active ones, and those that end at or
+    after ``as_of``, are open and count up to that day.  ``survival`` is the product of the yearly
+    shares that stayed open among those still at risk.
+    """
+    t = Tables(spark, data_dir)
+    now, issued, expires = F.lit(as_of).cast("timestamp_ntz"), F.col("initialissuedate"), F.col("expirationdate")
+    active = F.coalesce(F.col("licensestatus") == "Active", F.lit(False))
+    rows = active_assembly(t.licenses, status=None).where((issued < now) & (active | (expires >= issued)))
+    rows = rows.withColumn("ended", ~active & (expires < now))
+    years = F.expr(f"cast(extract(day from if(ended, expirationdate, timestamp_ntz'{as_of}') - initialissuedate) div 365 as int)")
+    matched = match_zones(rows.withColumn("age", years), t.zones).select(
+        "objectid", F.col("zone_assembly_allowed").alias("assembly_allowed"), "age", "ended").distinct()
+    # From here on there is one row per class and year of age.
+    ages = matched.groupBy("assembly_allowed", "age").agg(F.count(F.lit(1)).alias("n"), F.count_if("ended").alias("closed"))
+    classes = ages.groupBy("assembly_allowed").agg(F.max("age").alias("oldest"))
+    every = classes.select("assembly_allowed", F.explode(F.sequence(F.lit(0), "oldest")).alias("age"))
+    filled = null_safe_join(every, ages, ["assembly_allowed", "age"], "left").fillna(0, ["n", "closed"])
+    per_class = Window.partitionBy("assembly_allowed")
+    left = filled.withColumn("at_risk", F.sum("n").over(per_class.orderBy(F.desc("age"))))
+    survival = F.product(1 - F.col("closed") / F.col("at_risk")).over(per_class.orderBy("age"))
+    return left.select("assembly_allowed", "age", "at_risk", "closed", survival.alias("survival"))
+
+
 def assembly_amusement_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active assembly licences, each with the number of active amusement licences that its holder also has.
 
