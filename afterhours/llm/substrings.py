@@ -93,7 +93,7 @@ def _window_rows(marked: DataFrame, window: int) -> DataFrame:
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = as_texts(batch.column("text")).words(WHITESPACE)
         level, firsts = _Level(words, window), words.firsts()
-        text, flat = list_entries(batch.column("marks"))
+        text, flat = list_entries(batch.column("__marks"))
         whole = np.zeros(batch.num_rows, dtype=bool)
         whole[text[flat == _WHOLE]] = True
         keep = ~whole[text]
@@ -150,9 +150,10 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     marks = look_up(anchors.select("hash", "__key", "at"), shared, "hash", shared.where(hot), F.col("__key") + F.col("at"))
     marks = marks.where("n is not null").select(
         "__key", (F.col("at") * 2 + hot.cast("int")).cast("int").alias("mark"))
-    marks = marks.unionByName(copies).groupBy("__key").agg(F.collect_set("mark").alias("marks"))
+    marks = marks.unionByName(copies).groupBy("__key").agg(F.collect_set("mark").alias("__marks"))
 
-    windows = _window_rows(narrow.join(marks, "__key"), window)
+    # The same columns as in the last join below, so that Spark shuffles the texts once for both.
+    windows = _window_rows(keyed.join(marks, "__key"), window)
     first = windows.groupBy("hash").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.max("salt").alias("salted"))
     first = first.where("least < most").select(
