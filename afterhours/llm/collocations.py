@@ -64,7 +64,8 @@ class _Shard:
             return
         number = np.array([self.langs.setdefault("und" if lang is None else lang, len(self.langs)) for lang in langs])
         names = as_texts(pa.array(list(self.langs)))
-        lang_keys = names.run_hashes(names.offsets[:-1], names.offsets[1:])
+        # Mixed once more, or the word "de" of language "es" would be the same as the word "es" of language "de".
+        lang_keys = mix(names.run_hashes(names.offsets[:-1], names.offsets[1:]))
         of_word = number[words.text]
         self.lang_words += [0] * (len(self.langs) - len(self.lang_words))
         for i, n in enumerate(np.bincount(of_word, minlength=len(self.langs)).tolist()):

@@ -64,6 +64,12 @@ def test_odd_tables(spark):
     assert mine_collocations(df.where("text is null")).count() == 0
 
 
+def test_words_that_name_languages_stay_apart(spark):
+    rows = [("es ist es und", "de")] * 40 + [("de la und de", "es")] * 50 + [("de es und x", None)] * 35 + [("und de es es", "und")] * 30
+    got = sorted(tuple(r) for r in mine_collocations(spark.createDataFrame(rows, "text string, lang string")).collect())
+    assert got == brute_force(rows, 30, 80, 2000) and len(got) > 3
+
+
 def test_filters_lose_nothing():
     rng = np.random.default_rng(1)
     for range_bits, key_range in ((0, 0), (3, 5), (17, 99)):
