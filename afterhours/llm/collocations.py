@@ -26,6 +26,8 @@ from afterhours.llm.tables import map_batches, read, saved
 _STOPS = byte_set((0x2E, 0x2E), (0x2C, 0x2C), (0x3A, 0x3B), (0x21, 0x21), (0x3F, 0x3F), (0x0A, 0x0D))
 _GAPS = _STOPS | byte_set((0x20, 0x20), (0x09, 0x09))
 SHARD_WORDS = 1 << 19
+#: A shard is a row of several megabytes.
+_SHARDS_PER_FILE = 4
 #: Ids of phrases of one length take 32 bits, half a key.
 _MOST_PHRASES = (1 << 32) - 2
 _MOST_RANGE_BITS = 17
@@ -110,7 +112,7 @@ def _shards(docs: DataFrame, size: int) -> DataFrame:
         if shard.size:
             yield shard.batch()
 
-    return saved(map_batches(docs, gather, _SHARD).withColumn("slice", F.monotonically_increasing_id()), "shards")
+    return saved(map_batches(docs, gather, _SHARD).withColumn("slice", F.monotonically_increasing_id()), "shards", _SHARDS_PER_FILE)
 
 
 def _pairs(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +226,7 @@ def _renamed(shards: DataFrame, counted: DataFrame, offsets: np.ndarray, range_b
     single = "keys" in shards.columns
     own = shards.drop("lang_words") if single else shards.select("slice", "stream")
     replies = counted.where("slice is not null").select("slice", "range", "kept", "ids")
-    return saved(own.groupBy("slice").cogroup(replies.groupBy("slice")).applyInArrow(words if single else phrases, _STREAM), name)
+    return saved(own.groupBy("slice").cogroup(replies.groupBy("slice")).applyInArrow(words if single else phrases, _STREAM), name, _SHARDS_PER_FILE)
 
 
 def _frequent(counted: DataFrame, offsets: np.ndarray) -> DataFrame:

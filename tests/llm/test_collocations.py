@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from afterhours.llm.bytetext import mix, unmix
-from afterhours.llm.collocations import mine_collocations
+from afterhours.llm.collocations import _shards, mine_collocations
 from afterhours.llm.quotients import merge, pack, unpack
 
 
@@ -70,6 +71,14 @@ def test_words_that_name_languages_stay_apart(spark):
     assert got == brute_force(rows, 30, 80, 2000) and len(got) > 3
 
 
+def test_files_hold_few_shards(spark):
+    docs = spark.createDataFrame([("a b c d", "en")] * 40, "text string, lang string").coalesce(1)
+    # Each text fills a batch of its own, and so a shard.
+    with_shards = _shards(docs.withColumn("text", F.repeat("text", 1 << 17)), 1)
+    per_file = with_shards.groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_file[0] == 40 and per_file[1] <= 4
+
+
 def test_filters_lose_nothing():
     rng = np.random.default_rng(1)
     for range_bits, key_range in ((0, 0), (3, 5), (17, 99)):
