@@ -114,12 +114,15 @@ def _salted_sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFra
     spread over all tasks.  The salt is a hash of the row itself, not of its
     position, so a task that is run again after a lost executor sends every row to
     the same salt as before.
+
+    Spark estimates the cell side by its table, before the copies, and would broadcast
+    many times what it takes for small; the merge hint keeps the join a shuffled one.
     """
     own = F.xxhash64(*[F.col(c) for c in left.columns])
     placed = F.col(_LX).isNotNull() & F.col(_LY).isNotNull()
     return (
         left.withColumn("__salt", F.when(placed, F.pmod(own, F.lit(SALTS))).otherwise(own)),
-        right.withColumn("__site_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))),
+        right.withColumn("__site_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))).hint("merge"),
     )
 
 

@@ -25,6 +25,15 @@ def _brute_pairs(points, sites, r):
     return out
 
 
+def test_copied_sites_are_not_broadcast(spark):
+    # Spark takes such ranges for small, and their copies too.
+    pts = spark.range(100).selectExpr("id", "id * 10.0d as x_ft", "0.0d as y_ft")
+    near = [within_distance_join(pts, pts, 20.0, how=how, broadcast_limit_bytes=0) for how in ("left", "inner", "left_anti")]
+    for joined in [*near, proximity_flag(pts, pts, 20.0, broadcast_limit_bytes=0)]:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("limit", [None, 0])
 def test_distance_join_boundaries(spark, limit):
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 1000.0, 1000.0), (3, None, None)], POINTS)
