@@ -80,7 +80,7 @@ def _measured_bytes(df: DataFrame, copies: Column) -> int:
 
 
 def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
-              right_bytes: int, broadcast_limit_bytes: int | None = None) -> DataFrame:
+              right_bytes: int, broadcast_limit_bytes: int | None = None, salts: int = SALTS) -> DataFrame:
     """Join ``left`` (cell columns ``__cell_x/y``) to ``right`` (``__site_cell_x/y``) on the cell.
 
     ``residual`` is the exact predicate.  ``how`` is any of inner, left,
@@ -94,12 +94,12 @@ def cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str,
     if limit > 0 and right_bytes <= limit:
         out = left.join(F.broadcast(right), on, how)
     else:
-        out = _salted_cell_join(left, right, residual, how)
+        out = _salted_cell_join(left, right, residual, how, salts)
     return out.drop(_LX, _LY, _RX, _RY, "__salt", "__site_salt")
 
 
-def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str) -> DataFrame:
-    salted_left, salted_right = _salted_sides(left, right)
+def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how: str, salts: int) -> DataFrame:
+    salted_left, salted_right = _salted_sides(left, right, salts)
     on = (
         (F.col(_LX) == F.col(_RX)) & (F.col(_LY) == F.col(_RY))
         & (F.col("__salt") == F.col("__site_salt")) & residual
@@ -107,8 +107,8 @@ def _salted_cell_join(left: DataFrame, right: DataFrame, residual: Column, how:
     return salted_left.join(salted_right, on, how)
 
 
-def _salted_sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spread the points of every cell over ``SALTS`` values and copy the cell-side rows to each.
+def _salted_sides(left: DataFrame, right: DataFrame, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:
+    """Spread the points of every cell over ``salts`` values and copy the cell-side rows to each.
 
     Points without a cell match nothing and get a salt of their own, so that they
     spread over all tasks.  The salt is a hash of the row itself, not of its
@@ -121,8 +121,8 @@ def _salted_sides(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFra
     own = F.xxhash64(*[F.col(c) for c in left.columns])
     placed = F.col(_LX).isNotNull() & F.col(_LY).isNotNull()
     return (
-        left.withColumn("__salt", F.when(placed, F.pmod(own, F.lit(SALTS))).otherwise(own)),
-        right.withColumn("__site_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))).hint("merge"),
+        left.withColumn("__salt", F.when(placed, F.pmod(own, F.lit(salts))).otherwise(own)),
+        right.withColumn("__site_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))).hint("merge"),
     )
 
 
@@ -167,21 +167,22 @@ def within_distance_join(points: DataFrame, sites: DataFrame, radius: float, how
                          site_columns: list[str] | None = None, site_prefix: str = "site_",
                          distance_col: str | None = "distance_ft",
                          condition: Column | None = None,
-                         broadcast_limit_bytes: int | None = None) -> DataFrame:
+                         broadcast_limit_bytes: int | None = None, salts: int = SALTS) -> DataFrame:
     """Pair each point with every site at planar distance <= ``radius`` (inclusive).
 
     Site columns are carried with ``site_prefix``.  For ``how='left'`` a point
     with no site keeps one row with NULL site fields; points with a NULL
     coordinate never match.  ``left_semi`` / ``left_anti`` return point rows only.
     ``condition`` is an extra pair predicate (it may use point columns and the
-    prefixed site columns); pairs failing it are not pairs.
+    prefixed site columns); pairs failing it are not pairs.  Where no cell can hold
+    very many points, fewer ``salts`` spare copies of the sites.
     """
     site_columns = site_columns if site_columns is not None else list(sites.columns)
     left, right, residual, right_bytes = _distance_sides(
         points, sites, radius, point_x, point_y, site_x, site_y, site_columns, site_prefix)
     if condition is not None:
         residual = residual & condition
-    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes)
+    out = cell_join(left, right, residual, how, right_bytes, broadcast_limit_bytes, salts)
     if how in ("left_semi", "left_anti"):
         return out
     sx, sy = "__site_x", "__site_y"

@@ -6,8 +6,10 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from afterhours.functions.geometry import covers_point
+from afterhours.operators import nearest
 from afterhours.operators.spatial import (
     _on_grid, point_in_polygon_join, polygon_cells, prepare_polygons, proximity_flag, within_distance_join,
 )
@@ -34,6 +36,17 @@ def test_copied_sites_are_not_broadcast(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_nearest_site_starts_close_among_dense_sites(spark, monkeypatch):
+    searches, join = [], nearest.within_distance_join
+    monkeypatch.setattr(nearest, "within_distance_join", lambda points, sites, radius, **options: (
+        searches.append(radius), join(points, sites, radius, **options))[1])
+    grid = spark.range(2500).selectExpr("id as objectid", "id % 50 * 10.0d as x_ft", "id div 50 * 10.0d as y_ft")
+    points = spark.createDataFrame([(12.0, 31.0), (3000.0, 490.0)], "x_ft double, y_ft double")
+    found = nearest.nearest_site(points, grid, 1000.0, F.lit(True), ["objectid"]).collect()
+    assert sorted((r.x_ft, r.site_objectid, r.distance_ft) for r in found) == [(12.0, 151, math.sqrt(5)), (3000.0, 2499, 2510.0)]
+    assert searches[0] < 100
+
+
 @pytest.mark.parametrize("limit", [None, 0])
 def test_distance_join_boundaries(spark, limit):
     pts = spark.createDataFrame([(1, 0.0, 0.0), (2, 1000.0, 1000.0), (3, None, None)], POINTS)
