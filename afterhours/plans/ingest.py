@@ -61,12 +61,12 @@ def coordinate_problem(df: DataFrame):
 def land_incidents(raw: DataFrame, ranges: Sequence[tuple[str, str]] = DEFAULT_INCIDENT_RANGES) -> DataFrame:
     """Distinct incident rows inside the ranges, with their calendar year.
 
-    Overlapping ranges are a single OR predicate, so a row is read once; exact
-    repeats across extracts collapse in a hash aggregate whose map-side step
-    absorbs large groups of copies before the shuffle.
+    Overlapping ranges are a single OR predicate, so a row is read once.  The rows are shuffled
+    once, into ranges of year and ``objectid``: exact repeats across extracts meet in one task and
+    collapse there, and a task's rows belong to few years.
     """
-    kept = raw.where(in_ranges(F.col("dispatch_date_time"), ranges)).dropDuplicates()
-    return kept.withColumn("year", F.year("dispatch_date_time"))
+    kept = raw.where(in_ranges(F.col("dispatch_date_time"), ranges)).withColumn("year", F.year("dispatch_date_time"))
+    return kept.repartitionByRange("year", "objectid").dropDuplicates()
 
 
 def incident_ingest(spark: SparkSession, data_dir: str,
@@ -75,9 +75,7 @@ def incident_ingest(spark: SparkSession, data_dir: str,
     """Land the incident extract for the given half-open time ranges as a year-partitioned table."""
     run = run_folder(out_dir or default_output(spark, data_dir, _landing_name(ranges)))
     raw = Tables(spark, data_dir).incidents
-    # One task per year and part of it writes a file, instead of every task one in every year.
-    landed = land_incidents(raw, ranges).hint("rebalance", "year")
-    table_sink(landed, os.path.join(run, "incidents"), partition_by=["year"])
+    table_sink(land_incidents(raw, ranges), os.path.join(run, "incidents"), partition_by=["year"])
     table = spark.read.parquet(os.path.join(run, "incidents"))
     quarantine = table.where(coordinate_problem(table).isNotNull()).select(
         "objectid", "dc_key", "year", coordinate_problem(table).alias("problem"))

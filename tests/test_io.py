@@ -93,6 +93,22 @@ def test_incident_ingest_is_idempotent_and_deduplicated(spark, sf001):
     assert set(quarantine.columns) == {"objectid", "dc_key", "year", "problem"}
 
 
+def test_landing_removes_copies_and_groups_years_in_one_shuffle(spark, sf001):
+    raw = spark.read.schema(SCHEMAS["incidents"]).parquet(os.path.join(sf001, "incidents.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        landed = ingest.land_incidents(raw.unionAll(raw))
+        plan = landed._jdf.queryExecution().executedPlan().toString()
+        rows = landed.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(re.findall(r"\bExchange\b", plan)) == 1
+    expected = {tuple(r) for r in raw.collect() if "2017" <= str(r.dispatch_date_time) < "2024-06-01"}
+    assert len(rows) == len(expected) and {tuple(r)[:-2] for r in rows} == expected
+    tasks, years = {r.task for r in rows}, {r.year for r in rows}
+    assert len(tasks) > 1 and len({(r.task, r.year) for r in rows}) < len(tasks) + len(years)
+
+
 def test_feature_export_round_trip(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="features-"), "corridors")
     written = ingest.corridor_feature_export(spark, sf001, out_dir=out)
