@@ -2,8 +2,8 @@
 
 The city reissues incidents: a record can come again in a later extract, and an incident number
 can get a newer record with another offence label.  The register has one row per incident
-number.  Beside it lie the records it was made from, each once, so that merging an extract again,
-or extracts in another order, gives the same register.
+number.  Beside it lies a list of the records it was made from, each once, so that merging an extract
+again, or extracts in another order, gives the same register.
 """
 
 from __future__ import annotations
@@ -13,30 +13,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterhours.sources.runs import newest_run, run_folder
+from afterhours.sources.runs import finished_runs, newest_run, run_folder
 from afterhours.sources.sinks import table_sink
 from afterhours.sources.tables import SCHEMAS
 
 RECORD_COLUMNS = [f.name for f in SCHEMAS["incidents"].fields]
+LISTED_COLUMNS = ["objectid", "dc_key", "text_general_code"]
 REGISTER_COLUMNS = ["dc_key", *[c for c in RECORD_COLUMNS if c != "dc_key"], "first_code", "records", "reclassified"]
 
 
-def register_of(records: DataFrame) -> DataFrame:
-    """One row per incident number from records that may repeat.
+def register_of(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per incident number, from incident rows that may repeat and a list of its records, each once.
 
-    The incident's columns come from its record with the highest ``objectid``; ``first_code`` is the
+    The incident's columns come from its row with the highest ``objectid``; ``first_code`` is the
     label of the lowest, ``records`` the number of records, and ``reclassified`` tells whether two of
     its labels differ in more than surrounding spaces.  Every column is a fixed-size aggregate
     that is taken up before the shuffle, so an incident with very many records is no burden.
     """
-    once = records.select(*RECORD_COLUMNS).dropDuplicates(["objectid"])
-    label = F.trim("text_general_code")
-    grouped = once.groupBy("dc_key").agg(
-        F.max_by(F.struct(*[c for c in RECORD_COLUMNS if c != "dc_key"]), "objectid").alias("newest"),
-        F.min_by("text_general_code", "objectid").alias("first_code"),
-        F.count(F.lit(1)).alias("records"),
+    whole = rows.select("dc_key", F.struct(*[c for c in RECORD_COLUMNS if c != "dc_key"]).alias("row"))
+    listed = records.select("dc_key", F.struct("objectid", "text_general_code").alias("record"))
+    label = F.trim("record.text_general_code")
+    grouped = whole.unionByName(listed, allowMissingColumns=True).groupBy("dc_key").agg(
+        F.max_by("row", "row.objectid").alias("newest"),
+        F.min_by("record.text_general_code", "record.objectid").alias("first_code"),
+        F.count("record").alias("records"),
         F.coalesce(F.min(label) != F.max(label), F.lit(False)).alias("reclassified"))
-    return grouped.select("dc_key", "newest.*", "first_code", "records", "reclassified").select(*REGISTER_COLUMNS)
+    return grouped.where("records > 0").select("dc_key", "newest.*", "first_code", "records", "reclassified").select(*REGISTER_COLUMNS)
 
 
 def current_register(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -48,26 +50,25 @@ def current_register(spark: SparkSession, folder: str) -> DataFrame | None:
 def merge_extract(extract: DataFrame, folder: str) -> DataFrame:
     """Merge an extract into the register in ``folder`` and return the new register.
 
-    Records not seen before are added to ``folder``/records; only incidents that the extract
-    mentions are worked out again, and the other rows are carried over.  The new register is
-    written to a folder of its own, so readers of the old one are not disturbed, and a merge that
-    was cut off is repaired by running it again.  One merge at a time may write to a folder.
+    Records not seen before are listed in ``folder``/records, and the new register is worked out
+    from the old one, the extract and that list.  An extract without new records leaves the register
+    as it is.  Every register is written to a folder of its own, so readers of the old one are not
+    disturbed.  The records of a merge that was cut off do not count as seen, so running it again
+    repairs it.  One merge at a time may write to a folder.
     """
     spark = extract.sparkSession
+    base = os.path.join(folder, "register")
     before = current_register(spark, folder)
-    records_path = os.path.join(folder, "records")
-    fresh = extract.select(*RECORD_COLUMNS).dropDuplicates(["objectid"])
+    run = run_folder(base)
+    lists = [os.path.join(folder, "records", name) for name in [*finished_runs(spark, base), os.path.basename(run)]]
+    fresh = extract.select(*LISTED_COLUMNS).dropDuplicates(["objectid"])
+    rows = extract.select(*RECORD_COLUMNS)
     if before is not None:
-        seen = spark.read.parquet(records_path)
-        fresh = fresh.join(seen.select("objectid"), "objectid", "left_anti").select(*RECORD_COLUMNS)
-    fresh.write.mode("append").parquet(records_path)
-    records = spark.read.parquet(records_path)
-    if before is not None:
-        touched = extract.select("dc_key").distinct()
-        changed = register_of(records.join(touched, "dc_key", "left_semi"))
-        register = before.join(touched, "dc_key", "left_anti").select(*REGISTER_COLUMNS).unionByName(changed)
-    else:
-        register = register_of(records)
-    run = run_folder(os.path.join(folder, "register"))
-    table_sink(register, run)
+        seen = spark.read.parquet(*lists[:-1]).select(F.col("objectid").alias("seen"))
+        fresh = fresh.join(seen, F.col("objectid").eqNullSafe(F.col("seen")), "left_anti")
+        rows = before.select(*RECORD_COLUMNS).unionByName(rows)
+    table_sink(fresh, lists[-1])
+    if before is not None and spark.read.parquet(lists[-1]).isEmpty():
+        return before
+    table_sink(register_of(rows, spark.read.parquet(*lists)), run)
     return spark.read.parquet(run)

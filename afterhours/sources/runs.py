@@ -48,3 +48,12 @@ def newest_run(spark: SparkSession, base: str, table: str = "", since: datetime
         if system.exists(_files(spark, os.path.join(path, "_SUCCESS"))[1]):
             return path
     return None
+
+
+def finished_runs(spark: SparkSession, base: str) -> list[str]:
+    """Names of all runs below ``base`` that were written completely, oldest first."""
+    system, where = _files(spark, base)
+    if not system.exists(where):
+        return []
+    names = sorted(status.getPath().getName() for status in system.listStatus(where))
+    return [name for name in names if system.exists(_files(spark, os.path.join(base, name, "_SUCCESS"))[1])]

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 def table_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
                max_records_per_file: int = 5_000_000) -> None:
-    """Write a result table to a new folder; an existing folder is an error, never replaced or deleted."""
+    """Write a result table to a new folder; an existing folder is an error, never replaced or deleted.
+
+    CSV files are compressed with gzip.
+    """
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         # Null is an empty field and empty text a quoted one; blanks at either end stay.
         writer.option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", '""').option(
-            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("compression", "gzip").csv(path)
     else:
         writer.format(fmt).save(path)
 
