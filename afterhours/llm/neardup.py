@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterhours.llm.tables import HOT_SHARE, look_up, map_batches, map_text, read, saved
+from afterhours.llm.tables import HOT_SHARE, SMALL_BATCH, look_up, map_batches, map_text, read, saved
 
 _BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
 #: Two fingerprints within four bits also agree on three whole blocks of these seven.
@@ -73,7 +73,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
         prints = np.array([fingerprint(t, shingle) if t else 0 for t in texts], dtype=np.uint64)
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "print"])
 
-    return map_text(docs.select("doc_id", "text"), rows, "doc_id long, print long")
+    return map_text(docs.select("doc_id", "text"), rows, "doc_id long, print long", size=SMALL_BATCH)
 
 
 def _groups_of(near: np.ndarray) -> np.ndarray:

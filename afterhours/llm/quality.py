@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from afterhours.llm.bytetext import WHITESPACE, Texts, as_texts, byte_set
 from afterhours.llm.linear import fit_probability, held_out, labelled_sample, train_svm
-from afterhours.llm.tables import map_text, read
+from afterhours.llm.tables import SMALL_BATCH, map_text, read
 
 #: Training uses at most this many labelled documents of each class.
 SAMPLE = 5_000
@@ -124,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         grams = [g.astype(np.int32).tobytes() for g in _grams(batch.column("text"))]
         return pa.RecordBatch.from_arrays([batch.column("label"), pa.array(grams, pa.binary())], ["label", "grams"])
 
-    got = sorted((r.label, bytes(r.grams)) for r in map_text(texts, rows, "label int, grams binary").collect())
+    got = sorted((r.label, bytes(r.grams)) for r in map_text(texts, rows, "label int, grams binary", size=SMALL_BATCH).collect())
     order = np.random.default_rng(0).permutation(len(got))
     return Model([np.frombuffer(got[i][1], dtype=np.int32) for i in order],
                  np.array([got[i][0] for i in order], dtype=np.int64), sizes)
@@ -138,7 +138,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.append_column("score", pa.array(shared.value.scores(batch.column("text"))))
 
-    return map_text(docs, rows, docs.withColumn("score", F.lit(0.0)).schema)
+    return map_text(docs, rows, docs.withColumn("score", F.lit(0.0)).schema, size=SMALL_BATCH)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterhours.llm.bytetext import WHITESPACE, Words, as_texts, list_entries
-from afterhours.llm.tables import HOT_SHARE, document_key, hot_rows, look_up, map_text, read, saved
+from afterhours.llm.tables import HOT_SHARE, SMALL_BATCH, document_key, hot_rows, look_up, map_text, read, saved
 
 _WHOLE = -1
 _SALTS = 64
@@ -84,7 +84,7 @@ def _anchor_rows(docs: DataFrame, window: int) -> DataFrame:
              batch.column("__key").take(pa.array(text)), pa.array((at - words.firsts()[text]).astype(np.int32))],
             ["hash", "doc_id", "__key", "at"])
 
-    return map_text(docs, rows, "hash long, doc_id long, __key long, at int")
+    return map_text(docs, rows, "hash long, doc_id long, __key long, at int", size=SMALL_BATCH)
 
 
 def _window_rows(marked: DataFrame, window: int) -> DataFrame:
@@ -109,7 +109,7 @@ def _window_rows(marked: DataFrame, window: int) -> DataFrame:
              pa.array((at - firsts[owner]).astype(np.int32)), pa.array(salt)],
             ["hash", "doc_id", "__key", "at", "salt"])
 
-    return map_text(marked, rows, "hash long, doc_id long, __key long, at int, salt int")
+    return map_text(marked, rows, "hash long, doc_id long, __key long, at int, salt int", size=SMALL_BATCH)
 
 
 def _whole_copies(keyed: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def _without(docs: DataFrame, window: int) -> DataFrame:
         arrays = [column if c == "text" else batch.column(c) for c in columns]
         return pa.RecordBatch.from_arrays([*arrays, pa.array(counts), pa.array(gone)], [*columns, "n_words", "n_removed"])
 
-    return map_text(docs, cut, schema)
+    return map_text(docs, cut, schema, size=SMALL_BATCH)
 
 
 def kept_words(spark: SparkSession, data_dir: str) -> DataFrame:
