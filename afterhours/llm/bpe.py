@@ -1,10 +1,13 @@
-"""Byte-level BPE encoding over a trie of distinct words, and decoding.
+"""Byte-level BPE encoding of distinct words, and decoding.
 
-BPE cuts every word in one way, and the cut of a prefix followed by a token is the cut of the
-longer prefix exactly if the two tokens at the seam would not have merged otherwise.  So one
-number per prefix, its last token, describes its whole encoding.  The distinct words of a
-batch are visited in sorted order, which is a depth-first walk of their trie: for each word
-only the prefixes it does not share with the word before are worked out.
+The new words of a batch are merged side by side: each step makes the next merge of every word
+at once.  A word takes as many steps as it has merges, so this is for words of ordinary length.
+
+Long words are cut from left to right instead.  BPE cuts every word in one way, and the cut of a
+prefix followed by a token is the cut of the longer prefix exactly if the two tokens at the seam
+would not have merged otherwise.  So one number per prefix, its last token, describes its whole
+encoding.  These words are visited in sorted order, which is a depth-first walk of their trie: for
+each word only the prefixes it does not share with the word before are worked out.
 """
 
 from __future__ import annotations
@@ -20,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterhours.llm.bytetext import list_entries
-from afterhours.llm.tables import map_batches, map_text, read
+from afterhours.llm.tables import map_batches, map_text, read, saved
 
 #: How byte-level vocabularies cut a text into words.
-_WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_WORD = regex.compile(r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+""")
 #: Encodings that a worker keeps for later batches.
 _KNOWN_WORDS = 150_000
+#: Words of more bytes are cut from left to right.
+_LONG = 32
 _STRIDE = 64
+_NEVER = np.iinfo(np.int64).max
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -52,6 +58,12 @@ class Encoder:
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         # The last merge that makes each token: its left part, its right part and the rank.
         self.made = {a + b: (a, b, rank) for (a, b), rank in sorted(self.ranks.items(), key=lambda x: -x[1])}
+        # The same merges by number, sorted by pair: rank and resulting token.  One number more stands for a word's end.
+        self.end = max(self.ids.values()) + 1
+        self.bytes = np.array([self.ids.get(bytes([b]), -1) for b in range(256)])
+        pairs = sorted((self.ids[a] * (self.end + 1) + self.ids[b], rank) for (a, b), rank in self.ranks.items())
+        self.pairs, self.pair_ranks = np.array([*pairs, (_NEVER, 0)]).T.copy()
+        self.results = np.array([self.ids[b"".join(map(spell, pair))] for pair in merges], dtype=np.int64)
         self.spines: dict[tuple[bytes, int], list[tuple[bytes, int]]] = {}
         self.fits: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
@@ -117,10 +129,55 @@ class Encoder:
                 return token
         raise ValueError(f"the vocabulary cannot spell {word[:end]!r}")
 
+    def _next_merges(self, tokens: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Rank and place, as one number, of the merge of the tokens at two places."""
+        pairs = tokens[at] * (self.end + 1) + tokens[after]
+        found = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[found] == pairs, self.pair_ranks[found] * len(tokens) + at, _NEVER)
+
+    def _learn_short(self, words: list[tuple[bytes, str]]) -> None:
+        """Add the encodings of ``words``, merging all of them side by side."""
+        sizes = np.array([len(raw) + 1 for raw, _ in words])
+        ends = np.cumsum(sizes) - 1
+        firsts = ends - sizes + 1
+        tokens = self.bytes[np.frombuffer(b"\0".join(raw for raw, _ in words) + b"\0", dtype=np.uint8)]
+        tokens[ends] = self.end
+        if (tokens < 0).any():
+            raise ValueError("the vocabulary lacks single bytes of the text")
+        places = np.arange(len(tokens))
+        before, after = places - 1, places + 1
+        after[-1] = before[0] = len(tokens) - 1
+        merges = self._next_merges(tokens, places, after)
+        while True:
+            best = np.minimum.reduceat(merges, firsts)
+            rank, at = np.divmod(best[best < _NEVER], len(tokens))
+            if not len(at):
+                break
+            gone = after[at]
+            tokens[at] = self.results[rank]
+            tokens[gone], merges[gone] = -1, _NEVER
+            after[at] = after[gone]
+            before[after[at]] = at
+            merges[at] = self._next_merges(tokens, at, after[at])
+            # What stands before a word's first token is the end of another word, which never merges.
+            merges[before[at]] = self._next_merges(tokens, before[at], at)
+        left = (tokens >= 0) & (tokens != self.end)
+        made = tokens[left].astype(np.int32).tobytes()
+        stops = (4 * np.cumsum(left)[ends]).tolist()
+        for (_, word), start, stop in zip(words, [0, *stops], stops):
+            self.known[word] = made[start:stop]
+
     def learn(self, words: set[str]) -> None:
+        """Add the encodings of ``words``."""
+        spelled = [(w.encode(), w) for w in words]
+        if short := [x for x in spelled if len(x[0]) <= _LONG]:
+            self._learn_short(short)
+        self._learn_long([x for x in spelled if len(x[0]) > _LONG])
+
+    def _learn_long(self, words: list[tuple[bytes, str]]) -> None:
         """Add the encodings of ``words``; what is known of a prefix serves all words that share it."""
         last, previous = [b""], b""
-        for raw, word in sorted((w.encode(), w) for w in words):
+        for raw, word in sorted(words):
             size, shared = len(raw), 0
             for shared, (a, b) in enumerate(zip(previous, raw)):
                 if a != b:
@@ -228,7 +285,9 @@ def default_vocabulary() -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: token count and digests of its token ids and of the text they decode to."""
     path = default_vocabulary()
-    back = decode(encode(read(spark, data_dir, "documents").select("doc_id", "text"), path), path)
+    # Saved, so that no task has to feed two Python workers in turn; such tasks have come to a halt.
+    tokens = saved(encode(read(spark, data_dir, "documents").select("doc_id", "text"), path), "tokens")
+    back = decode(tokens, path)
     return back.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),

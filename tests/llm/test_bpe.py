@@ -1,10 +1,11 @@
 import random
 import sys
+from array import array
 
 import regex
 from tokenizers import Tokenizer
 
-from afterhours.llm.bpe import decode, default_vocabulary, encode
+from afterhours.llm.bpe import Encoder, decode, default_vocabulary, encode
 
 
 def odd_texts():
@@ -39,3 +40,36 @@ def test_broken_utf8_and_empty_tables(spark):
     expected = [known.decode(ids[:1], skip_special_tokens=False), known.decode(ids[1:], skip_special_tokens=False), "", ""]
     assert [r.text for r in decode(broken, path).collect()] == expected
     assert encode(spark.createDataFrame([], "text string"), path).count() == 0
+
+
+def test_new_words_of_ordinary_length_are_merged_side_by_side(monkeypatch):
+    path = default_vocabulary()
+    known = Tokenizer.from_file(path)
+    rng = random.Random(5)
+    # Made-up words of up to 31 bytes and a space.
+    words = ["".join(rng.choices("aaeeiostnrhlé", k=rng.randint(1, 15))) for _ in range(5000)] + ["a" * 31, "=" * 31, "the"]
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+
+    def one_by_one(*_):
+        raise AssertionError("a word was cut prefix by prefix")
+
+    monkeypatch.setattr(encoder, "_last", one_by_one)
+    text = " ".join(words)
+    assert array("i", encoder.encode([text])[0]).tolist() == known.encode(text, add_special_tokens=False).ids
+
+
+def test_words_around_the_length_where_the_method_changes():
+    path = default_vocabulary()
+    known = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("aeiostnrhl", k=n)) for n in range(28, 38) for _ in range(50)] + ["\0", "a\0b", "\0" * 40]
+    for text, made in zip(texts, encoder.encode(texts), strict=True):
+        assert array("i", made).tolist() == known.encode(text, add_special_tokens=False).ids, text
+
+
+def test_a_vocabulary_without_merges():
+    bare = """{"added_tokens": [], "model": {"vocab": {"a": 0, "b": 1}, "merges": []}}"""
+    assert array("i", Encoder(bare).encode(["abba"])[0]).tolist() == [0, 1, 1, 0]
