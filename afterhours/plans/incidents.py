Incident locations: read and shuffle the incidents once

Symptom: incident_locations wrote 4.6 times its input to shuffles and read every incident twice.
Evidence: the distinct incidents were shuffled once for the result and once for the block medians, and the medians moved two rows per incident three times, the last time only to learn the size of each block.
Fix: both parts use the same shuffled incidents. Positions are counted as one row, and running counts by longitude and latitude and the block's size come from one partitioning by block.
Effect: at 1 GB of input CPU 586 -> 434 s, shuffle 3.08 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.51 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 437 MB; at 6 GB of input CPU 2778 -> 1673 s, shuffle 20.44 -> 12.26 GB, spill 0.16 -> 0.00 GB, read 5.96 -> 2.98 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 1142 -> 605 MB; with hot keys, at 1 GB of input CPU 553 -> 434 s, shuffle 2.91 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.51 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 570 -> 772 MB.

@@ -584,26 +584,28 @@ def corridor_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.array().cast("array<struct<district:int,n:bigint>>")).alias("origins"))
 
 
-def _block_centres(placed: DataFrame) -> DataFrame:
-    """Per block, its placed incidents and their median longitude and latitude.
+def _block_centres(rows: DataFrame) -> DataFrame:
+    """Per block, its incidents that are ``__usable`` and their median longitude and latitude.
 
-    Equal coordinates are counted first, so a block with very many incidents at a few places is
+    Equal positions are counted first, so a block with very many incidents at a few places is
     small; the middle ones are then found from running counts, without gathering a block's rows.
     """
-    axes = F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).alias("value")) for c in ("lng", "lat")])
-    values = placed.select("location_block", F.explode(axes).alias("a")).groupBy("location_block", "a.axis", "a.value").agg(
-        F.count(F.lit(1)).alias("n"))
-    sizes = placed.groupBy(F.col("location_block").alias("__block")).agg(F.count(F.lit(1)).alias("size"))
-    upto = F.sum("n").over(Window.partitionBy("location_block", "axis").orderBy("value"))
-    ranked = values.withColumn("upto", upto).join(sizes, F.col("location_block") == F.col("__block"))
+    counted = F.count_if(F.col("__usable") & F.col("location_block").isNotNull())
+    ranked = rows.groupBy("location_block", "lng", "lat").agg(counted.alias("n")).where("n > 0")
+    block = Window.partitionBy("location_block")
+    for axis in ("lng", "lat"):
+        # Row by row, as a longitude can come again with another latitude.
+        running = block.orderBy(axis).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = ranked.withColumn(f"{axis}_upto", F.sum("n").over(running))
+    ranked = ranked.withColumn("size", F.sum("n").over(block))
     low, high = F.expr("(size + 1) div 2"), F.expr("size div 2 + 1")
-    first = F.col("upto") - F.col("n")
 
     def median(axis: str) -> Column:
-        at = [F.max(F.when((F.col("axis") == axis) & (first < rank) & (F.col("upto") >= rank), F.col("value"))) for rank in (low, high)]
+        upto = F.col(f"{axis}_upto")
+        at = [F.max(F.when((upto - F.col("n") < rank) & (upto >= rank), F.col(axis))) for rank in (low, high)]
         return ((at[0] + at[1]) / 2).alias(f"{axis}_block")
 
-    return ranked.groupBy("__block").agg(F.first("size").alias("size"), median("lng"), median("lat"))
+    return ranked.groupBy(F.col("location_block").alias("__block")).agg(F.first("size").alias("size"), median("lng"), median("lat"))
 
 
 def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -611,7 +613,9 @@ def incident_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Tables(spark, data_dir).incidents.select("objectid", "location_block", *COORDINATES).distinct()
     usable = usable_coordinates(rows) & F.coalesce((F.col("lat") > 1) & (F.col("lng") > -76) & (F.col("lng") < -73), F.lit(False))
     rows = rows.withColumn("__usable", usable)
-    found = rows.join(_block_centres(rows.where("__usable")), F.col("location_block") == F.col("__block"), "left")
+    # No centre has a null block, so null blocks match nothing.  A plain equality would make Spark filter the rows
+    # to be counted as it reads them, and so read and shuffle all incidents a second time.
+    found = rows.join(_block_centres(rows), F.col("location_block").eqNullSafe(F.col("__block")), "left")
     own = F.col("__usable")
     return found.select(
         "objectid", "location_block", *[F.when(own, F.col(c)).otherwise(F.col(f"{c}_block")).alias(c) for c in ("lng", "lat")],

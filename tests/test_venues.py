@@ -64,6 +64,26 @@ def test_recovered_positions_are_block_medians(spark, folder):
     assert sorted(map(str, map(tuple, incidents.incident_locations(spark, folder).collect()))) == sorted(map(str, expected))
 
 
+def test_positions_are_recovered_from_one_read_and_shuffle_of_the_incidents(spark, tmp_path):
+    # Incidents made up for this test: no block, equal longitudes, repeated rows, and ids that come again or are missing.
+    at = [(1, "A", -75.1, 40.1), (2, "A", -75.1, 40.3), (3, "A", -75.1, 40.2), (3, "A", -75.1, 40.2), (3, "A", -75.2, 40.2), (4, "A", None, 40.0),
+          (5, None, -75.3, 40.4), (6, None, None, None), (7, "", -75.5, 40.5), (8, "", 0.0, 0.0), (None, "B", 0.0, 40.0), (None, "B", 0.0, 40.0)]
+    rows = spark.createDataFrame(at, "objectid long, location_block string, lng double, lat double").withColumns({"point_x": F.col("lng"), "point_y": F.col("lat")})
+    rows.write.parquet(str(tmp_path / "incidents.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = incidents.incident_locations(spark, str(tmp_path))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = Counter(map(tuple, found.collect()))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert got == Counter([
+        (1, "A", -75.1, 40.1, "given", 4), (2, "A", -75.1, 40.3, "given", 4), (3, "A", -75.1, 40.2, "given", 4), (3, "A", -75.2, 40.2, "given", 4),
+        (4, "A", -75.1, 40.2, "block", 4), (5, None, -75.3, 40.4, "given", 0), (6, None, None, None, None, 0),
+        (7, "", -75.5, 40.5, "given", 1), (8, "", -75.5, 40.5, "block", 1), (None, "B", None, None, None, 0)])
+    assert plan.count("FileScan") == 1
+
+
 def test_visitors_match_single_trips(spark, folder):
     t = Tables(spark, folder)
     hour = F.regexp_extract("end_time", r" (\d+):", 1).cast("int")
